@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.operators.records import parse_record
+from recordflow.operators.records import parse_record, sql_field, sql_objects
 from recordflow.schemas import USER_SCHEMA
 
 
@@ -42,17 +42,10 @@ def duplicate_user_records(messages: DataFrame) -> DataFrame:
     )
 
 
-DUPLICATE_USER_RECORDS_SQL = """
-WITH parsed AS (
-  SELECT "partition", "offset", value,
-         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
-                   AND json_type(decode(value), '$.uid') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
-              THEN json_extract_string(decode(value), '$.uid') END AS uid
-  FROM user_messages
-), once AS (
-  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value, uid
-  FROM parsed WHERE uid IS NOT NULL
-)
+DUPLICATE_USER_RECORDS_SQL = f"""
+WITH {sql_objects("user_messages", [('"partition"', '"partition"'), ('"offset"', '"offset"'), ("value", "value")])},
+parsed AS (SELECT "partition", "offset", value, {sql_field("o", ["uid"], T.StringType())} AS uid FROM objects),
+once AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value, uid FROM parsed WHERE uid IS NOT NULL)
 SELECT uid, count(*) AS message_count, count(DISTINCT value) AS distinct_values,
        min("offset") AS first_offset, max("offset") AS last_offset
 FROM once GROUP BY uid HAVING count(*) > 1

@@ -102,3 +102,110 @@ def parse_chart_json(df: DataFrame, text: str = "json_value", peak_as_text: bool
 def chart_from_messages(messages: DataFrame, peak_as_text: bool = False) -> DataFrame:
     """Decode and parse chart topic messages, keeping the message key as text."""
     return parse_chart_json(decode_key_value(messages), peak_as_text=peak_as_text)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# The same parsing rules written as SQL over the message tables, built from the
+# schemas field by field; the tests compare the Spark parse with it.
+
+_INT_RANGE = {T.IntegerType: (-(2**31), 2**31 - 1), T.LongType: (-(2**63), 2**63 - 1)}
+_NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+
+
+def json_path(names: Sequence[str]) -> str:
+    return "'$" + "".join(f'."{n}"' for n in names) + "'"
+
+
+def sql_field(obj: str, names: Sequence[str], dtype: T.DataType) -> str:
+    """DuckDB expression for the field at ``names`` of JSON object ``obj``, by the parser's rules."""
+    p = json_path(names)
+    kind = f"json_type({obj}, {p})"
+    text = f"json_extract_string({obj}, {p})"
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        lo, hi = _INT_RANGE[type(dtype)]
+        target = "INTEGER" if isinstance(dtype, T.IntegerType) else "BIGINT"
+        return (
+            f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT') AND TRY_CAST({text} AS HUGEINT) BETWEEN {lo} AND {hi} "
+            f"THEN CAST({text} AS {target}) END"
+        )
+    if isinstance(dtype, T.StringType):
+        return f"CASE WHEN {kind} IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN {text} END"
+    if isinstance(dtype, T.DoubleType):
+        return f"CASE WHEN {kind} IN {_NUMBER} THEN CAST({text} AS DOUBLE) END"
+    if isinstance(dtype, T.DateType):
+        return (
+            f"CASE WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST({text} AS DATE) END"
+        )
+    if isinstance(dtype, T.StructType):
+        inner = ", ".join(f'"{f.name}" := {sql_field(obj, [*names, f.name], f.dataType)}' for f in dtype.fields)
+        return f"CASE WHEN {kind} = 'OBJECT' THEN struct_pack({inner}) END"
+    raise TypeError(f"no SQL rule for {dtype}")
+
+
+def sql_objects(table: str, carried: Sequence[tuple[str, str]] = ()) -> str:
+    """CTE text giving ``o``, each message value as a JSON object or NULL, with ``carried`` (expression, name) columns.
+
+    Text that is not valid JSON becomes NULL before any JSON function sees it.
+    """
+    outer = "".join(f"{expr} AS {name}, " for expr, name in carried)
+    names = "".join(f"{name}, " for _, name in carried)
+    return (
+        f"decoded AS (SELECT {outer}CASE WHEN json_valid(decode(value)) THEN CAST(decode(value) AS JSON) END AS j "
+        f"FROM {table}), "
+        f"objects AS (SELECT {names}CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o FROM decoded)"
+    )
+
+
+def sql_record_columns(schema: T.StructType, names: dict | None = None) -> str:
+    names = names or {}
+    return ", ".join(f'{sql_field("o", [f.name], f.dataType)} AS "{names.get(f.name, f.name)}"' for f in schema.fields)
+
+
+CHART_KEY = [("decode(key)", "key")]
+
+PARSE_USER_JSON_SQL = f"WITH {sql_objects('user_messages')} SELECT {sql_record_columns(USER_SCHEMA)} FROM objects"
+
+PARSE_USER_JSON_FULL_SQL = f"WITH {sql_objects('user_messages')} SELECT {sql_record_columns(USER_SCHEMA_FULL)} FROM objects"
+
+PARSE_CHART_JSON_SQL = (
+    f"WITH {sql_objects('chart_messages', CHART_KEY)} "
+    f"SELECT key, {sql_record_columns(CHART_SCHEMA, CHART_COLUMN_NAMES)} FROM objects"
+)
+
+_PEAK_TEXT = (
+    "CASE WHEN json_type(o, '$.\"Peak\"') IS NULL OR json_type(o, '$.\"Peak\"') = 'NULL' THEN NULL "
+    "WHEN json_type(o, '$.\"Peak\"') IN ('OBJECT', 'ARRAY') THEN CAST(json_extract(o, '$.\"Peak\"') AS VARCHAR) "
+    "ELSE json_extract_string(o, '$.\"Peak\"') END"
+)
+
+PARSE_CHART_PEAK_TEXT_SQL = (
+    f"WITH {sql_objects('chart_messages', CHART_KEY)}, "
+    f"peaks AS (SELECT key, {sql_field('o', ['Pos'], T.IntegerType())} AS Pos, {_PEAK_TEXT} AS peak_text FROM objects) "
+    "SELECT key, Pos, regexp_extract(peak_text, '^[0-9]+') AS peak FROM peaks"
+)
+
+EXTRACT_LEADING_DIGITS_SQL = (
+    f"WITH {sql_objects('chart_messages', CHART_KEY)}, "
+    f"peaks AS (SELECT key, {sql_field('o', ['Pos'], T.IntegerType())} AS Pos, "
+    f"{sql_field('o', ['Peak'], T.IntegerType())} AS Peak FROM objects) "
+    "SELECT key, Pos, regexp_extract(CAST(Peak AS VARCHAR), '^[0-9]+') AS peak FROM peaks"
+)
+
+
+def chart_table_sql(peak_as_text: bool = False) -> str:
+    """Rows of the raw chart table: parsed entries, title renamed, Peak cut to its leading digits."""
+    names = dict(CHART_COLUMN_NAMES, **{"Artist and Title": "artist_and_title"})
+    cols = []
+    for f in CHART_SCHEMA.fields:
+        if f.name == "Peak":
+            peak = _PEAK_TEXT if peak_as_text else f"CAST({sql_field('o', ['Peak'], f.dataType)} AS VARCHAR)"
+            cols.append(f"regexp_extract({peak}, '^[0-9]+') AS \"Peak\"")
+        else:
+            cols.append(f'{sql_field("o", [f.name], f.dataType)} AS "{names.get(f.name, f.name)}"')
+    return f"WITH {sql_objects('chart_messages', CHART_KEY)} SELECT key, {', '.join(cols)} FROM objects"
+
+
+RAW_CHART_SQL = chart_table_sql(False)
+RAW_CHART_PEAK_TEXT_SQL = chart_table_sql(True)
+RENAMED_CHART_SQL = PARSE_CHART_JSON_SQL.replace('AS "Artist_and_Title"', 'AS "artist_and_title"')

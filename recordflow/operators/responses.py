@@ -38,3 +38,29 @@ def explode_records(responses: DataFrame, body: str = "body", keep: tuple[str, .
     return responses.select(*[F.col(k) for k in keep], F.posexplode(records).alias("record_index", "record")).withColumn(
         "record_index", F.col("record_index").cast("int")
     )
+
+
+# Reference SQL (DuckDB): the responses that carry data. Invalid bodies become NULL JSON first.
+DROP_EMPTY_RESPONSES_SQL = """
+WITH parsed AS (
+  SELECT response_id, request_url, status, body, error,
+         CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM api_responses
+)
+SELECT response_id, request_url, status, body
+FROM parsed
+WHERE error IS NULL AND status BETWEEN 200 AND 299
+  AND ((json_type(j) = 'ARRAY' AND json_array_length(j) > 0)
+       OR (json_type(j) = 'OBJECT' AND len(json_keys(j)) > 0))
+"""
+
+# Each record of those responses as a JSON value, with its position.
+RESPONSE_RECORDS_SQL = f"""
+WITH kept AS ({DROP_EMPTY_RESPONSES_SQL}),
+typed AS (SELECT response_id, CAST(body AS JSON) AS j FROM kept)
+SELECT response_id, 0 AS record_index, j AS record FROM typed WHERE json_type(j) = 'OBJECT'
+UNION ALL
+SELECT response_id, CAST(generate_subscripts(json_extract(j, '$[*]'), 1) - 1 AS INTEGER) AS record_index,
+       unnest(json_extract(j, '$[*]')) AS record
+FROM typed WHERE json_type(j) = 'ARRAY'
+"""

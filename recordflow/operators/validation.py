@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import is_json_object
-from recordflow.operators.records import finish_record, parse_record
-from recordflow.schemas import USER_SCHEMA
+from recordflow.operators.records import json_path, finish_record, parse_record, sql_field, sql_objects
+from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA
 
 REASONS = ("empty", "not_object", "bad_field")
 
@@ -91,3 +91,47 @@ def classify_messages(
         .when(_bad_fields(F.col("__variant"), typed, schema, (), skip_paths), F.lit("bad_field"))
     )
     return staged.select(*[F.col(k) for k in keep], F.col(text), typed.alias("data"), reason.alias("reason"))
+
+
+# Reference SQL (DuckDB) of the same rules -------------------------------------
+
+
+def _sql_bad(obj: str, schema: T.StructType, prefix: tuple[str, ...], skip: frozenset) -> str:
+    checks = []
+    for f in schema.fields:
+        names = prefix + (f.name,)
+        if names in skip:
+            continue
+        kind = f"json_type({obj}, {json_path(names)})"
+        present = f"coalesce({kind}, 'NULL') <> 'NULL'"
+        if isinstance(f.dataType, T.StructType):
+            inner = _sql_bad(obj, f.dataType, names, skip)
+            checks.append(f"({present} AND ({kind} <> 'OBJECT' OR ({inner})))")
+        elif isinstance(f.dataType, T.StringType):
+            checks.append(f"({present} AND {kind} IN ('OBJECT', 'ARRAY', 'BOOLEAN'))")
+        else:
+            checks.append(f"({present} AND ({sql_field(obj, list(names), f.dataType)}) IS NULL)")
+    return " OR ".join(checks) if checks else "FALSE"
+
+
+def quarantine_sql(table: str, schema: T.StructType, skip: Iterable[str] = (), key: bool = False) -> str:
+    """DuckDB query of the bad messages of ``table``: one row per (partition, offset) with its reason."""
+    carried = [('"partition"', '"partition"'), ('"offset"', '"offset"'), ("decode(value)", "json_value")]
+    if key:
+        carried.append(("decode(key)", "key"))
+    skip_paths = frozenset((s,) for s in skip)
+    key_col = ", key" if key else ""
+    return (
+        f"WITH {sql_objects(table, carried)}, "
+        "reasons AS (SELECT \"partition\", \"offset\", json_value" + key_col + ", CASE "
+        "WHEN json_value IS NULL OR json_value = '' THEN 'empty' "
+        "WHEN o IS NULL THEN 'not_object' "
+        f"WHEN {_sql_bad('o', schema, (), skip_paths)} THEN 'bad_field' END AS reason FROM objects) "
+        "SELECT DISTINCT ON (\"partition\", \"offset\") \"partition\", \"offset\", reason" + key_col + ", json_value "
+        "FROM reasons WHERE reason IS NOT NULL"
+    )
+
+
+QUARANTINE_USER_MESSAGES_SQL = quarantine_sql("user_messages", USER_SCHEMA)
+
+QUARANTINE_CHART_MESSAGES_SQL = quarantine_sql("chart_messages", CHART_SCHEMA, skip=("Peak",), key=True)

@@ -33,31 +33,40 @@ def _path(names: Iterable[str]) -> str:
     return "$" + "".join(f"['{n}']" for n in names)
 
 
-def _kind_parts(variant: Column, names: tuple[str, ...]) -> tuple[Column, Column]:
+def _present(variant: Column, names: tuple[str, ...]) -> Column:
+    """The field at ``names`` is in the message and not JSON null."""
     v = F.variant_get(variant, _path(names), "variant")
-    present = v.isNotNull() & ~F.is_variant_null(v)
-    return v, present
+    return v.isNotNull() & ~F.is_variant_null(v)
+
+
+def _kind_in(variant: Column, names: tuple[str, ...], kinds: tuple[str, ...]) -> Column:
+    """The JSON kind of the field at ``names`` is one of ``kinds`` (OBJECT, ARRAY, BOOLEAN, ...)."""
+    kind = F.schema_of_variant(F.variant_get(variant, _path(names), "variant"))
+    return reduce(lambda a, b: a | b, [kind.startswith(k) for k in kinds])
 
 
 def _bad_fields(variant: Column, typed: Column, schema: T.StructType, prefix: tuple[str, ...], skip: frozenset) -> Column:
-    """True when some field of ``schema`` under ``prefix`` is present, not null and does not fit."""
+    """True when some field of ``schema`` under ``prefix`` is present, not null and does not fit.
+
+    The typed parse answers most rows: a non-NULL typed value fits. The variant is read
+    only where the typed value leaves doubt: a NULL (absent, null, or a misfit?) or a
+    string field whose text looks like an object, an array or a boolean. Conditional
+    branches keep that work off the common path.
+    """
     checks = []
     for f in schema.fields:
         names = prefix + (f.name,)
         if names in skip:
             continue
-        v, present = _kind_parts(variant, names)
-        kind = F.schema_of_variant(v)
         leaf = typed[f.name]
-        if isinstance(f.dataType, T.StructType):
-            is_obj = kind.startswith("OBJECT")
+        if isinstance(f.dataType, T.StringType):
+            doubtful = leaf.rlike(r"^[\[{]") | leaf.isin("true", "false")
+            checks.append(F.when(doubtful, _kind_in(variant, names, ("OBJECT", "ARRAY", "BOOLEAN"))).otherwise(F.lit(False)))
+        elif isinstance(f.dataType, T.StructType):
             inner = _bad_fields(variant, leaf, f.dataType, names, skip)
-            checks.append(F.when(present, ~is_obj | (is_obj & inner)).otherwise(F.lit(False)))
-        elif isinstance(f.dataType, T.StringType):
-            fits = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == F.lit("BOOLEAN")))
-            checks.append(present & ~fits)
+            checks.append(F.when(leaf.isNull(), _present(variant, names)).otherwise(inner))
         else:
-            checks.append(present & leaf.isNull())
+            checks.append(F.when(leaf.isNull(), _present(variant, names)).otherwise(F.lit(False)))
     if not checks:
         return F.lit(False)
     return F.coalesce(reduce(lambda a, b: a | b, checks), F.lit(False))

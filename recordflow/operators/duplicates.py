@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.operators.records import parse_record, sql_field, sql_objects
+from recordflow.operators.records import evaluate_once, parse_record, sql_field, sql_objects
 from recordflow.schemas import USER_SCHEMA
 
 
@@ -18,23 +18,27 @@ def duplicate_user_records(messages: DataFrame) -> DataFrame:
     """One row per ``uid`` found at more than one distinct (partition, offset).
 
     Rows that repeat a position (a topic segment exported twice) count once. Only the
-    ``uid`` field is parsed. Positions are first reduced to one row each, keyed by
-    (partition, offset), which spreads evenly; the second aggregate by ``uid`` sees one
-    row per message.
+    ``uid`` field is parsed, and values travel as SHA-256 digests rather than whole
+    messages, so the shuffles carry a few dozen bytes per message. Positions are first
+    reduced to one row each, keyed by (partition, offset), which spreads evenly; the
+    aggregate by ``uid`` then counts distinct digests on (uid, digest) keys and merges
+    partial counts per uid, so a uid with very many copies is no hot spot.
     """
     uid_schema = T.StructType([USER_SCHEMA["uid"]])
-    positioned = messages.select(
-        "partition",
-        "offset",
-        F.col("value"),
-        parse_record(F.col("value").cast("string"), uid_schema)["uid"].alias("uid"),
+    positioned = evaluate_once(
+        messages,
+        {
+            "uid": parse_record(F.col("value").cast("string"), uid_schema)["uid"],
+            "digest": F.sha2(F.col("value"), 256),
+        },
+        keep=("partition", "offset"),
     ).filter(F.col("uid").isNotNull())
     once = positioned.dropDuplicates(["partition", "offset"])
     return (
         once.groupBy("uid")
         .agg(
             F.count(F.lit(1)).alias("message_count"),
-            F.count_distinct(F.col("value")).alias("distinct_values"),
+            F.count_distinct(F.col("digest")).alias("distinct_values"),
             F.min("offset").alias("first_offset"),
             F.max("offset").alias("last_offset"),
         )

@@ -43,6 +43,19 @@ def finish_record(parsed: Column, schema: T.StructType) -> Column:
     return out
 
 
+def evaluate_once(df: DataFrame, columns: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` plus ``columns``, each computed once per row whatever filters follow.
+
+    The optimizer pushes a filter below the projection that computes the columns it
+    reads, replacing each reference with the column's expression; a filter that reads
+    ten fields of a parsed record would parse the text ten times. Columns computed by
+    a generator (``inline`` of a one-row array, as a lateral view) stay one evaluation,
+    since no filter moves below a generator's output.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*[F.col(k) for k in keep], F.inline(F.array(row)))
+
+
 def parse_json_records(
     df: DataFrame, schema: T.StructType, text: str = "json_value", out: str = "data", keep: Sequence[str] = ()
 ) -> DataFrame:

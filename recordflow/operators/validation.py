@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import is_json_object
-from recordflow.operators.records import json_path, finish_record, parse_record, sql_field, sql_objects
+from recordflow.operators.records import evaluate_once, finish_record, json_path, parse_record, sql_field, sql_objects
 from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA
 
 REASONS = ("empty", "not_object", "bad_field")
@@ -85,11 +85,10 @@ def classify_messages(
     message bad. Columns in ``keep`` are carried through with ``text``.
     """
     keep = list(keep)
-    staged = df.select(
-        *[F.col(k) for k in keep],
-        F.col(text),
-        parse_record(text, schema).alias("__parsed"),
-        F.try_parse_json(F.col(text)).alias("__variant"),
+    staged = evaluate_once(
+        df,
+        {"__parsed": parse_record(text, schema), "__variant": F.try_parse_json(F.col(text))},
+        keep=[*keep, text],
     )
     typed = finish_record(F.col("__parsed"), schema)
     t = F.col(text)

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from recordflow.schemas import MESSAGE_SCHEMA
 
 
+# Producer settings of the collector: wait for all in-sync replicas, retry a failed send three times, gzip.
+PRODUCER_SETTINGS = {"acks": "all", "retries": "3", "compression.type": "gzip"}
+
+
 @dataclass(frozen=True)
 class Topic:
     """A topic by name, backed by Kafka (``kafka`` options) or by the Parquet files in ``path``.
@@ -39,23 +43,32 @@ def _kafka_options(topic: Topic) -> dict[str, str]:
     return {k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in topic.kafka.items()}
 
 
+def kafka_source_options(spark: SparkSession, topic: Topic, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options of a Kafka stream over ``topic`` from its earliest offset, split over the cluster's cores."""
+    opts = _kafka_options(topic) | {"subscribe": topic.name, "startingOffsets": "earliest"}
+    opts["minPartitions"] = str(spark.sparkContext.defaultParallelism)
+    return opts | dict(options or {})
+
+
+def kafka_sink_options(topic: Topic) -> dict[str, str]:
+    """Options of a Kafka write to ``topic`` with the producer settings below."""
+    return _kafka_options(topic) | {f"kafka.{k}": v for k, v in PRODUCER_SETTINGS.items()} | {"topic": topic.name}
+
+
 def topic_stream_scan(
     spark: SparkSession, topic: Topic, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read ``topic`` as a stream from its earliest position, with the message schema.
 
     ``options`` pass through to the source, such as ``maxOffsetsPerTrigger`` for Kafka
-    or ``maxFilesPerTrigger`` for files, to bound the size of a micro-batch.
+    or ``maxFilesPerTrigger`` for files, to bound the size of a micro-batch. A Kafka
+    micro-batch would otherwise run one task per topic partition, which caps the parse
+    at a handful of cores; ``minPartitions`` defaults to the cluster's parallelism so
+    offset ranges are split across all of them, without a shuffle.
     """
-    opts = dict(options or {})
     if topic.is_kafka:
-        reader = (
-            spark.readStream.format("kafka")
-            .options(**_kafka_options(topic))
-            .option("subscribe", topic.name)
-            .option("startingOffsets", "earliest")
-        )
-        return reader.options(**opts).load()
+        return spark.readStream.format("kafka").options(**kafka_source_options(spark, topic, options)).load()
+    opts = dict(options or {})
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if topic.files:
         reader = reader.option("pathGlobFilter", topic.files)
@@ -79,10 +92,6 @@ def topic_read(spark: SparkSession, topic: Topic) -> DataFrame:
     return reader.parquet(topic.path)
 
 
-# Producer settings of the collector: wait for all in-sync replicas, retry a failed send three times, gzip.
-PRODUCER_SETTINGS = {"acks": "all", "retries": "3", "compression.type": "gzip"}
-
-
 def topic_publish(messages: DataFrame, topic: Topic) -> None:
     """Write one message per row of ``messages`` (columns ``key`` and ``value``) to ``topic``.
 
@@ -93,8 +102,7 @@ def topic_publish(messages: DataFrame, topic: Topic) -> None:
     (offset), with the write time as timestamp.
     """
     if topic.is_kafka:
-        opts = _kafka_options(topic) | {f"kafka.{k}": v for k, v in PRODUCER_SETTINGS.items()}
-        messages.select("key", "value").write.format("kafka").options(**opts).option("topic", topic.name).save()
+        messages.select("key", "value").write.format("kafka").options(**kafka_sink_options(topic)).save()
         return
     (
         messages.select(

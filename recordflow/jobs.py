@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import derive_email, derive_username, extract_leading_digits, title_case
 from recordflow.operators import marts as m
+from recordflow.operators.charts import artist_chart_summary
 from recordflow.operators.duplicates import duplicate_user_records
+from recordflow.operators.quality import country_variants, late_messages
 from recordflow.operators.messages import decode_key_value, decode_value, encode_json, expand_struct, rename_columns
 from recordflow.operators.records import parse_chart_json, parse_user_json, parse_user_json_full
 from recordflow.operators.responses import drop_empty_responses, explode_records
@@ -344,3 +346,21 @@ def run_messages_to_country_counts(spark: SparkSession, tables_dir: str) -> Data
 def run_messages_to_dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the user topic, refresh the marts, and return the user dimension."""
     return flows.messages_to_dim_users(spark, user_topic(tables_dir), Warehouse.fresh(spark, "flow-dim"))
+
+
+# Reports ----------------------------------------------------------------------
+
+
+def run_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User messages whose broker time trails an earlier offset of their topic partition."""
+    return late_messages(read_table(spark, tables_dir, "user_messages"))
+
+
+def run_country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country spellings of the raw user table that differ only in case or spaces."""
+    return country_variants(read_table(spark, tables_dir, "landed_users"))
+
+
+def run_artist_chart_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart entries, best position, points and titles per artist key."""
+    return artist_chart_summary(read_table(spark, tables_dir, "chart_messages"))

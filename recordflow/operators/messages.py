@@ -55,7 +55,10 @@ def as_message(df: DataFrame, value: str = "value", key: str | None = None) -> D
 # Reference SQL (DuckDB) over the message tables, as the tests compare the transforms with it.
 DECODE_VALUE_SQL = "SELECT decode(value) AS json_value FROM user_messages"
 DECODE_KEY_VALUE_SQL = "SELECT decode(key) AS key, decode(value) AS json_value FROM chart_messages"
-TOPIC_MESSAGES_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM user_messages'
+TOPIC_MESSAGES_SQL = (
+    'SELECT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE \'UTC\' AS "timestamp", timestampType '
+    "FROM user_messages"
+)
 PUBLISHED_COPY_SQL = "SELECT key, value, 'dev_api_data_copy' AS topic FROM user_messages"
 DERIVE_IDENTITY_SQL = (
     "SELECT first_name, last_name, first_name || '.' || lower(last_name) AS username, "

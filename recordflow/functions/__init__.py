@@ -3,7 +3,6 @@
 from recordflow.functions.json import (
     is_json_object,
     json_array_size,
-    json_kind,
     json_object_size,
     to_json_keep_nulls,
 )
@@ -26,7 +25,6 @@ __all__ = [
     "extract_leading_digits",
     "is_json_object",
     "json_array_size",
-    "json_kind",
     "json_object_size",
     "random_birth_date",
     "random_choice",

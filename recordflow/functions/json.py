@@ -28,16 +28,3 @@ def json_object_size(text: Column | str) -> Column:
 def json_array_size(text: Column | str) -> Column:
     """Number of elements of a JSON array text, NULL when the text is not a complete array."""
     return F.json_array_length(_col(text))
-
-
-def json_kind(variant: Column, path: str) -> Column:
-    """Kind of the JSON value at ``path`` of a parsed variant: 'object', 'array', 'null', 'scalar' or NULL when absent."""
-    v = F.variant_get(variant, path, "variant")
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("scalar"))
-    )

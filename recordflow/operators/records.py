@@ -112,11 +112,6 @@ def parse_chart_json(df: DataFrame, text: str = "json_value", peak_as_text: bool
     return expand_struct(parsed, "data", keep=("key",)).withColumnsRenamed(CHART_COLUMN_NAMES)
 
 
-def chart_from_messages(messages: DataFrame, peak_as_text: bool = False) -> DataFrame:
-    """Decode and parse chart topic messages, keeping the message key as text."""
-    return parse_chart_json(decode_key_value(messages), peak_as_text=peak_as_text)
-
-
 # Reference SQL (DuckDB) ------------------------------------------------------
 # The same parsing rules written as SQL over the message tables, built from the
 # schemas field by field; the tests compare the Spark parse with it.

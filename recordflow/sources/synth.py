@@ -17,7 +17,6 @@ from recordflow.functions.random import (
     random_double,
     random_hex,
     random_int,
-    random_long,
     random_uuid4,
 )
 from recordflow.functions.text import derive_email, derive_username, title_case
@@ -139,4 +138,4 @@ def random_columns(rows: DataFrame, seed: int = 0, row: str = "row_id") -> DataF
     )
 
 
-__all__ = ["random_columns", "random_long", "synth_users", "users_for_rows"]
+__all__ = ["random_columns", "synth_users", "users_for_rows"]

@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from recordflow.schemas import MESSAGE_SCHEMA
 
 
+# Upper bounds of one micro-batch, so that a backlog drains in batches of bounded size and
+# a lost executor costs one batch, not the backlog: message files per batch of a file
+# topic, and offsets per batch of a Kafka topic (about 50 GB of 1 kB records).
+MAX_FILES_PER_TRIGGER = "1000"
+MAX_OFFSETS_PER_TRIGGER = "50000000"
+
 # Producer settings of the collector: wait for all in-sync replicas, retry a failed send three times, gzip.
 PRODUCER_SETTINGS = {"acks": "all", "retries": "3", "compression.type": "gzip"}
 
@@ -47,6 +53,7 @@ def kafka_source_options(spark: SparkSession, topic: Topic, options: Mapping[str
     """Options of a Kafka stream over ``topic`` from its earliest offset, split over the cluster's cores."""
     opts = _kafka_options(topic) | {"subscribe": topic.name, "startingOffsets": "earliest"}
     opts["minPartitions"] = str(spark.sparkContext.defaultParallelism)
+    opts["maxOffsetsPerTrigger"] = MAX_OFFSETS_PER_TRIGGER
     return opts | dict(options or {})
 
 
@@ -60,15 +67,15 @@ def topic_stream_scan(
 ) -> DataFrame:
     """Read ``topic`` as a stream from its earliest position, with the message schema.
 
-    ``options`` pass through to the source, such as ``maxOffsetsPerTrigger`` for Kafka
-    or ``maxFilesPerTrigger`` for files, to bound the size of a micro-batch. A Kafka
+    ``options`` pass through to the source and override the micro-batch bounds above
+    (``maxOffsetsPerTrigger`` for Kafka, ``maxFilesPerTrigger`` for files). A Kafka
     micro-batch would otherwise run one task per topic partition, which caps the parse
     at a handful of cores; ``minPartitions`` defaults to the cluster's parallelism so
     offset ranges are split across all of them, without a shuffle.
     """
     if topic.is_kafka:
         return spark.readStream.format("kafka").options(**kafka_source_options(spark, topic, options)).load()
-    opts = dict(options or {})
+    opts = {"maxFilesPerTrigger": MAX_FILES_PER_TRIGGER} | dict(options or {})
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if topic.files:
         reader = reader.option("pathGlobFilter", topic.files)

@@ -130,3 +130,15 @@ def test_create_namespace_is_repeatable(spark):
     create_namespace(spark, wh.database("raw"), wh.database_location("raw"))
     create_namespace(spark, wh.database("raw"), wh.database_location("raw"))
     assert spark.catalog.databaseExists(wh.database("raw"))
+
+
+def test_bounded_batches_land_the_same_rows(spark, odd):
+    wh = Warehouse.fresh(spark, "test-bounded")
+    topic = Topic("dev_api_data", path=wh.topic_path("dev_api_data"))
+    for part in _slices(spark, odd, topic.path):
+        part.write.mode("append").parquet(topic.path)
+    query = ingest_users(spark, topic, wh, source_options={"maxFilesPerTrigger": "1"})
+    run_to_end(query)
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 3
+    msgs = spark.read.parquet(f"{odd}/user_messages.parquet")
+    assert model.canon(spark.table(wh.raw_users).collect()) == model.canon(users_from_messages(msgs).collect())

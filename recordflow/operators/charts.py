@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.operators.quality import EDGE_SPACE
 from recordflow.operators.records import CHART_KEY, evaluate_once, parse_record, sql_field, sql_objects
 from recordflow.schemas import CHART_SCHEMA
 
@@ -13,8 +14,8 @@ from recordflow.schemas import CHART_SCHEMA
 def artist_chart_summary(messages: DataFrame) -> DataFrame:
     """Per artist key: chart entries, best position, total points and distinct titles.
 
-    The key is compared after trimming and lower-casing, since some producers upper-case
-    it or add a leading space; entries without a key form the NULL group. A position
+    The key is compared after trimming white space and lower-casing, since some producers
+    upper-case it or add a leading space; entries without a key form the NULL group. A position
     repeated in the topic counts once. Partial aggregates are merged per artist, and
     distinct titles are counted on (artist, title) keys, so an artist with a large share
     of the entries is no hot spot.
@@ -23,12 +24,13 @@ def artist_chart_summary(messages: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         messages,
         {
-            "artist": F.lower(F.trim(F.col("key").cast("string"))),
+            "artist": F.lower(F.regexp_replace(F.col("key").cast("string"), EDGE_SPACE, "")),
             "entry": parse_record(F.col("value").cast("string"), fields),
         },
         keep=("partition", "offset"),
     )
-    once = parsed.dropDuplicates(["partition", "offset"])
+    # Copies of a position are identical rows: a distinct dedupes them with a hash aggregate.
+    once = parsed.distinct()
     return once.groupBy("artist").agg(
         F.count(F.lit(1)).alias("entries"),
         F.min("entry.Pos").alias("best_position"),
@@ -37,10 +39,10 @@ def artist_chart_summary(messages: DataFrame) -> DataFrame:
     )
 
 
-ARTIST_CHART_SUMMARY_SQL = f"""
+ARTIST_CHART_SUMMARY_SQL = rf"""
 WITH {sql_objects("chart_messages", CHART_KEY + [('"partition"', '"partition"'), ('"offset"', '"offset"')])},
 entries AS (
-  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", lower(trim(key)) AS artist,
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", lower(regexp_replace(key, '^[\s\p{{Zs}}]+|[\s\p{{Zs}}]+$', '', 'g')) AS artist,
          {sql_field("o", ["Pos"], T.IntegerType())} AS pos,
          {sql_field("o", ["Pts"], T.IntegerType())} AS pts,
          {sql_field("o", ["Artist and Title"], T.StringType())} AS title

@@ -33,7 +33,9 @@ def duplicate_user_records(messages: DataFrame) -> DataFrame:
         },
         keep=("partition", "offset"),
     ).filter(F.col("uid").isNotNull())
-    once = positioned.dropDuplicates(["partition", "offset"])
+    # Copies of a position are identical rows, so a plain distinct dedupes positions with a
+    # hash aggregate (dropDuplicates would keep first() of each column and sort).
+    once = positioned.distinct()
     return (
         once.groupBy("uid")
         .agg(

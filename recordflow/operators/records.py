@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.functions.json import is_json_object
 from recordflow.operators.messages import decode_key_value, decode_value, expand_struct
 from recordflow.schemas import CHART_COLUMN_NAMES, CHART_SCHEMA, USER_SCHEMA, USER_SCHEMA_FULL, wire_schema
 
@@ -70,14 +71,26 @@ def parse_json_records(
 
 
 def parse_user_json(
-    df: DataFrame, text: str = "json_value", schema: T.StructType = USER_SCHEMA, keep: Sequence[str] = ()
+    df: DataFrame,
+    text: str = "json_value",
+    schema: T.StructType = USER_SCHEMA,
+    keep: Sequence[str] = (),
+    corrupt_col: str | None = None,
 ) -> DataFrame:
     """User records from decoded message text, as flat top-level columns of ``schema``.
 
     ``id`` takes a JSON integer in 32-bit range; ``date_of_birth`` a real calendar date
     written ``yyyy-MM-dd``; string fields a JSON string, or a number's text; struct
     fields must be JSON objects. Anything else in a field gives NULL there only.
+    With ``corrupt_col``, a last column of that name holds the text of every message
+    that is not one JSON object (NULL, empty and cut-off values included), whose row is
+    otherwise all NULL.
     """
+    if corrupt_col:
+        marked = df.withColumn(corrupt_col, F.when(~is_json_object(F.col(text)), F.coalesce(F.col(text), F.lit(""))))
+        keep = [*keep, corrupt_col]
+        parsed = expand_struct(parse_json_records(marked, schema, text=text, keep=keep), "data", keep)
+        return parsed.select(*[c for c in parsed.columns if c != corrupt_col], corrupt_col)
     return expand_struct(parse_json_records(df, schema, text=text, keep=keep), "data", keep)
 
 

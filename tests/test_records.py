@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,8 +132,6 @@ def test_encode_json_round_trip(spark, odd):
     back = parse_user_json(encoded, text="value")
     assert model.canon(back.collect()) == model.canon(users.collect())
     nulls = spark.createDataFrame([tuple([None] * len(USER_SCHEMA))], USER_SCHEMA)
-    import json
-
     obj = json.loads(encode_json(nulls).first().value)
     assert list(obj) == USER_SCHEMA.fieldNames() and all(v is None for v in obj.values())
 
@@ -180,3 +179,11 @@ def _title_rule(s):
 def test_dates_are_dates(spark):
     row = parse_user_json(_frame(spark, ['{"date_of_birth": "2000-02-29"}'])).first()
     assert row.date_of_birth == datetime.date(2000, 2, 29)
+
+
+def test_corrupt_record_column(spark):
+    df = _frame(spark, ['{"uid": "a"}', '{"uid": "b', "", None, "[1]", "{}"])
+    rows = parse_user_json(df, corrupt_col="_corrupt").collect()
+    assert parse_user_json(df, corrupt_col="_corrupt").columns[-1] == "_corrupt"
+    got = sorted(((r.uid, r._corrupt) for r in rows), key=repr)
+    assert got == sorted([("a", None), (None, '{"uid": "b'), (None, ""), (None, ""), (None, "[1]"), (None, None)], key=repr)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,8 +120,6 @@ def test_topic_scan_and_publish_keep_bytes(spark, odd):
 def test_file_topic_is_gzip_parquet(spark, scratch):
     topic = Topic("t", path=f"{scratch}/t")
     topic_publish(spark.createDataFrame([(None, b"{}")], "key binary, value binary"), topic)
-    import glob
-
     files = glob.glob(f"{scratch}/t/*.parquet")
     assert files and all(".gz." in f for f in files)
     assert topic_read(spark, topic).first().topic == "t"

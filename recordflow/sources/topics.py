@@ -23,6 +23,12 @@ from recordflow.schemas import MESSAGE_SCHEMA
 MAX_FILES_PER_TRIGGER = "1000"
 MAX_OFFSETS_PER_TRIGGER = "50000000"
 
+# The file source skips files more than maxFileAge older than the newest it has seen, which
+# would silently drop a message file copied in with its original time (exports may carry
+# times from 1970). A century keeps every file; the price is that the source remembers
+# every file it consumed, which suits file topics of up to millions of files.
+MAX_FILE_AGE = "36500d"
+
 # Producer settings of the collector: wait for all in-sync replicas, retry a failed send three times, gzip.
 PRODUCER_SETTINGS = {"acks": "all", "retries": "3", "compression.type": "gzip"}
 
@@ -75,7 +81,7 @@ def topic_stream_scan(
     """
     if topic.is_kafka:
         return spark.readStream.format("kafka").options(**kafka_source_options(spark, topic, options)).load()
-    opts = {"maxFilesPerTrigger": MAX_FILES_PER_TRIGGER} | dict(options or {})
+    opts = {"maxFilesPerTrigger": MAX_FILES_PER_TRIGGER, "maxFileAge": MAX_FILE_AGE} | dict(options or {})
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if topic.files:
         reader = reader.option("pathGlobFilter", topic.files)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import glob
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +144,20 @@ def test_bounded_batches_land_the_same_rows(spark, odd):
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 3
     msgs = spark.read.parquet(f"{odd}/user_messages.parquet")
     assert model.canon(spark.table(wh.raw_users).collect()) == model.canon(users_from_messages(msgs).collect())
+
+
+def test_old_message_files_are_not_skipped(spark, odd, scratch):
+    wh = Warehouse.fresh(spark, "test-old-files")
+    topic = Topic("dev_api_data", path=wh.topic_path("dev_api_data"))
+    parts = list(_slices(spark, odd, topic.path, parts=2))
+    parts[0].write.mode("append").parquet(topic.path)
+    run_to_end(ingest_users(spark, topic, wh))
+    staged = f"{scratch}/late-file"
+    parts[1].coalesce(1).write.parquet(staged)
+    src = glob.glob(f"{staged}/*.parquet")[0]
+    dst = os.path.join(topic.path.replace("file:", ""), "copied-in.parquet")
+    shutil.copy(src, dst)
+    os.utime(dst, (86400 * 365, 86400 * 365))
+    run_to_end(ingest_users(spark, topic, wh))
+    spark.catalog.refreshTable(wh.raw_users)
+    assert spark.table(wh.raw_users).count() == spark.read.parquet(f"{odd}/user_messages.parquet").count()

@@ -9,8 +9,10 @@ A message is bad with reason
 
 Fit is judged against the same typed parse that lands good messages, so the two can
 never disagree. String fields additionally must hold a JSON string or number; objects,
-arrays and booleans in a string field make the message bad. The JSON kind of every
-field comes from a variant parse of the value.
+arrays and booleans in a string field make the message bad. Where the typed parse
+cannot tell (is a NULL field absent, null or mistyped?), a variant parse of the value
+gives the field's JSON kind. An object that repeats a key cannot be read as a variant;
+its fields are then judged by the typed parse alone.
 """
 
 from __future__ import annotations
@@ -48,10 +50,10 @@ def _kind_in(variant: Column, names: tuple[str, ...], kinds: tuple[str, ...]) ->
 def _bad_fields(variant: Column, typed: Column, schema: T.StructType, prefix: tuple[str, ...], skip: frozenset) -> Column:
     """True when some field of ``schema`` under ``prefix`` is present, not null and does not fit.
 
-    The typed parse answers most rows: a non-NULL typed value fits. The variant is read
-    only where the typed value leaves doubt: a NULL (absent, null, or a misfit?) or a
-    string field whose text looks like an object, an array or a boolean. Conditional
-    branches keep that work off the common path.
+    The typed parse answers most fields: a non-NULL typed value fits. The variant is
+    read only where the typed value leaves doubt: a NULL, which may be absent, null or
+    mistyped, or a string whose text looks like an object, an array or a boolean.
+    Conditional branches keep that work off the common path.
     """
     checks = []
     for f in schema.fields:

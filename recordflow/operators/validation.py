@@ -62,7 +62,7 @@ def _bad_fields(variant: Column, typed: Column, schema: T.StructType, prefix: tu
             continue
         leaf = typed[f.name]
         if isinstance(f.dataType, T.StringType):
-            doubtful = leaf.rlike(r"^[\[{]") | leaf.isin("true", "false")
+            doubtful = leaf.startswith("{") | leaf.startswith("[") | leaf.isin("true", "false")
             checks.append(F.when(doubtful, _kind_in(variant, names, ("OBJECT", "ARRAY", "BOOLEAN"))).otherwise(F.lit(False)))
         elif isinstance(f.dataType, T.StructType):
             inner = _bad_fields(variant, leaf, f.dataType, names, skip)
@@ -95,9 +95,13 @@ def classify_messages(
     typed = finish_record(F.col("__parsed"), schema)
     t = F.col(text)
     skip_paths = frozenset((s,) for s in skip)
+    # Valid JSON that opens with a brace is one object; the key scan runs only for texts the
+    # variant refused (cut off, or an object repeating a key).
+    opens_object = t.rlike(r"^[ \t\r\n]*\{")
+    is_object = opens_object & (F.col("__variant").isNotNull() | is_json_object(t))
     reason = (
         F.when(t.isNull() | (F.length(t) == 0), F.lit("empty"))
-        .when(~is_json_object(t), F.lit("not_object"))
+        .when(~is_object, F.lit("not_object"))
         .when(_bad_fields(F.col("__variant"), typed, schema, (), skip_paths), F.lit("bad_field"))
     )
     return staged.select(*[F.col(k) for k in keep], F.col(text), typed.alias("data"), reason.alias("reason"))

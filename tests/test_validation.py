@@ -67,6 +67,9 @@ def test_reasons_on_made_up_messages(spark):
         '{"email": ["a"]}': "bad_field",
         '{"address": {"zip_code": {"z": 1}}}': "bad_field",
         "{}": None,
+        '  \n{"id": 5}': None,
+        '\t[{"id": 5}]': "not_object",
+        '{"id": 5, "id": 6}': None,
         '{"ID": "x", "unknown": {"deep": 1}}': None,
         '{"id": null, "address": null, "date_of_birth": null}': None,
         '{"address": {"zip_code": 1234, "coordinates": "x"}}': None,

@@ -23,19 +23,15 @@ def extract_leading_digits(c: Column | str) -> Column:
 
 
 def title_case(c: Column | str) -> Column:
-    """Upper-case every letter that starts the text or follows a non-letter; lower-case the rest.
+    """Capitalize every letter that starts the text or follows a non-letter; lower-case the rest.
 
-    This is the rule of Python's ``str.title``, which differs from ``initcap``: it gives
-    'Film/Video' and "Children'S". The text is split in front of each such letter, every
-    piece gets an upper-case first character and a lower-case remainder, and the pieces
-    are joined again. Applying it twice gives the same text.
+    This is the rule of Python's ``str.title``, which differs from ``initcap`` on the
+    whole text: it gives 'Film/Video' and "Children'S". The text is split in front of
+    each such letter, so every piece is one word for ``initcap``, which gives its first
+    letter the title-case form ('ß' becomes 'Ss', 'ǆ' becomes 'ǅ') and lower-cases the
+    rest; the pieces are joined again. Applying it twice gives the same text.
     """
-    pieces = F.split(_col(c), _WORD_START)
-    capped = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
-    return F.array_join(capped, "")
+    return F.array_join(F.transform(F.split(_col(c), _WORD_START), F.initcap), "")
 
 
 def derive_username(first_name: Column | str, last_name: Column | str) -> Column:

@@ -168,7 +168,7 @@ def _title_rule(s):
     out, prev_letter = [], False
     for ch in s:
         if ch.isalpha():
-            out.append(ch.lower() if prev_letter else ch.upper())
+            out.append(ch.lower() if prev_letter else ch.title())
             prev_letter = True
         else:
             out.append(ch)
@@ -187,3 +187,16 @@ def test_corrupt_record_column(spark):
     assert parse_user_json(df, corrupt_col="_corrupt").columns[-1] == "_corrupt"
     got = sorted(((r.uid, r._corrupt) for r in rows), key=repr)
     assert got == sorted([("a", None), (None, '{"uid": "b'), (None, ""), (None, ""), (None, "[1]"), (None, None)], key=repr)
+
+
+def test_title_case_on_random_text(spark):
+    import random
+
+    rng = random.Random(5)
+    alphabet = "abcxyzABCXYZàéîõüñçøåÆÉß ,./-'0123456789"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", title_case("t").alias("once"), title_case(title_case("t")).alias("twice")).collect()
+    for r in rows:
+        assert r.once == r.twice
+        assert r.once == _title_rule(r.t)

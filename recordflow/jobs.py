@@ -174,11 +174,11 @@ def run_collect_to_country_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_create_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the raw namespace, land the raw user table in it and list what it holds."""
+    """Create the raw namespace (a second call is a no-op), land the raw user table in it and read it back."""
     wh = Warehouse.fresh(spark, "namespace")
     create_namespace(spark, wh.database(RAW), wh.database_location(RAW))
-    land_raw_users(spark, tables_dir, wh)
-    return spark.sql(f"SHOW TABLES IN `{wh.database(RAW)}`").select("namespace", "tableName")
+    create_namespace(spark, wh.database(RAW), wh.database_location(RAW))
+    return source_table_scan(spark, land_raw_users(spark, tables_dir, wh))
 
 
 def run_source_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

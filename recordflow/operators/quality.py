@@ -22,13 +22,18 @@ def late_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     task, and a topic has few partitions. Offsets are cut into blocks of ``block``
     instead: the running maximum within a block is a window over at most ``block``
     positions, and the maximum of all earlier blocks comes from a prefix maximum over
-    the per-block maxima, a table of (offset span / block) rows per partition. One
-    shuffle on (partition, block) serves the dedupe, the window and the block maxima.
+    the per-block maxima, a table of (offset span / block) rows per partition.
+
+    Copies of a position are merged first, in each task before the shuffle, so even a
+    position copied very many times reaches the next stage as one row; one shuffle on
+    (partition, block) then serves the window and the block maxima.
     """
-    blocked = messages.select(
-        "partition", "offset", "timestamp", F.floor(F.col("offset") / F.lit(block)).alias("block")
-    ).repartition("partition", "block")
-    positions = blocked.groupBy("partition", "block", "offset").agg(F.max("timestamp").alias("timestamp"))
+    positions = (
+        messages.groupBy("partition", "offset")
+        .agg(F.max("timestamp").alias("timestamp"))
+        .withColumn("block", F.floor(F.col("offset") / F.lit(block)))
+        .repartition("partition", "block")
+    )
     in_block = Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     within = positions.withColumn("max_before_in_block", F.max("timestamp").over(in_block))
     block_max = positions.groupBy("partition", "block").agg(F.max("timestamp").alias("block_max"))

@@ -313,7 +313,8 @@ def run_quarantine_user_messages(spark: SparkSession, tables_dir: str) -> DataFr
     wh = Warehouse.fresh(spark, "quarantine-users")
     run_to_end(*ingest_users_validated(spark, user_topic(tables_dir), wh))
     bad = source_table_scan(spark, wh.table(RAW, "dev_api_data_quarantine"))
-    return bad.dropDuplicates(["partition", "offset"]).select("partition", "offset", "reason", "json_value")
+    # Copies of a position are identical messages with the same reason: distinct keeps one.
+    return bad.select("partition", "offset", "reason", "json_value").distinct()
 
 
 def run_quarantine_chart_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,7 +322,7 @@ def run_quarantine_chart_messages(spark: SparkSession, tables_dir: str) -> DataF
     wh = Warehouse.fresh(spark, "quarantine-chart")
     run_to_end(*ingest_chart_validated(spark, chart_topic(tables_dir), wh))
     bad = source_table_scan(spark, wh.table(RAW, "daily_quarantine"))
-    return bad.dropDuplicates(["partition", "offset"]).select("partition", "offset", "reason", "key", "json_value")
+    return bad.select("partition", "offset", "reason", "key", "json_value").distinct()
 
 
 def run_stream_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.json import json_array_size, json_object_size
@@ -20,21 +20,34 @@ def drop_empty_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(carries_data())
 
 
+def _element_text(text: Column, element: Column) -> Column:
+    """JSON text of one array element from its two parses: plain text and variant.
+
+    Objects and arrays keep the reader's text of them, which writes numbers as they were
+    typed (7.0 stays a float); strings, numbers, booleans and null come from the variant,
+    which quotes strings and writes ``null``.
+    """
+    nested = F.try_variant_get(element, "$", "struct<>").isNotNull() | F.try_variant_get(
+        element, "$", "array<variant>"
+    ).isNotNull()
+    return F.when(text.isNull(), F.lit("null")).when(nested, text).otherwise(F.to_json(element))
+
+
 def explode_records(responses: DataFrame, body: str = "body", keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
     """One row per record: each array element, or the object body itself, as JSON text.
 
-    The element schema is not needed: each element is read as a variant and written back
-    as JSON text, so nested and null fields survive, and string or number elements stay
-    valid JSON. ``record_index`` is the 0-based position in the array, 0 for an object.
+    The element schema is not needed: the body is read as an array of texts and as an
+    array of variants, and each element keeps whichever gives its exact JSON, so nested
+    and null fields survive and string or number elements stay valid JSON.
+    ``record_index`` is the 0-based position in the array, 0 for an object.
     """
     b = F.col(body)
     is_object = json_object_size(b) > 0
     as_array = F.when(is_object, F.concat(F.lit("["), b, F.lit("]"))).when(json_array_size(b).isNotNull(), b)
+    texts = F.from_json(as_array, "array<string>")
     elements = F.from_json(as_array, "array<variant>")
-    texts = F.transform(elements, lambda e: F.to_json(e))
-    # A variant refuses objects with a repeated key; such bodies fall back to plain text elements.
-    fallback = F.when(is_object, F.array(b)).otherwise(F.from_json(as_array, "array<string>"))
-    records = F.coalesce(texts, fallback)
+    # A variant refuses objects with a repeated key; such bodies keep the plain texts.
+    records = F.coalesce(F.zip_with(texts, elements, _element_text), texts)
     return responses.select(*[F.col(k) for k in keep], F.posexplode(records).alias("record_index", "record")).withColumn(
         "record_index", F.col("record_index").cast("int")
     )

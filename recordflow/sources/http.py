@@ -1,9 +1,10 @@
 """Fetching JSON over HTTP from a table of URLs, on the executors.
 
-Each task fetches its own share of the requests, so concurrency is the number of
-partitions of the request table. A failed fetch is a row with ``error`` set, never an
-exception. Fetching is a side effect: a retried task or a second action fetches again,
-so write the result to a table once and read it from there.
+Each task fetches its own share of the requests with a small pool of threads, so
+concurrency is the number of partitions of the request table times ``threads``. A
+failed fetch is a row with ``error`` set, never an exception. Fetching is a side
+effect: a retried task or a second action fetches again, so write the result to a
+table once and read it from there.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 DEFAULT_TIMEOUT = 10.0
+DEFAULT_THREADS = 8
 
 FETCH_COLUMNS = [
     T.StructField("fetched_at", T.TimestampType()),
@@ -29,51 +31,52 @@ def http_json_fetch(
     url: str = "request_url",
     headers: Mapping[str, str] | None = None,
     timeout: float = DEFAULT_TIMEOUT,
+    threads: int = DEFAULT_THREADS,
 ) -> DataFrame:
     """GET every ``url`` of ``requests``; adds fetched_at, status, content_type, body and error.
 
     An error status keeps its body and sets ``error`` to the reason; a connection
     failure or timeout leaves status and body NULL. A URL that is not HTTP (such as
-    ``file://``) reports status 200 when it reads.
+    ``file://``) reports status 200 when it reads. The functions shipped to the tasks
+    use the standard library only, so workers need nothing of this package.
     """
     sent_headers = dict(headers or {})
     schema = T.StructType(list(requests.schema.fields) + FETCH_COLUMNS)
 
-    def fetch_batches(batches):
+    def fetch_one(target):
         import datetime
         import urllib.error
         import urllib.request
 
-        def one(target):
-            status = content_type = body = error = None
+        status = content_type = body = error = None
+        try:
+            req = urllib.request.Request(target, headers=sent_headers)
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                raw = resp.read()
+                status = resp.status if getattr(resp, "status", None) is not None else 200
+                content_type = resp.headers.get("Content-Type")
+                body = raw.decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as e:
+            status, error = e.code, f"HTTP {e.code}: {e.reason}"
+            content_type = e.headers.get("Content-Type") if e.headers else None
             try:
-                req = urllib.request.Request(target, headers=sent_headers)
-                with urllib.request.urlopen(req, timeout=timeout) as resp:
-                    raw = resp.read()
-                    status = resp.status if getattr(resp, "status", None) is not None else 200
-                    content_type = resp.headers.get("Content-Type")
-                    body = raw.decode("utf-8", errors="replace")
-            except urllib.error.HTTPError as e:
-                status, error = e.code, f"HTTP {e.code}: {e.reason}"
-                content_type = e.headers.get("Content-Type") if e.headers else None
-                try:
-                    body = e.read().decode("utf-8", errors="replace")
-                except Exception:
-                    body = None
-            except Exception as e:
-                error = f"{type(e).__name__}: {e}"
-            done = datetime.datetime.now(datetime.timezone.utc)
-            return done, status, content_type, body, error
+                body = e.read().decode("utf-8", errors="replace")
+            except Exception:
+                body = None
+        except Exception as e:
+            error = f"{type(e).__name__}: {e}"
+        return datetime.datetime.now(datetime.timezone.utc), status, content_type, body, error
+
+    def fetch_batches(batches):
+        from concurrent.futures import ThreadPoolExecutor
 
-        for pdf in batches:
-            results = [one(u) for u in pdf[url]]
-            pdf = pdf.copy()
-            pdf["fetched_at"] = [r[0] for r in results]
-            pdf["status"] = [r[1] for r in results]
-            pdf["content_type"] = [r[2] for r in results]
-            pdf["body"] = [r[3] for r in results]
-            pdf["error"] = [r[4] for r in results]
-            pdf["status"] = pdf["status"].astype("Int32")
-            yield pdf
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for pdf in batches:
+                results = list(pool.map(fetch_one, pdf[url]))
+                out = pdf.copy()
+                for i, name in enumerate(("fetched_at", "status", "content_type", "body", "error")):
+                    out[name] = [r[i] for r in results]
+                out["status"] = out["status"].astype("Int32")
+                yield out
 
     return requests.mapInPandas(fetch_batches, schema)

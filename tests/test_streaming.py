@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordflow import jobs
 from recordflow.operators.marts import dim_users, fct_country_count
 from recordflow.operators.records import users_from_messages
-from recordflow.sources.tables import create_namespace
+from recordflow.sources.tables import create_namespace, source_table_scan
 from recordflow.sources.topics import Topic, topic_publish, topic_read
 from recordflow.streaming.counts import stream_country_counts
 from recordflow.streaming.ingest import chart_rows, ingest_users
@@ -161,3 +161,14 @@ def test_old_message_files_are_not_skipped(spark, odd, scratch):
     run_to_end(ingest_users(spark, topic, wh))
     spark.catalog.refreshTable(wh.raw_users)
     assert spark.table(wh.raw_users).count() == spark.read.parquet(f"{odd}/user_messages.parquet").count()
+
+
+def test_scan_sees_committed_batches_only(spark, odd, scratch):
+    wh = Warehouse.fresh(spark, "test-snapshot")
+    run_to_end(ingest_users(spark, jobs.user_topic(odd), wh))
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.raw_users}").filter("col_name = 'Location'").first().data_type
+    # A file no committed micro-batch wrote, as a task of a failed batch would leave it.
+    spark.read.parquet(f"{odd}/landed_users.parquet").coalesce(1).write.parquet(f"{scratch}/stray")
+    stray = glob.glob(f"{scratch}/stray/*.parquet")[0]
+    shutil.copy(stray, os.path.join(location.replace("file:", ""), "part-99999-uncommitted.snappy.parquet"))
+    assert source_table_scan(spark, wh.raw_users).count() == spark.read.parquet(f"{odd}/user_messages.parquet").count()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import derive_email, derive_username, extract_leading_digits, title_case
 from recordflow.operators import marts as m
-from recordflow.operators.charts import artist_chart_summary
+from recordflow.operators.charts import artist_chart_summary, chart_country_reach
 from recordflow.operators.duplicates import duplicate_user_records
 from recordflow.operators.messages import decode_key_value, decode_value, encode_json, expand_struct, rename_columns
 from recordflow.operators.quality import country_variants, late_messages
@@ -365,3 +365,8 @@ def run_country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_artist_chart_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart entries, best position, points and titles per artist key."""
     return artist_chart_summary(read_table(spark, tables_dir, "chart_messages"))
+
+
+def run_chart_country_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, best position, top-10 entries and mean position per chart country."""
+    return chart_country_reach(read_table(spark, tables_dir, "chart_messages"))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from recordflow.operators.quality import EDGE_SPACE
 from recordflow.operators.records import CHART_KEY, evaluate_once, parse_record, sql_field, sql_objects
-from recordflow.schemas import CHART_SCHEMA
+from recordflow.schemas import CHART_COUNTRIES, CHART_SCHEMA
 
 
 def artist_chart_summary(messages: DataFrame) -> DataFrame:
@@ -39,6 +39,28 @@ def artist_chart_summary(messages: DataFrame) -> DataFrame:
     )
 
 
+def chart_country_reach(messages: DataFrame, top: int = 10) -> DataFrame:
+    """Per country code: entries holding a position there, the best position, entries in the top ``top`` and the mean (4 decimals).
+
+    The 23 per-country columns are unpivoted into (country_code, position) rows, one per
+    entry and country where a position is given; a topic position repeated in the topic
+    counts once. Partial aggregates merge per code, so the unpivot's rows never gather
+    in one task.
+    """
+    fields = T.StructType([CHART_SCHEMA[c] for c in CHART_COUNTRIES])
+    parsed = evaluate_once(
+        messages, {"entry": parse_record(F.col("value").cast("string"), fields)}, keep=("partition", "offset")
+    ).distinct()
+    wide = parsed.select(*[F.col(f"entry.{c}").alias(c) for c in CHART_COUNTRIES])
+    long = wide.unpivot([], list(CHART_COUNTRIES), "country_code", "position").filter(F.col("position").isNotNull())
+    return long.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.min("position").alias("best_position"),
+        F.count(F.when(F.col("position") <= top, 1)).alias("top_entries"),
+        F.round(F.avg("position"), 4).alias("mean_position"),
+    )
+
+
 ARTIST_CHART_SUMMARY_SQL = rf"""
 WITH {sql_objects("chart_messages", CHART_KEY + [('"partition"', '"partition"'), ('"offset"', '"offset"')])},
 entries AS (
@@ -52,3 +74,17 @@ SELECT artist, count(*) AS entries, min(pos) AS best_position, CAST(sum(pts) AS
        count(DISTINCT title) AS titles
 FROM entries GROUP BY artist
 """
+
+CHART_COUNTRY_REACH_SQL = f"""
+WITH {sql_objects("chart_messages", [('"partition"', '"partition"'), ('"offset"', '"offset"')])},
+entries AS (
+  SELECT DISTINCT ON ("partition", "offset") {", ".join(f'{sql_field("o", [c], T.IntegerType())} AS "{c}"' for c in CHART_COUNTRIES)}
+  FROM objects
+),
+long AS (
+  UNPIVOT entries ON {", ".join(f'"{c}"' for c in CHART_COUNTRIES)} INTO NAME country_code VALUE position
+)
+SELECT country_code, count(*) AS entries, min(position) AS best_position,
+       count(*) FILTER (WHERE position <= 10) AS top_entries, round(avg(position), 4) AS mean_position
+FROM long WHERE position IS NOT NULL GROUP BY country_code
+"""

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from recordflow import jobs
-from recordflow.operators.charts import ARTIST_CHART_SUMMARY_SQL
+from recordflow.operators.charts import ARTIST_CHART_SUMMARY_SQL, CHART_COUNTRY_REACH_SQL
 from recordflow.operators.quality import COUNTRY_VARIANTS_SQL, LATE_MESSAGES_SQL, late_messages
 from tests import model
 
@@ -48,3 +48,10 @@ def test_artist_summary(spark, odd):
     got = jobs.run_artist_chart_summary(spark, odd).collect()
     assert model.canon(got) == model.canon(duck(odd, ARTIST_CHART_SUMMARY_SQL, "chart_messages"))
     assert sum(r.entries for r in got) == duck(odd, 'SELECT count(DISTINCT ("partition", "offset")) FROM chart_messages', "chart_messages")[0][0]
+
+
+def test_chart_country_reach(spark, odd):
+    got = jobs.run_chart_country_reach(spark, odd).collect()
+    want = duck(odd, CHART_COUNTRY_REACH_SQL, "chart_messages")
+    assert len(got) == 23
+    assert model.canon(got) == model.canon(want)

@@ -172,3 +172,20 @@ def test_scan_sees_committed_batches_only(spark, odd, scratch):
     stray = glob.glob(f"{scratch}/stray/*.parquet")[0]
     shutil.copy(stray, os.path.join(location.replace("file:", ""), "part-99999-uncommitted.snappy.parquet"))
     assert source_table_scan(spark, wh.raw_users).count() == spark.read.parquet(f"{odd}/user_messages.parquet").count()
+
+
+def test_continuous_ingest_picks_up_new_files(spark, odd):
+    wh = Warehouse.fresh(spark, "test-continuous")
+    topic = Topic("dev_api_data", path=wh.topic_path("dev_api_data"))
+    parts = list(_slices(spark, odd, topic.path, parts=2))
+    parts[0].write.mode("append").parquet(topic.path)
+    query = ingest_users(spark, topic, wh, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        parts[1].write.mode("append").parquet(topic.path)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    msgs = spark.read.parquet(f"{odd}/user_messages.parquet")
+    landed = source_table_scan(spark, wh.raw_users)
+    assert model.canon(landed.collect()) == model.canon(users_from_messages(msgs).collect())

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.marts import fct_country_count
 from recordflow.operators.records import users_from_messages
-from recordflow.sources.tables import create_namespace, table_exists
+from recordflow.sources.tables import create_namespace
 from recordflow.sources.topics import Topic, topic_stream_scan
 from recordflow.streaming.sinks import stream_foreach_batch
 from recordflow.warehouse import MARTS, Warehouse
@@ -42,11 +42,10 @@ def stream_country_counts(
     """
     create_namespace(spark, wh.database(MARTS), wh.database_location(MARTS))
     target = table or wh.country_counts
-    if not table_exists(spark, target):
-        spark.createDataFrame([], COUNTS_SCHEMA).write.saveAsTable(target)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({COUNTS_SCHEMA}) USING parquet")
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").saveAsTable(target)
+        batch.select("country", "count_by_country").write.insertInto(target, overwrite=True)
 
     return stream_foreach_batch(
         running_country_counts(topic_stream_scan(spark, topic, source_options)),

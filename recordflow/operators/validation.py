@@ -7,12 +7,13 @@ A message is bad with reason
 * ``bad_field`` when a field of the schema, matched by exact name, is present and not
   null but does not fit the type the parser gives it.
 
-Fit is judged against the same typed parse that lands good messages, so the two can
-never disagree. String fields additionally must hold a JSON string or number; objects,
-arrays and booleans in a string field make the message bad. Where the typed parse
-cannot tell (is a NULL field absent, null or mistyped?), a variant parse of the value
-gives the field's JSON kind. An object that repeats a key cannot be read as a variant;
-its fields are then judged by the typed parse alone.
+One typed parse does most of the work: the JSON reader flags every record in which a
+field failed to convert (and every text that is not an object), while keeping the
+fields that did convert, so good messages land from the same parse. Dates are checked
+on their text. String fields must hold a JSON string or number; since the reader turns
+objects, arrays and booleans into text, a string whose text looks like one of those is
+checked against a variant parse of the message. That parse, and the scan that tells a
+cut-off object from a mistyped one, run only for the few rows that need them.
 """
 
 from __future__ import annotations
@@ -25,53 +26,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import is_json_object
-from recordflow.operators.records import evaluate_once, finish_record, json_path, parse_record, sql_field, sql_objects
-from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA
+from recordflow.operators.records import evaluate_once, finish_record, json_path, sql_field, sql_objects, strict_date
+from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA, wire_schema
 
 REASONS = ("empty", "not_object", "bad_field")
 
+# Column of the check parse that holds the text of a record in which a field failed.
+_FLAGGED = "__flagged"
+
 
 def _path(names: Iterable[str]) -> str:
     return "$" + "".join(f"['{n}']" for n in names)
 
 
-def _present(variant: Column, names: tuple[str, ...]) -> Column:
-    """The field at ``names`` is in the message and not JSON null."""
-    v = F.variant_get(variant, _path(names), "variant")
-    return v.isNotNull() & ~F.is_variant_null(v)
-
-
 def _kind_in(variant: Column, names: tuple[str, ...], kinds: tuple[str, ...]) -> Column:
     """The JSON kind of the field at ``names`` is one of ``kinds`` (OBJECT, ARRAY, BOOLEAN, ...)."""
     kind = F.schema_of_variant(F.variant_get(variant, _path(names), "variant"))
     return reduce(lambda a, b: a | b, [kind.startswith(k) for k in kinds])
 
 
-def _bad_fields(variant: Column, typed: Column, schema: T.StructType, prefix: tuple[str, ...], skip: frozenset) -> Column:
-    """True when some field of ``schema`` under ``prefix`` is present, not null and does not fit.
-
-    The typed parse answers most fields: a non-NULL typed value fits. The variant is
-    read only where the typed value leaves doubt: a NULL, which may be absent, null or
-    mistyped, or a string whose text looks like an object, an array or a boolean.
-    Conditional branches keep that work off the common path.
-    """
+def _misfit_strings(text: Column, checked: Column, schema: T.StructType, prefix: tuple[str, ...], skip: frozenset) -> list[Column]:
+    """One check per string field: its text looks like an object, array or boolean, and the variant says it is one."""
     checks = []
     for f in schema.fields:
         names = prefix + (f.name,)
         if names in skip:
             continue
-        leaf = typed[f.name]
-        if isinstance(f.dataType, T.StringType):
+        leaf = checked[f.name]
+        if isinstance(f.dataType, T.StructType):
+            checks += _misfit_strings(text, leaf, f.dataType, names, skip)
+        elif isinstance(f.dataType, T.StringType):
             doubtful = leaf.startswith("{") | leaf.startswith("[") | leaf.isin("true", "false")
-            checks.append(F.when(doubtful, _kind_in(variant, names, ("OBJECT", "ARRAY", "BOOLEAN"))).otherwise(F.lit(False)))
-        elif isinstance(f.dataType, T.StructType):
-            inner = _bad_fields(variant, leaf, f.dataType, names, skip)
-            checks.append(F.when(leaf.isNull(), _present(variant, names)).otherwise(inner))
-        else:
-            checks.append(F.when(leaf.isNull(), _present(variant, names)).otherwise(F.lit(False)))
-    if not checks:
-        return F.lit(False)
-    return F.coalesce(reduce(lambda a, b: a | b, checks), F.lit(False))
+            misfit = _kind_in(F.try_parse_json(text), names, ("OBJECT", "ARRAY", "BOOLEAN"))
+            checks.append(F.when(doubtful, misfit).otherwise(F.lit(False)))
+    return checks
+
+
+def _check_schema(schema: T.StructType, skip: frozenset) -> T.StructType:
+    """The schema of the check parse: dates and skipped fields read as text, plus the flag column."""
+    fields = [
+        T.StructField(f.name, T.StringType()) if (f.name,) in skip else f for f in wire_schema(schema).fields
+    ]
+    return T.StructType(fields + [T.StructField(_FLAGGED, T.StringType())])
 
 
 def classify_messages(
@@ -84,27 +80,41 @@ def classify_messages(
     """Add ``data`` (the typed record) and ``reason`` (NULL for a good message) to decoded messages.
 
     ``skip`` names top-level fields whose mixed forms are expected and never make a
-    message bad. Columns in ``keep`` are carried through with ``text``.
+    message bad; they are parsed apart for ``data``. Columns in ``keep`` are carried
+    through with ``text``.
     """
     keep = list(keep)
-    staged = evaluate_once(
-        df,
-        {"__parsed": parse_record(text, schema), "__variant": F.try_parse_json(F.col(text))},
-        keep=[*keep, text],
-    )
-    typed = finish_record(F.col("__parsed"), schema)
-    t = F.col(text)
     skip_paths = frozenset((s,) for s in skip)
-    # Valid JSON that opens with a brace is one object; the key scan runs only for texts the
-    # variant refused (cut off, or an object repeating a key).
+    t = F.col(text)
+    parses = {"__checked": F.from_json(t, _check_schema(schema, skip_paths), {"columnNameOfCorruptRecord": _FLAGGED})}
+    skipped = [f for f in schema.fields if (f.name,) in skip_paths and not isinstance(f.dataType, T.StringType)]
+    if skipped:
+        parses["__skipped"] = F.from_json(t, wire_schema(T.StructType(skipped)))
+    staged = evaluate_once(df, parses, keep=[*keep, text])
+
+    checked = F.col("__checked")
+    record = checked.dropFields(_FLAGGED)
+    for f in skipped:
+        record = record.withField(f.name, F.col("__skipped")[f.name])
+    typed = F.when(checked.isNotNull(), finish_record(record, schema))
+
+    flagged = checked[_FLAGGED].isNotNull()
+    # Valid JSON that opens with a brace is one object; a flagged text is scanned to tell a
+    # mistyped object from a cut-off one.
     opens_object = t.rlike(r"^[ \t\r\n]*\{")
-    is_object = opens_object & (F.col("__variant").isNotNull() | is_json_object(t))
+    not_object = checked.isNull() | ~opens_object | (flagged & ~is_json_object(t))
+    bad_dates = [
+        checked[f.name].isNotNull() & strict_date(checked[f.name]).isNull()
+        for f in schema.fields
+        if isinstance(f.dataType, T.DateType) and (f.name,) not in skip_paths
+    ]
+    bad_field = reduce(lambda a, b: a | b, [flagged, *bad_dates, *_misfit_strings(t, checked, schema, (), skip_paths)])
     reason = (
         F.when(t.isNull() | (F.length(t) == 0), F.lit("empty"))
-        .when(~is_object, F.lit("not_object"))
-        .when(_bad_fields(F.col("__variant"), typed, schema, (), skip_paths), F.lit("bad_field"))
+        .when(not_object, F.lit("not_object"))
+        .when(F.coalesce(bad_field, F.lit(False)), F.lit("bad_field"))
     )
-    return staged.select(*[F.col(k) for k in keep], F.col(text), typed.alias("data"), reason.alias("reason"))
+    return staged.select(*[F.col(k) for k in keep], t, typed.alias("data"), reason.alias("reason"))
 
 
 # Reference SQL (DuckDB) of the same rules -------------------------------------

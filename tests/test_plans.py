@@ -51,7 +51,11 @@ def test_filters_after_parse_do_not_repeat_it(spark, odd):
     msgs = spark.read.parquet(f"{odd}/user_messages.parquet")
     decoded = msgs.selectExpr("CAST(value AS STRING) AS json_value")
     good = classify_messages(decoded, USER_SCHEMA).filter("reason IS NULL").select("data")
-    assert optimized(good).count("from_json") == 1 and optimized(good).count("VariantExpressionEvalUtils.parseJson") == 1
+    plan = optimized(good)
+    assert plan.count("from_json") == 1
+    # Variant reads sit only in the branches for doubtful string fields, never in the row's parse.
+    generate = [line for line in plan.splitlines() if "Generate" in line][0]
+    assert "parseJson" not in generate
     assert optimized(duplicate_user_records(msgs)).count("from_json") == 1
 
 

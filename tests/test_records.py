@@ -63,6 +63,7 @@ def test_user_full_schema_edge_cases(spark):
 
 
 def test_user_fields_keep_siblings(spark):
+    # A made-up message for the test with two mistyped fields.
     row = parse_user_json(_frame(spark, ['{"id": "7", "uid": "u1", "date_of_birth": "1990-02-30", "gender": "Male"}'])).first()
     assert row.id is None and row.date_of_birth is None
     assert row.uid == "u1" and row.gender == "Male"
@@ -177,11 +178,13 @@ def _title_rule(s):
 
 
 def test_dates_are_dates(spark):
+    # A made-up message for the test: a leap day.
     row = parse_user_json(_frame(spark, ['{"date_of_birth": "2000-02-29"}'])).first()
     assert row.date_of_birth == datetime.date(2000, 2, 29)
 
 
 def test_corrupt_record_column(spark):
+    # Made-up messages for the test, one of them deliberately cut off.
     df = _frame(spark, ['{"uid": "a"}', '{"uid": "b', "", None, "[1]", "{}"])
     rows = parse_user_json(df, corrupt_col="_corrupt").collect()
     assert parse_user_json(df, corrupt_col="_corrupt").columns[-1] == "_corrupt"

@@ -121,6 +121,7 @@ def test_topic_scan_and_publish_keep_bytes(spark, odd):
 
 def test_file_topic_is_gzip_parquet(spark, scratch):
     topic = Topic("t", path=f"{scratch}/t")
+    # One made-up message for the test.
     topic_publish(spark.createDataFrame([(None, b"{}")], "key binary, value binary"), topic)
     files = glob.glob(f"{scratch}/t/*.parquet")
     assert files and all(".gz." in f for f in files)

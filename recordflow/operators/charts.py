@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.operators.quality import EDGE_SPACE
-from recordflow.operators.records import CHART_KEY, evaluate_once, parse_record, sql_field, sql_objects
+from recordflow.operators.records import CHART_KEY, evaluate_once, parse_record, sql_field, sql_objects, whole_record
 from recordflow.schemas import CHART_COUNTRIES, CHART_SCHEMA
 
 
@@ -21,16 +21,18 @@ def artist_chart_summary(messages: DataFrame) -> DataFrame:
     of the entries is no hot spot.
     """
     fields = T.StructType([CHART_SCHEMA[n] for n in ("Pos", "Pts", "Artist and Title")])
+    text = F.col("value").cast("string")
     parsed = evaluate_once(
         messages,
         {
             "artist": F.lower(F.regexp_replace(F.col("key").cast("string"), EDGE_SPACE, "")),
-            "entry": parse_record(F.col("value").cast("string"), fields),
+            "parsed": parse_record(text, fields),
         },
-        keep=("partition", "offset"),
+        keep=("partition", "offset", "value"),
     )
+    entries = parsed.select("partition", "offset", "artist", whole_record(F.col("parsed"), text).alias("entry"))
     # Copies of a position are identical rows: a distinct dedupes them with a hash aggregate.
-    once = parsed.distinct()
+    once = entries.distinct()
     return once.groupBy("artist").agg(
         F.count(F.lit(1)).alias("entries"),
         F.min("entry.Pos").alias("best_position"),
@@ -48,10 +50,10 @@ def chart_country_reach(messages: DataFrame, top: int = 10) -> DataFrame:
     in one task.
     """
     fields = T.StructType([CHART_SCHEMA[c] for c in CHART_COUNTRIES])
-    parsed = evaluate_once(
-        messages, {"entry": parse_record(F.col("value").cast("string"), fields)}, keep=("partition", "offset")
-    ).distinct()
-    wide = parsed.select(*[F.col(f"entry.{c}").alias(c) for c in CHART_COUNTRIES])
+    text = F.col("value").cast("string")
+    parsed = evaluate_once(messages, {"parsed": parse_record(text, fields)}, keep=("partition", "offset", "value"))
+    entries = parsed.select("partition", "offset", whole_record(F.col("parsed"), text).alias("entry")).distinct()
+    wide = entries.select(*[F.col(f"entry.{c}").alias(c) for c in CHART_COUNTRIES])
     long = wide.unpivot([], list(CHART_COUNTRIES), "country_code", "position").filter(F.col("position").isNotNull())
     return long.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("entries"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.operators.records import evaluate_once, parse_record, sql_field, sql_objects
+from recordflow.operators.records import evaluate_once, parse_record, sql_field, sql_objects, whole_record
 from recordflow.schemas import USER_SCHEMA
 
 
@@ -25,13 +25,14 @@ def duplicate_user_records(messages: DataFrame) -> DataFrame:
     partial counts per uid, so a uid with very many copies is no hot spot.
     """
     uid_schema = T.StructType([USER_SCHEMA["uid"]])
-    positioned = evaluate_once(
+    text = F.col("value").cast("string")
+    parsed = evaluate_once(
         messages,
-        {
-            "uid": parse_record(F.col("value").cast("string"), uid_schema)["uid"],
-            "digest": F.sha2(F.col("value"), 256),
-        },
-        keep=("partition", "offset"),
+        {"parsed": parse_record(text, uid_schema), "digest": F.sha2(F.col("value"), 256)},
+        keep=("partition", "offset", "value"),
+    )
+    positioned = parsed.select(
+        "partition", "offset", "digest", whole_record(F.col("parsed"), text)["uid"].alias("uid")
     ).filter(F.col("uid").isNotNull())
     # Copies of a position are identical rows, so a plain distinct dedupes positions with a
     # hash aggregate (dropDuplicates would keep first() of each column and sort).

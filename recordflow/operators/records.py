@@ -29,10 +29,31 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+# Field of a flagged parse that holds the text of a record in which something failed:
+# a field that did not convert, or a text that is not one complete object.
+FLAG = "__flagged"
+
+
 def parse_record(text: Column | str, schema: T.StructType) -> Column:
-    """The JSON parse of ``text`` under ``schema``, before dates are checked."""
+    """The JSON parse of ``text`` under ``schema`` (dates still text), with the ``FLAG`` field.
+
+    The reader keeps the fields it converted even when it stops early, so a cut-off
+    text can come back half filled; the flag marks such records for ``whole_record``.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    flagged = T.StructType(wire_schema(schema).fields + [T.StructField(FLAG, T.StringType())])
+    return F.from_json(c, flagged, {"columnNameOfCorruptRecord": FLAG})
+
+
+def whole_record(parsed: Column, text: Column | str) -> Column:
+    """The flagged parse without its flag; NULL when the text is not one complete JSON object.
+
+    Only flagged records are scanned again to tell a mistyped object (kept, with its
+    failed fields NULL) from a cut-off or non-object text (dropped whole).
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, wire_schema(schema))
+    broken = parsed[FLAG].isNotNull() & ~is_json_object(c)
+    return F.when(~broken, parsed.dropFields(FLAG))
 
 
 def finish_record(parsed: Column, schema: T.StructType) -> Column:
@@ -62,12 +83,13 @@ def parse_json_records(
 ) -> DataFrame:
     """Parse the JSON text column ``text`` into a struct column ``out`` under ``schema``.
 
-    The parse and the date check run in two projections so that the JSON text is read
-    once per row.
+    The parse and the checks run in two projections so that the JSON text is read once
+    per row; a text that is not one complete object gives a NULL record.
     """
-    raw = "__parsed"
-    parsed = df.select(*[F.col(k) for k in keep], parse_record(text, schema).alias(raw))
-    return parsed.select(*[F.col(k) for k in keep], finish_record(F.col(raw), schema).alias(out))
+    raw, carried = "__parsed", "__text"
+    parsed = df.select(*[F.col(k) for k in keep], F.col(text).alias(carried), parse_record(text, schema).alias(raw))
+    record = finish_record(whole_record(F.col(raw), F.col(carried)), schema)
+    return parsed.select(*[F.col(k) for k in keep], record.alias(out))
 
 
 def parse_user_json(

@@ -26,13 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import is_json_object
-from recordflow.operators.records import evaluate_once, finish_record, json_path, sql_field, sql_objects, strict_date
+from recordflow.operators.records import FLAG, evaluate_once, finish_record, json_path, sql_field, sql_objects, strict_date
 from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA, wire_schema
 
 REASONS = ("empty", "not_object", "bad_field")
 
-# Column of the check parse that holds the text of a record in which a field failed.
-_FLAGGED = "__flagged"
 
 
 def _path(names: Iterable[str]) -> str:
@@ -67,7 +65,7 @@ def _check_schema(schema: T.StructType, skip: frozenset) -> T.StructType:
     fields = [
         T.StructField(f.name, T.StringType()) if (f.name,) in skip else f for f in wire_schema(schema).fields
     ]
-    return T.StructType(fields + [T.StructField(_FLAGGED, T.StringType())])
+    return T.StructType(fields + [T.StructField(FLAG, T.StringType())])
 
 
 def classify_messages(
@@ -86,19 +84,19 @@ def classify_messages(
     keep = list(keep)
     skip_paths = frozenset((s,) for s in skip)
     t = F.col(text)
-    parses = {"__checked": F.from_json(t, _check_schema(schema, skip_paths), {"columnNameOfCorruptRecord": _FLAGGED})}
+    parses = {"__checked": F.from_json(t, _check_schema(schema, skip_paths), {"columnNameOfCorruptRecord": FLAG})}
     skipped = [f for f in schema.fields if (f.name,) in skip_paths and not isinstance(f.dataType, T.StringType)]
     if skipped:
         parses["__skipped"] = F.from_json(t, wire_schema(T.StructType(skipped)))
     staged = evaluate_once(df, parses, keep=[*keep, text])
 
     checked = F.col("__checked")
-    record = checked.dropFields(_FLAGGED)
+    record = checked.dropFields(FLAG)
     for f in skipped:
         record = record.withField(f.name, F.col("__skipped")[f.name])
     typed = F.when(checked.isNotNull(), finish_record(record, schema))
 
-    flagged = checked[_FLAGGED].isNotNull()
+    flagged = checked[FLAG].isNotNull()
     # Valid JSON that opens with a brace is one object; a flagged text is scanned to tell a
     # mistyped object from a cut-off one.
     opens_object = t.rlike(r"^[ \t\r\n]*\{")

@@ -36,14 +36,54 @@ def as_int(x, bounds=INT32):
     return None
 
 
+def java_double(d):
+    """A double as the JVM writes it: plain between 1e-3 and 1e7, else d.dddE±n."""
+    if d == 0:
+        return "0.0" if str(d)[0] != "-" else "-0.0"
+    a = abs(d)
+    if 1e-3 <= a < 1e7:
+        text = repr(d)
+        return text if "." in text or "e" in text else text + ".0"
+    digits, exp = f"{a:.17e}".split("e")
+    shortest = repr(a)
+    mantissa = shortest.split("e")[0] if "e" in shortest else None
+    if mantissa is None:
+        from decimal import Decimal
+
+        sign, ds, e = Decimal(shortest).normalize().as_tuple()
+        ds = "".join(map(str, ds))
+        mantissa = ds[0] + "." + (ds[1:] or "0")
+        exp = len(ds) - 1 + e
+    else:
+        exp = int(shortest.split("e")[1])
+        mantissa = mantissa if "." in mantissa else mantissa + ".0"
+    return ("-" if d < 0 else "") + f"{mantissa}E{int(exp)}"
+
+
+def reader_text(x):
+    """JSON text of a value as the JSON reader writes it back: compact, raw UTF-8, JVM doubles."""
+    if x is None:
+        return "null"
+    if isinstance(x, bool):
+        return "true" if x else "false"
+    if isinstance(x, int):
+        return str(x)
+    if isinstance(x, float):
+        return java_double(x)
+    if isinstance(x, str):
+        return json.dumps(x, ensure_ascii=False)
+    if isinstance(x, list):
+        return "[" + ",".join(reader_text(v) for v in x) + "]"
+    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + reader_text(v) for k, v in x.items()) + "}"
+
+
 def as_str(x):
+    """A string field: a JSON string as written, a number's text; objects, arrays and booleans as their text."""
     if isinstance(x, str):
         return x
-    if isinstance(x, bool):
-        return None
-    if isinstance(x, (int, float)):
-        return str(x)
-    return None
+    if isinstance(x, float):
+        return java_double(x)
+    return reader_text(x)
 
 
 def as_double(x):

@@ -69,7 +69,7 @@ def test_user_fields_keep_siblings(spark):
     assert row.uid == "u1" and row.gender == "Male"
 
 
-@pytest.mark.parametrize("table_dir", ["odd", "sf001"])
+@pytest.mark.parametrize("table_dir", ["odd", "sf001", "sf01"])
 def test_user_messages_match_model(spark, request, table_dir):
     folder = request.getfixturevalue(table_dir)
     msgs = spark.read.parquet(f"{folder}/user_messages.parquet")
@@ -89,8 +89,10 @@ def test_full_schema_law(spark, odd):
 
 
 @pytest.mark.parametrize("peak_as_text", [False, True])
-def test_chart_messages_match_model(spark, odd, peak_as_text):
-    msgs = decode_key_value(spark.read.parquet(f"{odd}/chart_messages.parquet"))
+@pytest.mark.parametrize("table_dir", ["odd", "sf01"])
+def test_chart_messages_match_model(spark, request, table_dir, peak_as_text):
+    folder = request.getfixturevalue(table_dir)
+    msgs = decode_key_value(spark.read.parquet(f"{folder}/chart_messages.parquet"))
     pairs = [(r.key, r.json_value) for r in msgs.collect()]
     got = parse_chart_json(msgs, peak_as_text=peak_as_text).collect()
     assert model.canon(got) == model.canon(model.parse_chart(k, t, peak_as_text) for k, t in pairs)

@@ -88,7 +88,9 @@ def parse_json_records(
     """
     raw, carried = "__parsed", "__text"
     parsed = df.select(*[F.col(k) for k in keep], F.col(text).alias(carried), parse_record(text, schema).alias(raw))
-    record = finish_record(whole_record(F.col(raw), F.col(carried)), schema)
+    # Dates are checked on the flagged parse before broken records are dropped, so the
+    # object scan of whole_record stays in one conditional branch and runs for flagged rows only.
+    record = whole_record(finish_record(F.col(raw), schema), F.col(carried))
     return parsed.select(*[F.col(k) for k in keep], record.alias(out))
 
 

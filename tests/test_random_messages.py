@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import random
 
-from recordflow.operators.records import parse_user_json
+from recordflow.operators.records import chart_schema, parse_chart_json, parse_user_json
 from recordflow.operators.validation import classify_messages
 from recordflow.schemas import USER_SCHEMA
 from tests import model
@@ -67,3 +67,34 @@ def test_random_messages_classify_like_the_model(spark):
     got = {r.i: r.reason for r in classify_messages(df, USER_SCHEMA, keep=("i",)).collect()}
     want = {i: model.quarantine_reason(t, model.USER_FIELDS) for i, t in enumerate(texts)}
     assert got == want
+
+
+def _chart_messages(n=500, seed=21):
+    rng = random.Random(seed)
+    peaks = [12, 0, -4, "3(x4)", "7", "NEW", None, 1.5, "", {"a": 1}, "١٢"]
+    out = []
+    for _ in range(n):
+        obj = {}
+        for name, _kind in model.CHART_FIELDS:
+            if rng.random() < 0.25:
+                continue
+            obj[name] = rng.choice(peaks) if name == "Peak" else rng.choice(SCALARS + NESTED[:2])
+        if rng.random() < 0.05:
+            obj["artist and title"] = "lower-case name"
+        text = json.dumps(obj, ensure_ascii=rng.random() < 0.5)
+        if rng.random() < 0.06:
+            text = text[: rng.randrange(1, max(2, len(text)))]
+        key = rng.choice([None, "a-000-00294", " KV-0001"])
+        out.append((key, text))
+    return out
+
+
+def test_random_chart_messages_match_the_model(spark):
+    pairs = _chart_messages()
+    df = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(pairs)], "i int, key string, json_value string")
+    for peak_as_text in (False, True):
+        got = parse_chart_json(df.select("key", "json_value"), peak_as_text=peak_as_text).collect()
+        want = [model.parse_chart(k, t, peak_as_text) for k, t in pairs]
+        assert model.canon(got) == model.canon(want)
+    reasons = {r.i: r.reason for r in classify_messages(df, chart_schema(False), skip=("Peak",), keep=("i",)).collect()}
+    assert reasons == {i: model.quarantine_reason(t, model.CHART_FIELDS, ("Peak",)) for i, (_, t) in enumerate(pairs)}

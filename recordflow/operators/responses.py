@@ -23,14 +23,20 @@ def drop_empty_responses(responses: DataFrame) -> DataFrame:
 def _element_text(text: Column, element: Column) -> Column:
     """JSON text of one array element from its two parses: plain text and variant.
 
-    Objects and arrays keep the reader's text of them, which writes numbers as they were
-    typed (7.0 stays a float); strings, numbers, booleans and null come from the variant,
-    which quotes strings and writes ``null``.
+    The reader's text is valid JSON for objects, arrays, numbers and booleans, and
+    writes numbers as they were typed (7.0 stays a float); strings, whose plain text
+    lost its quotes, are written from the variant, and a JSON null as ``null``.
     """
     nested = F.try_variant_get(element, "$", "struct<>").isNotNull() | F.try_variant_get(
         element, "$", "array<variant>"
     ).isNotNull()
-    return F.when(text.isNull(), F.lit("null")).when(nested, text).otherwise(F.to_json(element))
+    is_string = F.schema_of_variant(element) == F.lit("STRING")
+    return (
+        F.when(text.isNull(), F.lit("null"))
+        .when(nested, text)
+        .when(is_string, F.to_json(element))
+        .otherwise(text)
+    )
 
 
 def explode_records(responses: DataFrame, body: str = "body", keep: tuple[str, ...] = ("response_id",)) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from recordflow.operators.records import chart_schema, parse_chart_json, parse_user_json
+from recordflow.operators.responses import drop_empty_responses, explode_records
 from recordflow.operators.validation import classify_messages
 from recordflow.schemas import USER_SCHEMA
 from tests import model
@@ -98,3 +101,32 @@ def test_random_chart_messages_match_the_model(spark):
         assert model.canon(got) == model.canon(want)
     reasons = {r.i: r.reason for r in classify_messages(df, chart_schema(False), skip=("Peak",), keep=("i",)).collect()}
     assert reasons == {i: model.quarantine_reason(t, model.CHART_FIELDS, ("Peak",)) for i, (_, t) in enumerate(pairs)}
+
+
+def _bodies(n=300, seed=31):
+    rng = random.Random(seed)
+    out = []
+    for i in range(n):
+        kind = rng.random()
+        if kind < 0.15:
+            body = _object(rng, model.USER_FIELDS, 0)
+        else:
+            body = [rng.choice([_object(rng, model.USER_FIELDS, 1), *SCALARS, *NESTED]) for _ in range(rng.randrange(0, 6))]
+        text = json.dumps(body, ensure_ascii=rng.random() < 0.5)
+        if rng.random() < 0.08:
+            text = text[: rng.randrange(1, max(2, len(text)))]
+        out.append((i, rng.choice([200, 200, 200, 503]), text))
+    return out
+
+
+def test_random_bodies_explode_like_the_model(spark):
+    rows = _bodies()
+    df = spark.createDataFrame(rows, "response_id int, status int, body string").withColumn("error", F.lit(None).cast("string"))
+    got = sorted(
+        (r.response_id, r.record_index, json.dumps(json.loads(r.record), sort_keys=True))
+        for r in explode_records(drop_empty_responses(df)).collect()
+    )
+    want = sorted(
+        (rid, i, json.dumps(rec, sort_keys=True)) for rid, status, body in rows for i, rec in model.records_of(body, status, None)
+    )
+    assert got == want

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from recordflow.operators.messages import encode_json
 from recordflow.operators.records import chart_schema, parse_chart_json, parse_user_json
 from recordflow.operators.responses import drop_empty_responses, explode_records
 from recordflow.operators.validation import classify_messages
@@ -130,3 +131,10 @@ def test_random_bodies_explode_like_the_model(spark):
         (rid, i, json.dumps(rec, sort_keys=True)) for rid, status, body in rows for i, rec in model.records_of(body, status, None)
     )
     assert got == want
+
+
+def test_random_rows_round_trip_through_json(spark):
+    texts = _messages(seed=41)
+    rows = parse_user_json(spark.createDataFrame([(t,) for t in texts], "json_value string"))
+    back = parse_user_json(encode_json(rows), text="value")
+    assert model.canon(back.collect()) == model.canon(rows.collect())

@@ -33,6 +33,10 @@ def strict_date(text: Column) -> Column:
 # a field that did not convert, or a text that is not one complete object.
 FLAG = "__flagged"
 
+# Reader options of every record parse: flag failed records, and take only real JSON
+# numbers for doubles (the reader would otherwise turn "NaN" or "Infinity" into one).
+READER_OPTIONS = {"columnNameOfCorruptRecord": FLAG, "allowNonNumericNumbers": "false"}
+
 
 def parse_record(text: Column | str, schema: T.StructType) -> Column:
     """The JSON parse of ``text`` under ``schema`` (dates still text), with the ``FLAG`` field.
@@ -42,7 +46,7 @@ def parse_record(text: Column | str, schema: T.StructType) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     flagged = T.StructType(wire_schema(schema).fields + [T.StructField(FLAG, T.StringType())])
-    return F.from_json(c, flagged, {"columnNameOfCorruptRecord": FLAG})
+    return F.from_json(c, flagged, READER_OPTIONS)
 
 
 def whole_record(parsed: Column, text: Column | str) -> Column:

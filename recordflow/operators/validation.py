@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import is_json_object
-from recordflow.operators.records import FLAG, evaluate_once, finish_record, json_path, sql_field, sql_objects, strict_date
+from recordflow.operators.records import FLAG, READER_OPTIONS, evaluate_once, finish_record, json_path, sql_field, sql_objects, strict_date
 from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA, wire_schema
 
 REASONS = ("empty", "not_object", "bad_field")
@@ -84,10 +84,10 @@ def classify_messages(
     keep = list(keep)
     skip_paths = frozenset((s,) for s in skip)
     t = F.col(text)
-    parses = {"__checked": F.from_json(t, _check_schema(schema, skip_paths), {"columnNameOfCorruptRecord": FLAG})}
+    parses = {"__checked": F.from_json(t, _check_schema(schema, skip_paths), READER_OPTIONS)}
     skipped = [f for f in schema.fields if (f.name,) in skip_paths and not isinstance(f.dataType, T.StringType)]
     if skipped:
-        parses["__skipped"] = F.from_json(t, wire_schema(T.StructType(skipped)))
+        parses["__skipped"] = F.from_json(t, wire_schema(T.StructType(skipped)), READER_OPTIONS)
     staged = evaluate_once(df, parses, keep=[*keep, text])
 
     checked = F.col("__checked")

@@ -18,7 +18,7 @@ from tests import model
 SCALARS = [
     None, 0, 7, -12, 2**31 - 1, 2**31, -(2**31) - 1, 3000000000, 7.0, 1.5, -0.25, 1e20, True, False,
     "", "x", "7", "São Paulo", "O'Neill", 'q"uote', "back\\slash", "1990-02-30", "1988-07-14", "31/12/1985",
-    "2000-02-29", "1990-2-3", "{not json}", "[1]", "true", "null",
+    "2000-02-29", "1990-2-3", "{not json}", "[1]", "true", "null", "NaN", "Infinity", "-INF",
 ]
 NESTED = [{}, {"a": 1}, [], [1, "x"], {"title": "chef"}, {"lat": 1.5, "lng": "w"}]
 

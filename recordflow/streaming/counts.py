@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.operators.marts import fct_country_count
+from recordflow.operators.marts import COUNTRY_SOURCE_SCHEMA, fct_country_count
 from recordflow.operators.records import users_from_messages
 from recordflow.sources.tables import create_namespace
 from recordflow.sources.topics import Topic, topic_stream_scan
@@ -23,8 +23,11 @@ COUNTS_SCHEMA = "country string, count_by_country bigint"
 
 
 def running_country_counts(messages: DataFrame) -> DataFrame:
-    """Streaming aggregate: rows per ``address.country`` of the parsed messages, NULL as its own group."""
-    return fct_country_count(users_from_messages(messages))
+    """Streaming aggregate: rows per ``address.country`` of the parsed messages, NULL as its own group.
+
+    Only ``address.country`` is parsed.
+    """
+    return fct_country_count(users_from_messages(messages, COUNTRY_SOURCE_SCHEMA))
 
 
 def stream_country_counts(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.text import extract_leading_digits
-from recordflow.operators.marts import dim_users
+from recordflow.operators.marts import DIM_SOURCE_SCHEMA, dim_users
 from recordflow.operators.messages import decode_key_value, expand_struct, rename_columns
 from recordflow.operators.records import chart_schema, parse_chart_json, users_from_messages
 from recordflow.operators.validation import classify_messages
@@ -91,7 +91,7 @@ def stream_dim_users(
 ) -> StreamingQuery:
     """Append the flat user dimension row of every user message to the dimension table, without staging."""
     create_namespace(spark, wh.database(MARTS), wh.database_location(MARTS))
-    rows = dim_users(users_from_messages(topic_stream_scan(spark, topic, source_options)))
+    rows = dim_users(users_from_messages(topic_stream_scan(spark, topic, source_options), DIM_SOURCE_SCHEMA))
     return stream_append_table(rows, wh.dim_users, wh.checkpoint(MARTS, "dim_users"), trigger=trigger)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow import jobs
-from recordflow.functions.text import extract_leading_digits, title_case
+from recordflow.functions.text import derive_username, extract_leading_digits, title_case
 from recordflow.operators.messages import decode_key_value, decode_value, encode_json, expand_struct
 from recordflow.operators.records import parse_chart_json, parse_user_json, parse_user_json_full
 from recordflow.schemas import USER_SCHEMA
@@ -205,3 +205,11 @@ def test_title_case_on_random_text(spark):
     for r in rows:
         assert r.once == r.twice
         assert r.once == _title_rule(r.t)
+
+
+def test_last_names_lower_case_in_full_unicode(spark):
+    # Made-up surnames for the test, chosen for their special lower-casing rules.
+    names = ["İSTANBUL", "ΟΔΟΣ", "ΣΊΣΥΦΟΣ", "ǅemal", "STRAẞE", "Østergaard", "DŽ", "ΑΣ ΒΣ", "ＡＢＣ", "Σ", "García"]
+    df = spark.createDataFrame([("Ana", n) for n in names], "first_name string, last_name string")
+    got = [r[0] for r in df.select(derive_username("first_name", "last_name")).collect()]
+    assert got == ["Ana." + n.lower() for n in names]

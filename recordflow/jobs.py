@@ -29,6 +29,7 @@ from recordflow.sources.tables import (
     create_namespace,
     materialize_table,
     materialize_view,
+    register_files,
     select_all_sql,
     source_table_scan,
 )
@@ -65,10 +66,14 @@ def chart_topic(tables_dir: str) -> Topic:
     return Topic(CHART_TOPIC, path=tables_dir, files="chart_messages.parquet")
 
 
-def land_raw_users(spark: SparkSession, tables_dir: str, wh: Warehouse) -> str:
-    """Make ``landed_users`` the warehouse's raw user table; returns its name."""
+def register_raw_users(spark: SparkSession, tables_dir: str, wh: Warehouse) -> str:
+    """Make ``landed_users`` the warehouse's raw user table, as a view over its file; returns the name.
+
+    Nothing is copied: the marts and scans read the file through the view, with column
+    and nested-field pruning reaching the scan.
+    """
     create_namespace(spark, wh.database(RAW), wh.database_location(RAW))
-    materialize_table(read_table(spark, tables_dir, "landed_users"), wh.raw_users)
+    register_files(spark, wh.raw_users, table_path(tables_dir, "landed_users"))
     return wh.raw_users
 
 
@@ -174,17 +179,17 @@ def run_collect_to_country_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_create_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the raw namespace (a second call is a no-op), land the raw user table in it and read it back."""
+    """Create the raw namespace (a second call is a no-op), register the raw user table in it and read it back."""
     wh = Warehouse.fresh(spark, "namespace")
     create_namespace(spark, wh.database(RAW), wh.database_location(RAW))
     create_namespace(spark, wh.database(RAW), wh.database_location(RAW))
-    return source_table_scan(spark, land_raw_users(spark, tables_dir, wh))
+    return source_table_scan(spark, register_raw_users(spark, tables_dir, wh))
 
 
 def run_source_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A snapshot of the raw user table."""
     wh = Warehouse.fresh(spark, "scan")
-    return source_table_scan(spark, land_raw_users(spark, tables_dir, wh))
+    return source_table_scan(spark, register_raw_users(spark, tables_dir, wh))
 
 
 def run_materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +204,7 @@ def run_materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging as a view over the raw user table."""
     wh = Warehouse.fresh(spark, "view")
-    raw = land_raw_users(spark, tables_dir, wh)
+    raw = register_raw_users(spark, tables_dir, wh)
     create_namespace(spark, wh.database(STAGING), wh.database_location(STAGING))
     return materialize_view(spark, wh.staging, select_all_sql(raw))
 
@@ -207,7 +212,7 @@ def run_materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stg_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging copy of the raw user table, written and read back."""
     wh = Warehouse.fresh(spark, "staging")
-    raw = land_raw_users(spark, tables_dir, wh)
+    raw = register_raw_users(spark, tables_dir, wh)
     create_namespace(spark, wh.database(STAGING), wh.database_location(STAGING))
     return materialize_table(m.stg_raw(source_table_scan(spark, raw)), wh.staging)
 
@@ -229,7 +234,7 @@ def run_fct_country_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging and both marts rebuilt from the raw user table; the country mart as written."""
     wh = Warehouse.fresh(spark, "refresh")
-    land_raw_users(spark, tables_dir, wh)
+    register_raw_users(spark, tables_dir, wh)
     return refresh_marts(spark, wh)
 
 

@@ -45,6 +45,12 @@ def materialize_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     return spark.table(name)
 
 
+def register_files(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Make the ``fmt`` files at ``path`` readable as catalog object ``name`` (a view), without copying them."""
+    location = path.replace("`", "``")
+    return materialize_view(spark, name, f"SELECT * FROM {fmt}.`{location}`")
+
+
 def select_all_sql(name: str) -> str:
     """The query of a view that passes every row and column of ``name`` through."""
     return f"SELECT * FROM {_quote(name)}"

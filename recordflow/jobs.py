@@ -193,12 +193,10 @@ def run_source_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the staging table from the raw rows, twice; the second write replaces the first."""
+    """Rebuild the staging table from the raw rows and read it back."""
     wh = Warehouse.fresh(spark, "materialize")
     create_namespace(spark, wh.database(STAGING), wh.database_location(STAGING))
-    users = read_table(spark, tables_dir, "landed_users")
-    materialize_table(users, wh.staging)
-    return materialize_table(users, wh.staging)
+    return materialize_table(read_table(spark, tables_dir, "landed_users"), wh.staging)
 
 
 def run_materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:

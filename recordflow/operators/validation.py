@@ -43,21 +43,35 @@ def _kind_in(variant: Column, names: tuple[str, ...], kinds: tuple[str, ...]) ->
     return reduce(lambda a, b: a | b, [kind.startswith(k) for k in kinds])
 
 
-def _misfit_strings(text: Column, checked: Column, schema: T.StructType, prefix: tuple[str, ...], skip: frozenset) -> list[Column]:
-    """One check per string field: its text looks like an object, array or boolean, and the variant says it is one."""
-    checks = []
+def _string_leaves(checked: Column, schema: T.StructType, prefix: tuple[str, ...], skip: frozenset):
+    """(path, parsed text) of every string field of ``schema`` under ``prefix``."""
     for f in schema.fields:
         names = prefix + (f.name,)
         if names in skip:
             continue
-        leaf = checked[f.name]
         if isinstance(f.dataType, T.StructType):
-            checks += _misfit_strings(text, leaf, f.dataType, names, skip)
+            yield from _string_leaves(checked[f.name], f.dataType, names, skip)
         elif isinstance(f.dataType, T.StringType):
-            doubtful = leaf.startswith("{") | leaf.startswith("[") | leaf.isin("true", "false")
-            misfit = _kind_in(F.try_parse_json(text), names, ("OBJECT", "ARRAY", "BOOLEAN"))
-            checks.append(F.when(doubtful, misfit).otherwise(F.lit(False)))
-    return checks
+            yield names, checked[f.name]
+
+
+def _misfit_strings(text: Column, checked: Column, schema: T.StructType, skip: frozenset) -> Column:
+    """Some string field holds an object, an array or a boolean, which the reader turned into text.
+
+    A field is doubtful when its text looks like one of those; only messages with a
+    doubtful field are parsed as a variant, once, to read the fields' JSON kinds.
+    """
+    leaves = list(_string_leaves(checked, schema, (), skip))
+    if not leaves:
+        return F.lit(False)
+    doubtful = [leaf.startswith("{") | leaf.startswith("[") | leaf.isin("true", "false") for _, leaf in leaves]
+
+    def misfit(variant: Column) -> Column:
+        kinds = [d & _kind_in(variant, names, ("OBJECT", "ARRAY", "BOOLEAN")) for (names, _), d in zip(leaves, doubtful)]
+        return F.coalesce(reduce(lambda a, b: a | b, kinds), F.lit(False))
+
+    per_message = F.element_at(F.transform(F.array(F.try_parse_json(text)), misfit), 1)
+    return F.when(reduce(lambda a, b: a | b, doubtful), per_message).otherwise(F.lit(False))
 
 
 def _check_schema(schema: T.StructType, skip: frozenset) -> T.StructType:
@@ -106,7 +120,7 @@ def classify_messages(
         for f in schema.fields
         if isinstance(f.dataType, T.DateType) and (f.name,) not in skip_paths
     ]
-    bad_field = reduce(lambda a, b: a | b, [flagged, *bad_dates, *_misfit_strings(t, checked, schema, (), skip_paths)])
+    bad_field = reduce(lambda a, b: a | b, [flagged, *bad_dates, _misfit_strings(t, checked, schema, skip_paths)])
     reason = (
         F.when(t.isNull() | (F.length(t) == 0), F.lit("empty"))
         .when(not_object, F.lit("not_object"))

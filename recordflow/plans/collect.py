@@ -31,10 +31,26 @@ def collect_and_publish(responses: DataFrame, topic: Topic) -> DataFrame:
 def fetch_responses(
     requests: DataFrame, store: str, url: str = "request_url", headers: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Fetch every request once, keep the responses at ``store`` (Parquet) and return them from there.
+    """Fetch every request once, keep the responses in the new folder ``store`` (Parquet) and return them from there.
 
     The responses are stored before anything reads them, so a retried task downstream
-    reads the stored copy instead of fetching again.
+    reads the stored copy instead of fetching again. ``store`` must not exist yet: one
+    folder per round keeps a round from picking up the responses of another.
     """
-    http_json_fetch(requests, url=url, headers=headers).write.mode("append").parquet(store)
+    http_json_fetch(requests, url=url, headers=headers).write.mode("errorifexists").parquet(store)
     return requests.sparkSession.read.parquet(store)
+
+
+def collect_round(
+    requests: DataFrame,
+    topic: Topic,
+    store: str,
+    url: str = "request_url",
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One scheduled round: fetch every request, keep the responses in the new folder ``store``, publish their records.
+
+    Returns the published records. Fetch failures and empty bodies publish nothing and
+    do not fail the round.
+    """
+    return collect_and_publish(fetch_responses(requests, store, url=url, headers=headers), topic)

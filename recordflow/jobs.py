@@ -18,7 +18,7 @@ from recordflow.operators import marts as m
 from recordflow.operators.charts import artist_chart_summary, chart_country_reach
 from recordflow.operators.duplicates import duplicate_user_records
 from recordflow.operators.messages import decode_key_value, decode_value, encode_json, expand_struct, rename_columns
-from recordflow.operators.quality import country_variants, late_messages
+from recordflow.operators.quality import country_variants, field_null_counts, late_messages
 from recordflow.operators.records import parse_chart_json, parse_user_json, parse_user_json_full
 from recordflow.operators.responses import drop_empty_responses, explode_records
 from recordflow.plans import flows
@@ -373,3 +373,8 @@ def run_artist_chart_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_chart_country_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries, best position, top-10 entries and mean position per chart country."""
     return chart_country_reach(read_table(spark, tables_dir, "chart_messages"))
+
+
+def run_field_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and NULL counts per leaf field of the raw user table."""
+    return field_null_counts(read_table(spark, tables_dir, "landed_users"))

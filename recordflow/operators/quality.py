@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recordflow.schemas import USER_SCHEMA
 
 # Surrounding white space: ASCII white space and every Unicode space separator (such as U+00A0).
 EDGE_SPACE = r"^[\s\p{Zs}]+|[\s\p{Zs}]+$"
@@ -77,6 +80,41 @@ def country_variants(raw: DataFrame) -> DataFrame:
     )
 
 
+def leaf_paths(schema: T.StructType, prefix: str = "") -> list[str]:
+    """Dotted paths of every leaf field of ``schema``, in order."""
+    out = []
+    for f in schema.fields:
+        path = f"{prefix}{f.name}"
+        if isinstance(f.dataType, T.StructType):
+            out += leaf_paths(f.dataType, path + ".")
+        else:
+            out.append(path)
+    return out
+
+
+def field_null_counts(raw: DataFrame, schema: T.StructType = USER_SCHEMA) -> DataFrame:
+    """Per leaf field of the raw user table: rows, rows where the field is NULL, and that share.
+
+    A NULL parent struct makes its leaves NULL too. All fields are counted in one pass,
+    with partial counts per task, and the totals are then turned into one row per field.
+    """
+    paths = leaf_paths(schema)
+    counts = raw.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.when(F.col(p).isNull(), 1)).alias(f"n{i}") for i, p in enumerate(paths)],
+    )
+    stacked = counts.select(
+        "rows",
+        F.inline(F.array(*[F.struct(F.lit(p).alias("field"), F.col(f"n{i}").alias("nulls")) for i, p in enumerate(paths)])),
+    )
+    return stacked.select(
+        "field",
+        "rows",
+        "nulls",
+        F.when(F.col("rows") > 0, F.round(F.col("nulls") / F.col("rows"), 6)).alias("null_share"),
+    )
+
+
 # Reference SQL (DuckDB) of the reports.
 LATE_MESSAGES_SQL = """
 WITH positions AS (
@@ -102,3 +140,10 @@ WITH spelled AS (
 )
 SELECT normalized, country, "rows", spellings FROM counted WHERE spellings > 1
 """
+
+FIELD_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{p}' AS field, count(*) AS \"rows\", count(*) FILTER (WHERE {p} IS NULL) AS nulls, "
+    f"CASE WHEN count(*) > 0 THEN round(count(*) FILTER (WHERE {p} IS NULL) / count(*), 6) END AS null_share "
+    "FROM landed_users"
+    for p in leaf_paths(USER_SCHEMA)
+)

@@ -12,7 +12,7 @@ import pytest
 from recordflow import jobs
 from recordflow.operators.charts import ARTIST_CHART_SUMMARY_SQL, CHART_COUNTRY_REACH_SQL
 from recordflow.operators.duplicates import duplicate_user_records
-from recordflow.operators.quality import COUNTRY_VARIANTS_SQL, LATE_MESSAGES_SQL, late_messages
+from recordflow.operators.quality import COUNTRY_VARIANTS_SQL, FIELD_NULL_COUNTS_SQL, LATE_MESSAGES_SQL, late_messages
 from tests import model
 
 
@@ -112,3 +112,11 @@ def test_duplicates_brute_force(spark):
         if len(msgs) > 1
     }
     assert got == want
+
+
+def test_field_null_counts(spark, odd):
+    got = jobs.run_field_null_counts(spark, odd).collect()
+    assert len(got) == 22 and all(0 <= r.nulls <= r.rows for r in got)
+    assert model.canon(got) == model.canon(duck(odd, FIELD_NULL_COUNTS_SQL, "landed_users"))
+    coordinate = {r.field: r.null_share for r in got}["address.coordinate.lat"]
+    assert coordinate > 0.5

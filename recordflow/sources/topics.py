@@ -110,9 +110,11 @@ def topic_publish(messages: DataFrame, topic: Topic) -> None:
 
     On Kafka the sink sends asynchronously from every task with the producer settings
     above; delivery is at least once. On a file topic each write appends gzip-compressed
-    Parquet files; the file commit makes a write visible as a whole or not at all, and
-    positions are assigned from the writing task (partition) and the row's place in it
-    (offset), with the write time as timestamp.
+    Parquet files; the file commit makes a write visible as a whole or not at all. The
+    writing task gives the partition and the offset is the write's start in milliseconds
+    times 2^20 plus the row's place in its task, so positions grow with publishing order
+    and later writes never reuse an earlier write's positions; the timestamp is the
+    write time.
     """
     if topic.is_kafka:
         messages.select("key", "value").write.format("kafka").options(**kafka_sink_options(topic)).save()
@@ -123,7 +125,10 @@ def topic_publish(messages: DataFrame, topic: Topic) -> None:
             F.col("value").cast("binary").alias("value"),
             F.lit(topic.name).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (
+                F.unix_millis(F.current_timestamp()) * F.lit(1 << 20)
+                + (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+            ).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )

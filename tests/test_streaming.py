@@ -190,3 +190,15 @@ def test_continuous_ingest_picks_up_new_files(spark, odd):
     msgs = spark.read.parquet(f"{odd}/user_messages.parquet")
     landed = source_table_scan(spark, wh.raw_users)
     assert model.canon(landed.collect()) == model.canon(users_from_messages(msgs).collect())
+
+
+def test_file_topic_positions_stay_unique_across_writes(spark, scratch):
+    topic = Topic("t", path=f"{scratch}/positions")
+    # Made-up messages for the test, published in three writes.
+    for i in range(3):
+        topic_publish(spark.createDataFrame([(None, f"m{i}-{j}".encode()) for j in range(50)], "key binary, value binary").repartition(4), topic)
+    rows = topic_read(spark, topic).collect()
+    assert len(rows) == 150 and len({(r.partition, r.offset) for r in rows}) == 150
+    first = {r.value for r in rows if bytes(r.value).startswith(b"m0-")}
+    last_offsets = [r.offset for r in rows if bytes(r.value).startswith(b"m2-")]
+    assert min(last_offsets) > max(r.offset for r in rows if r.value in first)

@@ -49,14 +49,24 @@ def parse_record(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(c, flagged, READER_OPTIONS)
 
 
+def closes_object(text: Column) -> Column:
+    """The text ends with a closing brace, white space aside, as one complete object does.
+
+    The reader stops after the first object and ignores what follows, so trailing text
+    (``{"a": 1} x``) is caught here.
+    """
+    return text.rlike(r"\}[ \t\r\n]*$")
+
+
 def whole_record(parsed: Column, text: Column | str) -> Column:
     """The flagged parse without its flag; NULL when the text is not one complete JSON object.
 
     Only flagged records are scanned again to tell a mistyped object (kept, with its
-    failed fields NULL) from a cut-off or non-object text (dropped whole).
+    failed fields NULL) from a cut-off or non-object text (dropped whole); a text with
+    anything after its closing brace is dropped too.
     """
     c = F.col(text) if isinstance(text, str) else text
-    broken = parsed[FLAG].isNotNull() & ~is_json_object(c)
+    broken = (parsed[FLAG].isNotNull() & ~is_json_object(c)) | ~closes_object(c)
     return F.when(~broken, parsed.dropFields(FLAG))
 
 

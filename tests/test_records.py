@@ -44,6 +44,8 @@ EDGE_USER_VALUES = [
     '{"password": "q\\"uo\\\\te", "first_name": "Ng\\u1ecdc", "last_name": "O\'Neill-\\u00d8st"}',
     '{"employment": {"title": "chef"}, "extra": [1, 2], "subscription": {"plan": "Gold"}}',
     '{"credit_card": {"cc_number": 4111111111111111}}',
+    '{"uid": "a"} trailing text',
+    '{"uid": "a"}\n',
 ]
 
 

@@ -70,6 +70,8 @@ def test_reasons_on_made_up_messages(spark):
         '  \n{"id": 5}': None,
         '\t[{"id": 5}]': "not_object",
         '{"id": 5, "id": 6}': None,
+        '{"id": 5} trailing': "not_object",
+        '{"id": 5}  \n': None,
         '{"ID": "x", "unknown": {"deep": 1}}': None,
         '{"id": null, "address": null, "date_of_birth": null}': None,
         '{"address": {"zip_code": 1234, "coordinates": "x"}}': None,

@@ -9,6 +9,8 @@ from recordflow.operators.records import chart_schema
 from recordflow.operators.validation import classify_messages
 from recordflow.schemas import USER_SCHEMA
 from recordflow.streaming.ingest import ingest_users_validated
+from recordflow.sources.tables import source_table_scan
+from recordflow.sources.topics import Topic
 from recordflow.streaming.sinks import run_to_end
 from recordflow.warehouse import Warehouse
 from tests import model
@@ -95,3 +97,19 @@ def test_good_data_is_parsed_like_the_ingest(spark, odd):
     data = classify_messages(decoded, USER_SCHEMA).select("data.*").collect()
     texts = [r.json_value for r in decoded.collect()]
     assert model.canon(data) == model.canon(model.parse_user(t) for t in texts)
+
+
+def test_validated_ingest_survives_restarts(spark, odd):
+    msgs = spark.read.parquet(f"{odd}/user_messages.parquet")
+    wh = Warehouse.fresh(spark, "test-quarantine-restart")
+    topic = Topic("dev_api_data", path=wh.topic_path("dev_api_data"))
+    low = F.col("partition") < 3
+    for part in (msgs.filter(low), msgs.filter(~low)):
+        part.write.mode("append").parquet(topic.path)
+        run_to_end(*ingest_users_validated(spark, topic, wh))
+        run_to_end(*ingest_users_validated(spark, topic, wh))
+    good = source_table_scan(spark, wh.raw_users).count()
+    bad = source_table_scan(spark, wh.table("raw", "dev_api_data_quarantine")).count()
+    assert good + bad == msgs.count()
+    once = jobs.run_quarantine_user_messages(spark, odd).count()
+    assert bad >= once > 0

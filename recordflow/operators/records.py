@@ -49,13 +49,22 @@ def parse_record(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(c, flagged, READER_OPTIONS)
 
 
+# The white space JSON allows between tokens.
+JSON_SPACE = " \t\r\n"
+
+
+def opens_object(text: Column) -> Column:
+    """The text starts with an opening brace, white space aside (trimmed only when it does not start with one)."""
+    return F.when(text.startswith("{"), F.lit(True)).otherwise(F.ltrim(text, F.lit(JSON_SPACE)).startswith("{"))
+
+
 def closes_object(text: Column) -> Column:
     """The text ends with a closing brace, white space aside, as one complete object does.
 
     The reader stops after the first object and ignores what follows, so trailing text
     (``{"a": 1} x``) is caught here.
     """
-    return text.rlike(r"\}[ \t\r\n]*$")
+    return F.when(text.endswith("}"), F.lit(True)).otherwise(F.rtrim(text, F.lit(JSON_SPACE)).endswith("}"))
 
 
 def whole_record(parsed: Column, text: Column | str) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import is_json_object
-from recordflow.operators.records import FLAG, READER_OPTIONS, closes_object, evaluate_once, finish_record, json_path, sql_field, sql_objects, strict_date
+from recordflow.operators.records import FLAG, READER_OPTIONS, closes_object, evaluate_once, opens_object, finish_record, json_path, sql_field, sql_objects, strict_date
 from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA, wire_schema
 
 REASONS = ("empty", "not_object", "bad_field")
@@ -111,10 +111,9 @@ def classify_messages(
     typed = F.when(checked.isNotNull(), finish_record(record, schema))
 
     flagged = checked[FLAG].isNotNull()
-    # Valid JSON that opens with a brace is one object; a flagged text is scanned to tell a
-    # mistyped object from a cut-off one.
-    opens_object = t.rlike(r"^[ \t\r\n]*\{")
-    not_object = checked.isNull() | ~opens_object | ~closes_object(t) | (flagged & ~is_json_object(t))
+    # Valid JSON that opens and closes with a brace is one object; a flagged text is scanned
+    # to tell a mistyped object from a cut-off one.
+    not_object = checked.isNull() | ~opens_object(t) | ~closes_object(t) | (flagged & ~is_json_object(t))
     bad_dates = [
         checked[f.name].isNotNull() & strict_date(checked[f.name]).isNull()
         for f in schema.fields

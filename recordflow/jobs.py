@@ -259,7 +259,8 @@ def run_topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "topic-scan")
     create_namespace(spark, wh.database(RAW), wh.database_location(RAW))
     target = wh.table(RAW, "dev_api_data_messages")
-    run_to_end(stream_append_table(topic_stream_scan(spark, user_topic(tables_dir)), target, wh.checkpoint(RAW, "dev_api_data_messages")))
+    stream = topic_stream_scan(spark, user_topic(tables_dir))
+    run_to_end(stream_append_table(stream, target, wh.checkpoint(RAW, "dev_api_data_messages")))
     return source_table_scan(spark, target)
 
 

@@ -42,7 +42,7 @@ def artist_chart_summary(messages: DataFrame) -> DataFrame:
 
 
 def chart_country_reach(messages: DataFrame, top: int = 10) -> DataFrame:
-    """Per country code: entries holding a position there, the best position, entries in the top ``top`` and the mean (4 decimals).
+    """Per country code: entries with a position there, best position, entries in the top ``top``, mean (4 decimals).
 
     The 23 per-country columns are unpivoted into (country_code, position) rows, one per
     entry and country where a position is given; a topic position repeated in the topic
@@ -66,7 +66,8 @@ def chart_country_reach(messages: DataFrame, top: int = 10) -> DataFrame:
 ARTIST_CHART_SUMMARY_SQL = rf"""
 WITH {sql_objects("chart_messages", CHART_KEY + [('"partition"', '"partition"'), ('"offset"', '"offset"')])},
 entries AS (
-  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", lower(regexp_replace(key, '^[\s\p{{Zs}}]+|[\s\p{{Zs}}]+$', '', 'g')) AS artist,
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset",
+         lower(regexp_replace(key, '^[\s\p{{Zs}}]+|[\s\p{{Zs}}]+$', '', 'g')) AS artist,
          {sql_field("o", ["Pos"], T.IntegerType())} AS pos,
          {sql_field("o", ["Pts"], T.IntegerType())} AS pts,
          {sql_field("o", ["Artist and Title"], T.StringType())} AS title
@@ -80,7 +81,8 @@ FROM entries GROUP BY artist
 CHART_COUNTRY_REACH_SQL = f"""
 WITH {sql_objects("chart_messages", [('"partition"', '"partition"'), ('"offset"', '"offset"')])},
 entries AS (
-  SELECT DISTINCT ON ("partition", "offset") {", ".join(f'{sql_field("o", [c], T.IntegerType())} AS "{c}"' for c in CHART_COUNTRIES)}
+  SELECT DISTINCT ON ("partition", "offset")
+         {", ".join(f'{sql_field("o", [c], T.IntegerType())} AS "{c}"' for c in CHART_COUNTRIES)}
   FROM objects
 ),
 long AS (

@@ -26,7 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import is_json_object
-from recordflow.operators.records import FLAG, READER_OPTIONS, closes_object, evaluate_once, opens_object, finish_record, json_path, sql_field, sql_objects, strict_date
+from recordflow.operators.records import (
+    FLAG,
+    READER_OPTIONS,
+    closes_object,
+    evaluate_once,
+    finish_record,
+    json_path,
+    opens_object,
+    sql_field,
+    sql_objects,
+    strict_date,
+)
 from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA, wire_schema
 
 REASONS = ("empty", "not_object", "bad_field")

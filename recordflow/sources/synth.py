@@ -54,7 +54,10 @@ def _password(seed: int, row: Column, length: int = 12) -> Column:
         F.sequence(F.lit(1), F.lit(length)),
         lambda i: F.element_at(
             chars,
-            (F.pmod(F.xxhash64(F.lit(seed).cast("long"), row.cast("long"), F.lit("password"), i), F.lit(len(PASSWORD_CHARS))) + 1).cast("int"),
+            (
+                F.pmod(F.xxhash64(F.lit(seed).cast("long"), row.cast("long"), F.lit("password"), i), F.lit(len(PASSWORD_CHARS)))
+                + 1
+            ).cast("int"),
         ),
     )
     return F.array_join(picks, "")

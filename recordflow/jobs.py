@@ -44,6 +44,7 @@ from recordflow.streaming.ingest import (
     ingest_users_validated,
     stream_dim_users,
 )
+from recordflow.streaming.progress import ingest_progress
 from recordflow.streaming.sinks import run_to_end, stream_append_table
 from recordflow.warehouse import MARTS, RAW, STAGING, Warehouse
 
@@ -379,3 +380,11 @@ def run_chart_country_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_field_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and NULL counts per leaf field of the raw user table."""
     return field_null_counts(read_table(spark, tables_dir, "landed_users"))
+
+
+def run_ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the user ingest: rows read, rates, durations and consumed positions."""
+    wh = Warehouse.fresh(spark, "ingest-progress")
+    query = ingest_users(spark, user_topic(tables_dir), wh)
+    run_to_end(query)
+    return ingest_progress(spark, query)

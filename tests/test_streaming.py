@@ -202,3 +202,9 @@ def test_file_topic_positions_stay_unique_across_writes(spark, scratch):
     first = {r.value for r in rows if bytes(r.value).startswith(b"m0-")}
     last_offsets = [r.offset for r in rows if bytes(r.value).startswith(b"m2-")]
     assert min(last_offsets) > max(r.offset for r in rows if r.value in first)
+
+
+def test_ingest_progress_counts_every_message(spark, odd):
+    progress = jobs.run_ingest_progress(spark, odd).collect()
+    assert progress and sum(r.input_rows for r in progress) == spark.read.parquet(f"{odd}/user_messages.parquet").count()
+    assert all(r.trigger_ms >= r.add_batch_ms >= 0 for r in progress)

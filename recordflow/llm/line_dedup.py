@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.common import packed, stage, table
 from recordflow.llm.linking import SIGNED, link
-from recordflow.llm.signatures import Signer, mix, most_differing_bits
+from recordflow.llm.signatures import LOWER, Signer, mix, most_differing_bits
 
 BANDS, ROWS = 10, 4
 SIMILAR_PERCENT = 80
 MIN_BYTES = 20
+#: Bytes of a shingle: as many as one machine word holds.
 SHINGLE = 8
-
-_RNG = np.random.default_rng(8)
-_BYTES = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTES[65:91] = _BYTES[97:123]
+#: By number of bytes left in a line, from 0: the part of a shingle that lies in it, and line breaks for the rest.
+_INSIDE = np.array([(1 << 8 * n) - 1 for n in range(SHINGLE + 1)], np.uint64)
+_FILL = np.uint64(0x0A0A0A0A0A0A0A0A) & ~_INSIDE
 
 
 def _row() -> Column:
@@ -40,19 +40,19 @@ def line_shingles(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Shingles start at every byte of a line; those at its end are filled up with line breaks.
     """
-    raw = np.frombuffer(text.encode() + b"\n" * SHINGLE, np.uint8)[: -SHINGLE + 1]
+    data = text.encode().translate(LOWER) + b"\n" * SHINGLE
+    raw = np.frombuffer(data, np.uint8)[: -SHINGLE + 1]
     breaks = np.flatnonzero(raw == 10)
     starts = np.concatenate([[0], breaks[:-1] + 1])
     number = np.flatnonzero(breaks - starts >= MIN_BYTES)
     starts, sizes = starts[number], (breaks - starts)[number]
     begins = np.cumsum(sizes) - sizes
     at = np.arange(sizes.sum()) + np.repeat(starts - begins, sizes)
-    left = np.repeat(starts + sizes, sizes) - at
-    hashes = np.zeros(len(at), np.uint64)
-    for i in range(SHINGLE):
-        byte = _BYTES[raw[np.minimum(at + i, len(raw) - 1)]] if i else _BYTES[raw[at]]
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.where(left > i, byte, np.uint64(10))
-    return number, begins, mix(hashes)
+    shingles = np.ndarray(len(raw), "<u8", data, strides=(1,))[at]
+    for n in range(1, SHINGLE):  # the last shingles of every line
+        last = begins + sizes - n
+        shingles[last] = (shingles[last] & _INSIDE[n]) | _FILL[n]
+    return number, begins, mix(shingles)
 
 
 def line_keys(begins: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -67,21 +67,34 @@ def _keys_column(keys: np.ndarray) -> pa.Array:
     return pa.array([k.tobytes() for k in keys.astype(">u8")], pa.binary())
 
 
+def _joined(texts: list[str], size: int = 1 << 17) -> Iterator[tuple[int, int]]:
+    """Ranges of texts to work on together, since short arrays cost as much as longer ones."""
+    begin = held = 0
+    for i, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or i == len(texts):
+            yield begin, i
+            begin, held = i, 0
+
+
 def sign_lines(docs: DataFrame) -> DataFrame:
     """One row per long enough line: its document's ``row`` and ``doc_id``, its ``line`` number, and its signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(BANDS, ROWS)
         for batch in batches:
-            for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "text"))):
-                number, begins, hashes = line_shingles(text or "")
+            row, doc_id, texts = (batch.column(c) for c in ("row", "doc_id", "text"))
+            texts = [t or "" for t in texts.to_pylist()]
+            for a, b in _joined(texts):
+                first = np.cumsum([0, *(t.count("\n") + 1 for t in texts[a:b])])
+                number, begins, hashes = line_shingles("\n".join(texts[a:b]))
                 if not len(number):
                     continue
-                least = np.stack([np.minimum.reduceat(hashes * f, begins) for f in signer.factors[:, 0]], axis=1)
-                buckets, sketches = signer.fold(least)
+                owner = np.searchsorted(first, number, "right") - 1
+                buckets, sketches = signer.fold(signer.samples(hashes, begins))
                 ends = np.arange(len(number) + 1, dtype=np.int32) * BANDS
-                columns = [pa.array([v] * len(number), pa.int64()) for v in (row, doc_id)]
-                columns += [pa.array(number.astype(np.int32)), _keys_column(line_keys(begins, hashes))]
+                columns = [row.take(pa.array(a + owner)), doc_id.take(pa.array(a + owner))]
+                columns += [pa.array((number - first[owner]).astype(np.int32)), _keys_column(line_keys(begins, hashes))]
                 # Repeated shingles count once, so sizes are left to the exact check.
                 columns += [pa.array(np.ones(len(number), np.int64)), pa.ListArray.from_arrays(ends, buckets.ravel())]
                 columns += [pa.array(np.ascontiguousarray(s)) for s in sketches.T]
@@ -91,7 +104,10 @@ def sign_lines(docs: DataFrame) -> DataFrame:
 
 
 def _line_sets(docs: DataFrame) -> DataFrame:
-    """``key`` and ``items`` of the lines that ``wanted`` numbers in each document."""
+    """``key`` and ``items`` of the lines that ``wanted`` numbers in each document.
+
+    Half of a shingle's hash tells the few hundred shingles of two lines apart, and halves what is shuffled.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,11 +115,11 @@ def _line_sets(docs: DataFrame) -> DataFrame:
                 number, begins, hashes = line_shingles(text or "")
                 ends = np.append(begins[1:], len(hashes))
                 chosen = np.flatnonzero(np.isin(number, wanted))
-                items = [np.unique(hashes[begins[i] : ends[i]]).view(np.int64) for i in chosen]
+                items = [np.unique((hashes[begins[i] : ends[i]] >> np.uint64(32)).astype(np.uint32)).view(np.int32) for i in chosen]
                 keys = _keys_column(line_keys(begins, hashes)[chosen])
-                yield pa.RecordBatch.from_arrays([keys, pa.array(items, pa.list_(pa.int64()))], ["key", "items"])
+                yield pa.RecordBatch.from_arrays([keys, pa.array(items, pa.list_(pa.int32()))], ["key", "items"])
 
-    return docs.select("text", "wanted").mapInArrow(run, "key binary, items array<long>")
+    return docs.select("text", "wanted").mapInArrow(run, "key binary, items array<int>")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -67,12 +67,19 @@ def link(units: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("held", "label")).alias("top"), F.count("*").alias("labels"))
     # Only buckets with several components are left, and of two members in different ones, one is outside the largest.
     placed = placed.join(largest.filter("labels > 1").select("bucket", "top.label").withColumnRenamed("label", "main"), "bucket")
-    placed = stage(placed.join(bands.join(sets, "key"), "key"), "placed")
-    others = placed.filter("label != main").select("bucket", F.struct("label", "key", "n", *SKETCH, "buckets", "items").alias("p"))
+    placed = stage(placed.join(bands, "key"), "placed")
     apart = (F.col("label") < F.col("p.label")) | ((F.col("label") == F.col("main")) & (F.col("label") != F.col("p.label")))
     # Two members may meet in several buckets; the first one they share counts.
     once = F.col("bucket") == F.array_min(F.array_intersect("buckets", "p.buckets"))
+    near = (F.col("bucket") == F.col("at")) & apart & _close(F.col("p"), percent, most_bits) & once
+    others = placed.filter("label != main").select(F.col("bucket").alias("at"), F.struct("label", "key", "n", *SKETCH, "buckets").alias("p"))
+    # Full sets are only fetched for members that come close to one in another component.
+    left = stage(placed.join(others, near, "left_semi"), "left")
+    right = stage(others.join(placed, near, "left_semi"), "right")
+    compared = left.select("key").union(right.select("p.key")).distinct()
+    full = stage(sets.join(compared, "key", "left_semi"), "compared")
+    theirs = full.select(F.col("key").alias("p_key"), F.col("items").alias("p_items"))
     # The sets are compared inside the join, so that it yields links and not every pair it looks at.
-    linked = apart & _close(F.col("p"), percent, most_bits) & once & _similar("items", "p.items", percent)
-    met = placed.join(others, "bucket").filter(linked)
-    return components(links.union(stage(met.select(F.col("key").alias("a"), F.col("p.key").alias("b")), "across")))
+    linked = near & _similar("items", "p_items", percent)
+    met = left.join(full, "key").join(right.join(theirs, F.col("p.key") == F.col("p_key")), linked)
+    return components(links.union(stage(met.select(F.col("key").alias("a"), F.col("p_key").alias("b")), "across")))

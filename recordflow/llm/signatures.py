@@ -16,7 +16,7 @@ import numpy as np
 BITS = 256
 _RNG = np.random.default_rng(7)
 _TABLE = _RNG.integers(0, 1 << 63, (64, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -28,7 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str, piece: int = 4 << 20) -> np.ndarray:
     """A 64-bit hash of each word of a text with A-Z lower-cased, long texts a piece at a time."""
-    data = text.encode().translate(_LOWER)
+    data = text.encode().translate(LOWER)
     parts, begin = [], 0
     while begin < len(data):
         end = begin + piece
@@ -72,14 +72,16 @@ class Signer:
     def __init__(self, bands: int, rows: int, seed: int = 1):
         rng = np.random.default_rng(seed)
         self.bands, self.rows = bands, rows
-        self.factors = (rng.integers(0, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
+        self.factors = rng.integers(0, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         self.place = np.arange(bands * rows, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
-    def samples(self, items: np.ndarray, width: int = 4096) -> np.ndarray:
-        least = np.full(len(self.factors), np.iinfo(np.uint64).max, np.uint64)
-        for i in range(0, len(items), width):
-            np.minimum(least, (items[None, i : i + width] * self.factors).min(axis=1), out=least)
-        return least
+    def samples(self, items: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """A row of samples for each set; sets follow each other in ``items`` and start at ``begins``.
+
+        32 bits of a hash are enough to order a set, and are multiplied several times as fast.
+        """
+        short = (items >> np.uint64(32)).astype(np.uint32)
+        return np.stack([np.minimum.reduceat(short * f, begins) for f in self.factors], axis=1).astype(np.uint64)
 
     def fold(self, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bucket of each band, and the sketch as four 64-bit words, from one row of samples per set."""
@@ -92,7 +94,7 @@ class Signer:
 
     def sign(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Buckets and sketch of one set."""
-        buckets, sketch = self.fold(self.samples(items)[None, :])
+        buckets, sketch = self.fold(self.samples(items, np.zeros(1, np.int64)))
         return buckets[0], sketch[0]
 
 

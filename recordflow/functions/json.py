@@ -20,6 +20,11 @@ def is_json_object(text: Column | str) -> Column:
     return F.json_object_keys(_col(text)).isNotNull()
 
 
+def is_one_json_value(text: Column | str) -> Column:
+    """True when ``text`` is one complete JSON value with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1, F.lit(False))
+
+
 def json_object_size(text: Column | str) -> Column:
     """Number of fields of a JSON object text, NULL when the text is not an object."""
     return F.size(F.json_object_keys(_col(text)))

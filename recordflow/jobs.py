@@ -44,7 +44,7 @@ from recordflow.streaming.ingest import (
     ingest_users_validated,
     stream_dim_users,
 )
-from recordflow.streaming.progress import ingest_progress
+from recordflow.streaming.progress import ingest_progress, read_progress
 from recordflow.streaming.sinks import run_to_end, stream_append_table
 from recordflow.warehouse import MARTS, RAW, STAGING, Warehouse
 
@@ -53,18 +53,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """The table's path as a pattern, under which a stream reads one file as well as a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def user_topic(tables_dir: str) -> Topic:
-    """The user topic as the exported ``user_messages`` file."""
-    return Topic(USER_TOPIC, path=tables_dir, files="user_messages.parquet")
+    """The user topic as the exported ``user_messages`` table."""
+    return Topic(USER_TOPIC, path=stream_path(tables_dir, "user_messages"))
 
 
 def chart_topic(tables_dir: str) -> Topic:
-    """The chart topic as the exported ``chart_messages`` file."""
-    return Topic(CHART_TOPIC, path=tables_dir, files="chart_messages.parquet")
+    """The chart topic as the exported ``chart_messages`` table."""
+    return Topic(CHART_TOPIC, path=stream_path(tables_dir, "chart_messages"))
 
 
 def register_raw_users(spark: SparkSession, tables_dir: str, wh: Warehouse) -> str:
@@ -278,9 +283,8 @@ def run_stream_append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "append")
     create_namespace(spark, wh.database(RAW), wh.database_location(RAW))
     target = wh.table(RAW, "users_copy")
-    rows = spark.readStream.schema(read_table(spark, tables_dir, "landed_users").schema).option(
-        "pathGlobFilter", "landed_users.parquet"
-    ).parquet(tables_dir)
+    schema = read_table(spark, tables_dir, "landed_users").schema
+    rows = spark.readStream.schema(schema).parquet(stream_path(tables_dir, "landed_users"))
     run_to_end(stream_append_table(rows, target, wh.checkpoint(RAW, "users_copy")))
     return source_table_scan(spark, target)
 
@@ -341,7 +345,7 @@ def run_stream_dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user dimension appended straight from the user topic."""
     wh = Warehouse.fresh(spark, "stream-dim")
     run_to_end(stream_dim_users(spark, user_topic(tables_dir), wh))
-    return source_table_scan(spark, wh.dim_users)
+    return source_table_scan(spark, wh.streamed_dim_users)
 
 
 def run_messages_to_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,8 +387,7 @@ def run_field_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per micro-batch of the user ingest: rows read, rates, durations and consumed positions."""
+    """Per micro-batch and partition of the user topic: messages, positions and latest time."""
     wh = Warehouse.fresh(spark, "ingest-progress")
-    query = ingest_users(spark, user_topic(tables_dir), wh)
-    run_to_end(query)
-    return ingest_progress(spark, query)
+    run_to_end(ingest_progress(spark, user_topic(tables_dir), wh))
+    return read_progress(spark, wh)

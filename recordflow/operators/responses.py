@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.json import json_array_size, json_object_size
+from recordflow.functions.json import is_one_json_value, json_array_size, json_object_size
 
 
 def carries_data(body: str = "body", status: str = "status", error: str = "error"):
     """The fetch succeeded and the body is a non-empty JSON array or object."""
     b = F.col(body)
     ok = F.col(error).isNull() & F.col(status).between(200, 299)
-    return F.coalesce(ok & ((json_array_size(b) > 0) | (json_object_size(b) > 0)), F.lit(False))
+    return F.coalesce(ok & is_one_json_value(b) & ((json_array_size(b) > 0) | (json_object_size(b) > 0)), F.lit(False))
 
 
 def drop_empty_responses(responses: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def explode_records(responses: DataFrame, body: str = "body", keep: tuple[str, .
     and null fields survive and string or number elements stay valid JSON.
     ``record_index`` is the 0-based position in the array, 0 for an object.
     """
-    b = F.col(body)
+    b = F.when(is_one_json_value(body), F.col(body))
     is_object = json_object_size(b) > 0
     as_array = F.when(is_object, F.concat(F.lit("["), b, F.lit("]"))).when(json_array_size(b).isNotNull(), b)
     texts = F.from_json(as_array, "array<string>")

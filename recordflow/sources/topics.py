@@ -37,13 +37,11 @@ PRODUCER_SETTINGS = {"acks": "all", "retries": "3", "compression.type": "gzip"}
 class Topic:
     """A topic by name, backed by Kafka (``kafka`` options) or by the Parquet files in ``path``.
 
-    ``files`` is a glob on file names inside ``path``; it lets one folder hold several
-    topics, or a single exported file serve as a topic.
+    ``path`` may be a pattern. A stream needs one to read a single exported file.
     """
 
     name: str
     path: str | None = None
-    files: str | None = None
     kafka: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -83,8 +81,6 @@ def topic_stream_scan(
         return spark.readStream.format("kafka").options(**kafka_source_options(spark, topic, options)).load()
     opts = {"maxFilesPerTrigger": MAX_FILES_PER_TRIGGER, "maxFileAge": MAX_FILE_AGE} | dict(options or {})
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if topic.files:
-        reader = reader.option("pathGlobFilter", topic.files)
     return reader.options(**opts).parquet(topic.path)
 
 
@@ -100,8 +96,6 @@ def topic_read(spark: SparkSession, topic: Topic) -> DataFrame:
             .load()
         )
     reader = spark.read.schema(MESSAGE_SCHEMA)
-    if topic.files:
-        reader = reader.option("pathGlobFilter", topic.files)
     return reader.parquet(topic.path)
 
 

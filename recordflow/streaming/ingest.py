@@ -89,10 +89,10 @@ def ingest_chart(
 def stream_dim_users(
     spark: SparkSession, topic: Topic, wh: Warehouse, trigger: dict | None = None, source_options: dict | None = None
 ) -> StreamingQuery:
-    """Append the flat user dimension row of every user message to the dimension table, without staging."""
+    """Append the flat user dimension row of every user message to a table of its own, without staging."""
     create_namespace(spark, wh.database(MARTS), wh.database_location(MARTS))
     rows = dim_users(users_from_messages(topic_stream_scan(spark, topic, source_options), DIM_SOURCE_SCHEMA))
-    return stream_append_table(rows, wh.dim_users, wh.checkpoint(MARTS, "dim_users"), trigger=trigger)
+    return stream_append_table(rows, wh.streamed_dim_users, wh.checkpoint(MARTS, "dim_users_streamed"), trigger=trigger)
 
 
 # Quarantine -----------------------------------------------------------------

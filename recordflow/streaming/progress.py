@@ -1,46 +1,45 @@
-"""Micro-batch progress of a stream, as a small table for monitoring throughput and lag.
+"""What each micro-batch takes from a topic, kept as a table to watch throughput and gaps.
 
-The rows come from the query's progress reports, which Spark keeps on the driver for the
-most recent micro-batches (``spark.sql.streaming.numRecentProgressUpdates``): metadata
-of bounded size, never the data.
+A stream of its own reads only the positions and times of the messages. Each batch writes
+one row per topic partition under its batch id, so a batch that is run again after a
+failure replaces its own rows, and no batch is ever missing.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.sources.topics import Topic, topic_stream_scan
+from recordflow.streaming.sinks import stream_foreach_batch
+from recordflow.warehouse import RAW, Warehouse
+
 PROGRESS_SCHEMA = (
-    "batch_id bigint, batch_timestamp string, input_rows bigint, input_rows_per_second double, "
-    "processed_rows_per_second double, trigger_ms bigint, add_batch_ms bigint, end_offsets string"
+    "topic string, partition int, messages bigint, first_offset bigint, last_offset bigint, "
+    "latest_time timestamp, batch_id bigint"
 )
 
 
-def progress_rows(query: StreamingQuery) -> list[tuple]:
-    """One tuple per reported micro-batch of ``query`` that read input."""
-    out = []
-    for p in query.recentProgress:
-        if not p.get("numInputRows"):
-            continue
-        durations = p.get("durationMs", {})
-        offsets = [s.get("endOffset") for s in p.get("sources", [])]
-        out.append(
-            (
-                int(p["batchId"]),
-                p.get("timestamp"),
-                int(p["numInputRows"]),
-                float(p.get("inputRowsPerSecond") or 0.0),
-                float(p.get("processedRowsPerSecond") or 0.0),
-                int(durations.get("triggerExecution", 0)),
-                int(durations.get("addBatch", 0)),
-                json.dumps(offsets),
-            )
+def ingest_progress(
+    spark: SparkSession, topic: Topic, wh: Warehouse, trigger: dict | None = None, source_options: dict | None = None
+) -> StreamingQuery:
+    """Record messages, first and last position and latest time per micro-batch and partition."""
+    folder = wh.scratch("ingest_progress")
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy("topic", "partition").agg(
+            F.count("*").alias("messages"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.max("timestamp").alias("latest_time"),
         )
-    return out
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    positions = topic_stream_scan(spark, topic, source_options).select("topic", "partition", "offset", "timestamp")
+    return stream_foreach_batch(positions, record, wh.checkpoint(RAW, "ingest_progress"), trigger=trigger)
 
 
-def ingest_progress(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """The micro-batches ``query`` reported, with rows read, rates, durations and consumed positions."""
-    return spark.createDataFrame(progress_rows(query), PROGRESS_SCHEMA)
+def read_progress(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """All rows that ``ingest_progress`` has recorded in this warehouse."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(wh.scratch("ingest_progress"))

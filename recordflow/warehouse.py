@@ -85,6 +85,11 @@ class Warehouse:
     def dim_users(self) -> str:
         return self.table(MARTS, "dim_users")
 
+    @property
+    def streamed_dim_users(self) -> str:
+        """The user dimension that a stream appends to; the refreshed one is replaced whole."""
+        return self.table(MARTS, "dim_users_streamed")
+
     @property
     def country_counts(self) -> str:
         return self.table(MARTS, "fct_country_count")

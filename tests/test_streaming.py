@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from recordflow import jobs
 from recordflow.operators.marts import dim_users, fct_country_count
 from recordflow.operators.records import users_from_messages
+from recordflow.plans.marts import refresh_marts
 from recordflow.sources.tables import create_namespace, source_table_scan
 from recordflow.sources.topics import Topic, topic_publish, topic_read
 from recordflow.streaming.counts import stream_country_counts
-from recordflow.streaming.ingest import chart_rows, ingest_users
+from recordflow.streaming.ingest import chart_rows, ingest_users, stream_dim_users
+from recordflow.streaming.progress import ingest_progress, read_progress
 from recordflow.streaming.sinks import CheckpointMismatch, run_to_end, stream_append_table
 from recordflow.warehouse import Warehouse
 from tests import model
@@ -204,7 +206,29 @@ def test_file_topic_positions_stay_unique_across_writes(spark, scratch):
     assert min(last_offsets) > max(r.offset for r in rows if r.value in first)
 
 
-def test_ingest_progress_counts_every_message(spark, odd):
-    progress = jobs.run_ingest_progress(spark, odd).collect()
-    assert progress and sum(r.input_rows for r in progress) == spark.read.parquet(f"{odd}/user_messages.parquet").count()
-    assert all(r.trigger_ms >= r.add_batch_ms >= 0 for r in progress)
+def test_streams_read_tables_of_several_files(spark, odd, scratch):
+    for name in ("user_messages", "chart_messages", "landed_users"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.run_ingest_users, jobs.run_ingest_chart, jobs.run_stream_append_table, jobs.run_topic_stream_scan, jobs.run_stream_dim_users):
+        assert job(spark, scratch).count() == job(spark, odd).count() > 0
+
+
+def test_progress_covers_every_message(spark, odd, scratch):
+    messages = spark.read.parquet(f"{odd}/user_messages.parquet")
+    messages.repartition(12).write.parquet(f"{scratch}/topic")
+    wh = Warehouse.fresh(spark, "progress-test")
+    topic = Topic("dev_api_data", path=f"{scratch}/topic")
+    for _ in range(2):  # the second run finds nothing new
+        run_to_end(ingest_progress(spark, topic, wh, source_options={"maxFilesPerTrigger": "1"}))
+    rows = read_progress(spark, wh).collect()
+    assert len({r.batch_id for r in rows}) == 12 and sum(r.messages for r in rows) == messages.count()
+
+
+def test_streamed_and_refreshed_dimension_live_side_by_side(spark, odd):
+    wh = Warehouse.fresh(spark, "dimension-test")
+    topic = jobs.user_topic(odd)
+    run_to_end(ingest_users(spark, topic, wh))
+    for _ in range(2):
+        run_to_end(stream_dim_users(spark, topic, wh))
+        refresh_marts(spark, wh)
+    assert spark.table(wh.streamed_dim_users).count() == spark.table(wh.dim_users).count() > 0

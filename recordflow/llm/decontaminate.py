@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import let, packed, stage, table, words
+from recordflow.operators.records import evaluate_once
 
 CONTAINED_PERCENT = 80
+#: Size of the table that tells which shingles to look up, the same for any number of items.
+PLACES = 1 << 16
 
 
 def shingles(text: Column) -> Column:
@@ -38,16 +41,25 @@ def sketch_items(items: DataFrame) -> DataFrame:
     return sized.select("item_id", "wanted", size_class, F.explode(F.slice(F.sort_array("wanted"), 1, enough)).alias("h"))
 
 
+def marked_places(sketches: DataFrame) -> DataFrame:
+    """One row with ``marks``: for each of ``PLACES`` remainders, whether a sketch has a hash with it."""
+    taken = sketches.select(F.pmod("h", F.lit(PLACES)).alias("id")).distinct().withColumn("taken", F.lit(True))
+    places = sketches.sparkSession.range(PLACES).join(taken, "id", "left").select("id", F.col("taken").isNotNull().alias("taken"))
+    return places.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "taken"))), lambda x: x.taken).alias("marks"))
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``contained``, the share of the item's shingles, for every leak.
 
     Spark broadcasts the sketches where their stored size allows, and shuffles otherwise.
     """
     sketches = stage(sketch_items(items), "sketches")
-    # Per size class, no represented hash is larger than its bound: other shingles aren't looked up.
-    bound = sketches.agg(F.max("h").alias("h")).first().h
-    sought = F.filter(shingles(F.col("text")), lambda h: h <= F.lit(bound if bound is not None else -(2**63)))
-    looked_up = docs.select("doc_id", F.size(words(F.col("text"))).alias("n"), F.explode(sought).alias("h"))
+    # Only shingles whose hash falls on a marked place can be in a sketch; the others aren't looked up.
+    marks = F.broadcast(stage(marked_places(sketches), "marks"))
+    marked = docs.select("doc_id", "text").join(marks, F.lit(True), "left")
+    sought = F.filter(shingles(F.col("text")), lambda h: F.get("marks", F.pmod(h, F.lit(PLACES)).cast("int")))
+    once = evaluate_once(marked, {"n": F.size(words(F.col("text"))), "sought": sought}, keep=["doc_id"])
+    looked_up = once.select("doc_id", "n", F.explode("sought").alias("h"))
     hits = looked_up.join(sketches.select("h", "item_id", "size_class"), "h").filter("n >= 0.8 * power(2, size_class)")
     hits = stage(hits.select("doc_id", "item_id").distinct(), "hits")
 

@@ -82,7 +82,7 @@ def rules() -> list[tuple[int, str, str, str, float]]:
     for keyword, label, names, versions in FAMILIES:
         for name, version in product(names, versions):
             number = version.removesuffix(".0").replace(".", " ")
-            written = f"{name}(?: v| version|,)* ?{number}(?: 0)?"
+            written = f"{name}(?: v| version|,)* ?{number}(?: 0)?(?! [0-9])"
             found.append((keyword, f"{label}-{version}-or-later", f"{written} or (?:at your option )?(?:any )?(?:later|newer)(?: version)?", 1.0))
             found.append((keyword, f"{label}-{version}-only", f"{written} only", 1.0))
             found.append((keyword, f"{label}-{version}", written, 0.95))
@@ -144,11 +144,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     applicable = F.filter(known, lambda r: F.contains(F.col("_plain"), r.keyword))
     notices = let(F.flatten(F.transform(applicable, by_rule)), unsuppressed)
     notices = F.transform(notices, lambda d: F.struct(d.label, d.sure, word_at(d.start).alias("first"), word_at(d.end + 1).alias("last")))
-    base = F.lit(None).cast("array<struct<label:string,first:bigint>>")
-    parts = [
-        F.transform(_places(F.col("_plain"), F.lit(f"(?<= ){phrase}(?= )")), lambda p, name=label: F.struct(F.lit(name).alias("label"), word_at(p.start).alias("first")))
-        for phrase, label in BASE.items()
-    ]
+
+    def phrase_places(phrase: str, label: str) -> Column:
+        places = _places(F.col("_plain"), F.lit(f"(?<= ){phrase}(?= )"))
+        return F.transform(places, lambda p: F.struct(F.lit(label).alias("label"), word_at(p.start).alias("first")))
+
+    parts = [phrase_places(phrase, label) for phrase, label in BASE.items()]
     none = F.array().cast("array<struct<label:string,sure:double,first:bigint,last:bigint>>")
     base = F.when(F.col("_plain").isNotNull(), F.concat(*parts)).otherwise(F.array().cast("array<struct<label:string,first:bigint>>"))
     found = F.when(F.col("_plain").isNotNull(), notices).otherwise(none)

@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash, odd sketches and an exact check.
 
-A document is the set of its distinct two-word shingles. Documents with equal sets are one
+A document is the set of its distinct shingles of a few words. Documents with equal sets are one
 unit from the start, so exact copies cost nothing more. Units whose sets overlap by 80% or
 more are linked, and linked documents form groups of which the one with the smallest id is
 kept.
@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.common import packed, stage, table
 from recordflow.llm.linking import SIGNED, link
-from recordflow.llm.signatures import Signer, content_key, most_differing_bits, word_pairs
+from recordflow.llm.signatures import Signer, content_key, most_differing_bits, word_shingles
 
 BANDS, ROWS = 24, 5
 SIMILAR_PERCENT = 80
+#: Words of a shingle in the report, and where documents are dropped: longer ones spare texts that only share phrases.
+REPORT_WORDS, DROP_WORDS = 2, 5
 
 
-def sign_documents(docs: DataFrame) -> DataFrame:
+def sign_documents(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id`` and the signed shingle set of each document; without words, size 0 and no bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +33,7 @@ def sign_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             keys, sizes, bands, sketches = [], [], [], []
             for text in batch.column("text"):
-                items = word_pairs(text.as_py())
+                items = word_shingles(text.as_py(), length)
                 keys.append(content_key(items))
                 sizes.append(len(items))
                 buckets, sketch = signer.sign(items) if len(items) else (np.empty(0, np.int64), np.zeros(4, np.int64))
@@ -45,33 +47,33 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {SIGNED}")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, length: int) -> DataFrame:
     """``key`` and ``items``, the full shingle set of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column("text"):
-                items = word_pairs(text.as_py())
+                items = word_shingles(text.as_py(), length)
                 columns = [pa.array([content_key(items)], pa.binary()), pa.array([items.view(np.int64)], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "items"])
 
     return docs.select("text").mapInArrow(run, "key binary, items array<long>")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document, by shingles of ``length`` words.
 
     ``component_id`` is the smallest id in the document's group, its own if it has no
     near duplicate. Null and blank texts are in no group; rows that repeat an id are
     documents of their own. ``docs`` is read twice.
     """
-    signed = stage(sign_documents(docs), "signed")
+    signed = stage(sign_documents(docs, length), "signed")
     units = signed.filter("n > 0").dropDuplicates(["key"])
     first = signed.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
 
     def sets_of(keys: DataFrame) -> DataFrame:
         ids = stage(first.join(keys, "key").select("doc_id").distinct(), "ids")
-        return shingle_sets(docs.join(ids, "doc_id")).join(keys, "key").dropDuplicates(["key"])
+        return shingle_sets(docs.join(ids, "doc_id"), length).join(keys, "key").dropDuplicates(["key"])
 
     groups = link(units, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100))
     labelled = first.join(groups, first.key == groups.node, "left").select("key", "doc_id", F.coalesce("label", "key").alias("label"))
@@ -83,11 +85,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of every document, and whether it is the one its group keeps."""
-    groups = near_duplicates(table(spark, tables_dir, "documents"))
+    groups = near_duplicates(table(spark, tables_dir, "documents"), REPORT_WORDS)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without the near duplicates of a document with a smaller id."""
-    extra = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
+    extra = near_duplicates(docs, DROP_WORDS).filter("doc_id != component_id").select("doc_id")
     return packed(docs).join(extra, "doc_id", "left_anti").select("doc.*")

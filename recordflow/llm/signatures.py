@@ -52,12 +52,14 @@ def _word_hashes(raw: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(letters, np.cumsum(sizes) - sizes))
 
 
-def word_pairs(text: str | None) -> np.ndarray:
-    """Distinct hashes of a text's two-word shingles, sorted; a single word stands for itself."""
+def word_shingles(text: str | None, length: int) -> np.ndarray:
+    """Distinct hashes of a text's shingles of ``length`` words, sorted; a shorter text is one shingle."""
     h = word_hashes(text or "")
-    if len(h) > 1:
-        h = mix(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + (h[1:] ^ np.uint64(0xD6E8FEB86659FD93)))
-    return np.unique(h)
+    length = min(length, len(h))
+    joined = h[: len(h) - length + 1]
+    for i in range(1, length):
+        joined = mix(joined * np.uint64(0x9E3779B97F4A7C15) + (h[i : len(h) - length + 1 + i] ^ np.uint64(0xD6E8FEB86659FD93)))
+    return np.unique(joined)
 
 
 def content_key(items: np.ndarray) -> bytes:

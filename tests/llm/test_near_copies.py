@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from recordflow.llm import line_dedup, near_duplicates
 from recordflow.llm.components import components
 
@@ -32,21 +34,29 @@ def made_up_documents():
     return texts
 
 
-def test_groups_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("length", [2, 5])
+def test_groups_equal_comparing_all_pairs(spark, length):
     texts = made_up_documents()
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets.append(set(zip(w, w[1:])) or set(w))
+        sets.append(set(zip(*(w[i:] for i in range(length)))) or set(filter(None, [tuple(w)])))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
+    rows = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, length).collect()}
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert [rows[i].component_id for i in range(len(texts))] == groups_by_hand(sets)
 
 
+def test_texts_that_only_share_word_pairs_both_stay(spark):
+    words = [f"w{i}" for i in range(100)]  # made-up text; in the second one four words differ
+    other = [f"e{i}" if i % 25 == 12 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, " ".join(words[:95]))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_duplicates.keep_one_per_group(spark, docs, "").collect()) == [1, 2]
+
+
 def test_no_documents_and_repeated_rows(spark):
     docs = spark.createDataFrame([(3, "a b c", "x"), (3, "a b c", "x"), (None, "q r s", None)], "doc_id long, text string, key string")
-    assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+    assert near_duplicates.near_duplicates(docs.limit(0), 2).count() == 0
     assert near_duplicates.keep_one_per_group(spark, docs, "").count() == 3
     assert line_dedup.drop_repeated_lines(spark, docs.limit(0), "").count() == 0
     assert line_dedup.drop_repeated_lines(spark, docs, "").columns == ["doc_id", "text", "key"]

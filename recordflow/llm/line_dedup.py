@@ -4,7 +4,7 @@ A line is the set of its character shingles, with A-Z lower-cased. Equal lines a
 from the start; units whose shingle sets overlap by 80% or more are linked, found by
 high-recall MinHash bands and confirmed on the full sets. Of each group of linked lines,
 the first one stays: the one in the document with the smallest id, nearest to its top.
-Lines of fewer than ``MIN_BYTES`` bytes say too little to count as copies, and stay.
+Lines without a word stay.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from recordflow.llm.signatures import LOWER, Signer, mix, most_differing_bits
 
 BANDS, ROWS = 10, 4
 SIMILAR_PERCENT = 80
-MIN_BYTES = 20
 #: Bytes of a shingle: as many as one machine word holds.
 SHINGLE = 8
 #: By number of bytes left in a line, from 0: the part of a shingle that lies in it, and line breaks for the rest.
@@ -36,7 +35,7 @@ def _row() -> Column:
 
 
 def line_shingles(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of a text's long enough lines, where each begins among the shingles, and the shingle hashes.
+    """Numbers of a text's lines with a word, where each begins among the shingles, and the shingle hashes.
 
     Shingles start at every byte of a line; those at its end are filled up with line breaks.
     """
@@ -44,13 +43,14 @@ def line_shingles(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)[: -SHINGLE + 1]
     breaks = np.flatnonzero(raw == 10)
     starts = np.concatenate([[0], breaks[:-1] + 1])
-    number = np.flatnonzero(breaks - starts >= MIN_BYTES)
+    inside = (raw != 32) & ((raw < 9) | (raw > 13))
+    number = np.flatnonzero(np.logical_or.reduceat(inside, starts))
     starts, sizes = starts[number], (breaks - starts)[number]
     begins = np.cumsum(sizes) - sizes
     at = np.arange(sizes.sum()) + np.repeat(starts - begins, sizes)
     shingles = np.ndarray(len(raw), "<u8", data, strides=(1,))[at]
     for n in range(1, SHINGLE):  # the last shingles of every line
-        last = begins + sizes - n
+        last = (begins + sizes - n)[sizes >= n]
         shingles[last] = (shingles[last] & _INSIDE[n]) | _FILL[n]
     return number, begins, mix(shingles)
 
@@ -78,7 +78,7 @@ def _joined(texts: list[str], size: int = 1 << 17) -> Iterator[tuple[int, int]]:
 
 
 def sign_lines(docs: DataFrame) -> DataFrame:
-    """One row per long enough line: its document's ``row`` and ``doc_id``, its ``line`` number, and its signature."""
+    """One row per line with a word: its document's ``row`` and ``doc_id``, its ``line`` number, and its signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(BANDS, ROWS)

@@ -67,7 +67,13 @@ def test_first_of_similar_lines_stays(spark):
     near = long.replace("says", "said")
     rows = [(1, f"short\n{long}\nown line of the first document"), (2, f"{near}\n\nshort\n{long.upper()}"), (3, None), (4, long), (5, "")]
     cut = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: (r.text, r.removed) for r in cut.collect()} == {1: (rows[0][1], 0), 2: ("\nshort", 2), 3: (None, 0), 4: ("", 1), 5: ("", 0)}
+    assert {r.doc_id: (r.text, r.removed) for r in cut.collect()} == {1: (rows[0][1], 0), 2: ("", 3), 3: (None, 0), 4: ("", 1), 5: ("", 0)}
+
+
+def test_short_lines_count_as_copies(spark):
+    rows = [(1, "Read more\n}\nab\n \n"), (2, "}\nREAD MORE\n\n \nabc\nx"), (3, "x\nab\né")]
+    cut = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.removed) for r in cut.collect()} == {1: (rows[0][1], 0), 2: ("\n \nabc\nx", 2), 3: ("é", 2)}
 
 
 def test_components_of_random_links(spark):

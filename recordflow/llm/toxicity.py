@@ -3,8 +3,9 @@
 A cumulative-link model says that a document is graded above k with probability
 sigmoid(w.x - t_k). All thresholds share the weights w of the terms in the document, so
 every grade helps to learn them. Terms are words and the first letters of words, which catch
-inflected forms. The model is fitted on at most ``MAX_LABELLED`` documents and then scores
-whole texts of the full table in one pass.
+inflected forms. The model is fitted on a bounded sample of each class, weighted so that toxic
+documents have the share ``TOXIC_SHARE`` whatever the sizes of the samples, and then scores whole
+texts of the full table in one pass.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from recordflow.llm.common import stage, table
 
 #: Labelled documents of each class that the model is fitted on, at most.
 MAX_LABELLED = 4_000
+#: Weight of the toxic documents among all that the model is fitted on: both classes count the same.
+TOXIC_SHARE = 0.5
 MAX_TERMS = 3_000
 STEM = 4
 GRADES = 3
@@ -52,11 +55,15 @@ def grade(rows: DataFrame) -> DataFrame:
 
     Clean documents have grade 0. Toxic ones are ranked by how many telling terms they hold,
     those found at least 20 times as often in toxic as in clean documents, and cut into equal parts.
+    Clean documents are counted with the weight that leaves toxic ones the share ``TOXIC_SHARE``.
     """
-    counts = rows.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    held = dict(rows.groupBy("toxic").agg(F.countDistinct("doc_id")).collect())
+    weight = held[1] * (1 - TOXIC_SHARE) / (held[0] * TOXIC_SHARE) if len(held) == 2 else 1.0
+    counts = rows.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean"))
+    counts = counts.withColumn("good", F.col("clean") * weight)
     # How telling a term is, either way: the G statistic's dominant part.
     telling = F.abs(F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5))) * F.sqrt(F.col("bad") + F.col("good"))
-    chosen = counts.filter("bad + good >= 5").orderBy(telling.desc(), "term").limit(MAX_TERMS)
+    chosen = counts.filter("bad + clean >= 5").orderBy(telling.desc(), "term").limit(MAX_TERMS)
     chosen = stage(chosen.withColumn("telling", F.expr("bad >= 20 * (good + 0.1)").cast("int")), "terms")
     held = rows.join(F.broadcast(chosen), "term", "left").groupBy("doc_id", "toxic")
     held = held.agg(F.sort_array(F.collect_list(F.when(F.col("bad").isNotNull(), F.col("term")))).alias("terms"), F.sum("telling").alias("marks"))
@@ -73,13 +80,17 @@ class SeverityModel:
         row = np.repeat(np.arange(len(rows)), [len(ts) for _, ts in rows]).astype(np.int64)
         col = np.array([number[t] for _, ts in rows for t in ts], np.int64)
         above = np.array([[g > k for k in range(grades - 1)] for g, _ in rows], float).reshape(-1, grades - 1)
+        toxic = np.array([g > 0 for g, _ in rows], bool)
+        share = np.full(len(rows), 1 / max(len(rows), 1))
+        if 0 < toxic.sum() < len(rows):
+            share = np.where(toxic, TOXIC_SHARE / toxic.sum(), (1 - TOXIC_SHARE) / (~toxic).sum())
         w, first, gaps = np.zeros(len(names)), 1.0, np.zeros(grades - 2)
         pace = {"w": 0.0, "first": 0.0, "gaps": 0.0}
         size = {"w": 1e-8, "first": 1e-8, "gaps": 1e-8}
         for _ in range(steps if rows else 0):
             score = np.bincount(row, w[col], len(rows))
             cuts = first + np.concatenate([[0], np.cumsum(np.exp(gaps))])
-            error = (self._sigmoid(score[:, None] - cuts) - above) / len(rows)
+            error = (self._sigmoid(score[:, None] - cuts) - above) * share[:, None]
             pull = -error.sum(axis=0)
             slope = {
                 "w": np.bincount(col, error.sum(axis=1)[row], len(names)) + penalty * w,

@@ -42,6 +42,12 @@ FAMILIES = [
     ("sil", "ofl", ["sil open font licen[sc]e"], ["1.0", "1.1"]),
     ("open", "odbl", ["open database licen[sc]e", "open data commons open database licen[sc]e"], ["1.0"]),
 ]
+#: Short names, which also stand in SPDX identifiers, by label: keyword and pattern. Some mean a license only
+#: with a version, and "PHP 3.0" only as an identifier.
+SHORT = {"gpl": (" gpl", "gpl"), "lgpl": (" lgpl", "lgpl"), "agpl": (" agpl", "agpl"), "gfdl": (" gfdl", "gfdl")}
+SHORT |= {"cddl": (" cddl", "cddl"), "eupl": (" eupl", "eupl"), "odbl": (" odbl", "odbl")}
+SHORT_WITH_VERSION = {x: (f" {x}", x) for x in ("apache", "mpl", "epl", "bsl", "artistic", "afl", "osl", "zpl", "ofl")}
+SHORT_WITH_VERSION["php"] = ("spdx", "spdx license identifier php")
 #: Creative Commons terms as written in short and in full.
 CC_TERMS = {
     "by": "attribution",
@@ -67,6 +73,9 @@ SINGLE = [
     ("public", "public-domain", "(?:released into|dedicated to|in) the public domain"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("rights", "all-rights-reserved", "all rights reserved"),
+    ("bsd", "bsd-2-clause", "bsd 2 clause"),
+    ("bsd", "bsd-3-clause", "bsd 3 clause"),
+    *[("spdx", label, f"spdx license identifier {label}") for label in ("mit", "isc", "zlib", "unlicense")],
     ("spdx", "spdx", "spdx license identifier \\S+"),
 ]
 
@@ -74,15 +83,17 @@ WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: A text without any of these holds no rule's words.
 GATE = r"licen[sc]e|cc[^a-z0-9]|cc0|copyright|permission|redistribution|public[^a-z0-9]+domain|rights|gnu|spdx|creative"
+GATE += r"|gpl|gfdl|cddl|eupl|odbl|bsd|(?:apache|[me]pl|bsl|artistic|afl|osl|zpl|ofl)[\x00-\x2F\x3A-\x60\x7B-\x7F]*(?:v|version)?[\x00-\x2F\x3A-\x60\x7B-\x7F]*[0-9]"
 
 
 def rules() -> list[tuple[int, str, str, str, float]]:
     """All rules as (priority, keyword, label, pattern, confidence), the most specific first."""
     found = []
     for keyword, label, names, versions in FAMILIES:
-        for name, version in product(names, versions):
+        short = [x[label] for x in (SHORT, SHORT_WITH_VERSION) if label in x]
+        for (keyword, name), version in product([*((keyword, name) for name in names), *short], versions):
             number = version.removesuffix(".0").replace(".", " ")
-            written = f"{name}(?: v| version|,)* ?{number}(?: 0)?(?! [0-9])"
+            written = f"{name}(?: ?v| version|,)* ?{number}(?: 0)?(?! [0-9])"
             found.append((keyword, f"{label}-{version}-or-later", f"{written} or (?:at your option )?(?:any )?(?:later|newer)(?: version)?", 1.0))
             found.append((keyword, f"{label}-{version}-only", f"{written} only", 1.0))
             found.append((keyword, f"{label}-{version}", written, 0.95))
@@ -92,6 +103,7 @@ def rules() -> list[tuple[int, str, str, str, float]]:
         found.append(("creative", label, f"creative commons {full} {number}(?: international| unported| generic)?(?: public)?(?: licen[sc]e)?", 1.0))
     found += [("cc", f"cc-{short.replace(' ', '-')}", f"cc {short}", 0.7) for short in reversed(CC_TERMS)]
     found += [(keyword, label, name, 0.8) for keyword, label, names, _ in FAMILIES for name in names]
+    found += [(keyword, label, name, 0.7) for label, (keyword, name) in SHORT.items()]
     found += [(keyword, label, pattern, 0.8) for keyword, label, pattern in SINGLE]
     return [(i, keyword, label, f"(?<= )(?:{pattern})(?= )", sure) for i, (keyword, label, pattern, sure) in enumerate(found)]
 

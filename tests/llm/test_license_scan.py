@@ -43,3 +43,24 @@ def test_the_most_specific_rule_wins(spark):
     assert found[9] == ["cc-by-sa-4.0"] and set(found[7]) == {"cc-by-nc-4.0"}
     assert found[2] == found[8] == found[0] == []
     assert len(scan.rules()) > 200
+
+
+def test_short_names_and_identifiers(spark):
+    expected = {  # made-up notices
+        "GPLv3": ["gpl-3.0"],
+        "under GNU GPLv2 or later": ["gpl-2.0-or-later"],
+        "LGPL-2.1": ["lgpl-2.1"],
+        "(Apache-2.0)": ["apache-2.0"],
+        "Apache 2.0": ["apache-2.0"],
+        "MPL-2.0": ["mpl-2.0"],
+        "BSD-3-Clause": ["bsd-3-clause"],
+        "released under the AGPL": ["agpl"],
+        "SPDX-License-Identifier: Apache-2.0": ["apache-2.0", "spdx"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0-only", "spdx"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: PHP-3.01": ["php-3.01"],
+        "a simple example 2, an apache helicopter, PHP 3.0 and Apache 2.4": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.text: sorted(n.label for n in r.licenses.found) for r in scan.scan_licenses(docs).collect()}
+    assert found == expected

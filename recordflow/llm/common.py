@@ -38,6 +38,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def row_key() -> Column:
+    """Tells a document apart when it is read again, also where ids repeat. Orders by id, with none last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``doc``, the whole row: other columns can't clash with an operator's own."""
     return docs.select("doc_id", "text", F.struct("*").alias("doc"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import let, packed, stage, table, words
+from recordflow.llm.common import let, packed, row_key, stage, table, words
 from recordflow.operators.records import evaluate_once
 
 CONTAINED_PERCENT = 80
@@ -80,5 +80,8 @@ def leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in which no benchmark item is found."""
-    leaks = stage(find_items(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return packed(docs).join(leaks, "doc_id", "left_anti").select("doc.*")
+    rows = packed(docs).withColumn("row", row_key())
+    # Named by row, so that another text under the same id stays.
+    found = find_items(rows.select(F.col("row").alias("doc_id"), "text"), table(spark, tables_dir, "benchmark"))
+    leaks = stage(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return rows.join(leaks, "row", "left_anti").select("doc.*")

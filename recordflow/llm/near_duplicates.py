@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import packed, stage, table
+from recordflow.llm.common import packed, row_key, stage, table
 from recordflow.llm.linking import SIGNED, link
 from recordflow.llm.signatures import Signer, content_key, most_differing_bits, word_shingles
 
@@ -23,10 +23,11 @@ BANDS, ROWS = 24, 5
 SIMILAR_PERCENT = 80
 #: Words of a shingle in the report, and where documents are dropped: longer ones spare texts that only share phrases.
 REPORT_WORDS, DROP_WORDS = 2, 5
+ROW = "row struct<unnamed: boolean, doc_id: long, content: long>"
 
 
 def sign_documents(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id`` and the signed shingle set of each document; without words, size 0 and no bands."""
+    """``row``, its key, and the signed shingle set of each document; without words, size 0 and no bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(BANDS, ROWS)
@@ -40,11 +41,11 @@ def sign_documents(docs: DataFrame, length: int) -> DataFrame:
                 bands.append(buckets)
                 sketches.append(sketch)
             ends = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
-            columns = [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64())]
+            columns = [batch.column("row"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64())]
             columns += [pa.ListArray.from_arrays(ends, np.concatenate(bands)), *map(pa.array, np.array(sketches).T)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n", "bands", "s0", "s1", "s2", "s3"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "key", "n", "bands", "s0", "s1", "s2", "s3"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {SIGNED}")
+    return docs.select(row_key().alias("row"), "text").mapInArrow(run, f"{ROW}, {SIGNED}")
 
 
 def shingle_sets(docs: DataFrame, length: int) -> DataFrame:
@@ -64,32 +65,38 @@ def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document, by shingles of ``length`` words.
 
     ``component_id`` is the smallest id in the document's group, its own if it has no
-    near duplicate. Null and blank texts are in no group; rows that repeat an id are
-    documents of their own. ``docs`` is read twice.
+    near duplicate. ``row`` is the document's key and ``stays`` that of the one its group
+    keeps. Null and blank texts are in no group; different texts under one id are documents
+    of their own. ``docs`` is read twice.
     """
     signed = stage(sign_documents(docs, length), "signed")
     units = signed.filter("n > 0").dropDuplicates(["key"])
-    first = signed.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    first = signed.filter("n > 0").groupBy("key").agg(F.min("row").alias("row"))
 
     def sets_of(keys: DataFrame) -> DataFrame:
-        ids = stage(first.join(keys, "key").select("doc_id").distinct(), "ids")
-        return shingle_sets(docs.join(ids, "doc_id"), length).join(keys, "key").dropDuplicates(["key"])
+        rows = stage(first.join(keys, "key").select("row").distinct(), "rows")
+        return shingle_sets(docs.select(row_key().alias("row"), "text").join(rows, "row"), length).join(keys, "key").dropDuplicates(["key"])
 
     groups = link(units, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100))
-    labelled = first.join(groups, first.key == groups.node, "left").select("key", "doc_id", F.coalesce("label", "key").alias("label"))
-    least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    placed = labelled.join(least, "label").select("key", "component_id")
-    alone = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return signed.join(placed, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), alone.alias("component_id"))
+    labelled = first.join(groups, first.key == groups.node, "left").select("key", "row", F.coalesce("label", "key").alias("label"))
+    least = labelled.groupBy("label").agg(F.min("row").alias("stays"))
+    placed = labelled.join(least, "label").select("key", "stays")
+    found = signed.join(placed, "key", "left").select("row", "n", F.coalesce("stays", "row").alias("stays"))
+    return found.select("row.doc_id", F.col("n").alias("n_shingles"), F.col("stays.doc_id").alias("component_id"), "row", "stays")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of every document, and whether it is the one its group keeps."""
     groups = near_duplicates(table(spark, tables_dir, "documents"), REPORT_WORDS)
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("row") == F.col("stays")).alias("kept"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without the near duplicates of a document with a smaller id."""
-    extra = near_duplicates(docs, DROP_WORDS).filter("doc_id != component_id").select("doc_id")
-    return packed(docs).join(extra, "doc_id", "left_anti").select("doc.*")
+    """One document of each group, the one with the smallest id; of rows alike in id and text, one stays."""
+    counted = near_duplicates(docs, DROP_WORDS).groupBy("row", "stays").count()
+    others = stage(counted.filter("row != stays OR count > 1"), "others")
+    rows = packed(docs).select(row_key().alias("row"), "doc")
+    single = rows.join(others.select("row"), "row", "left_anti")
+    # Only the few rows that occur again are shuffled whole.
+    repeated = rows.join(others.filter("row = stays").select("row"), "row", "left_semi").dropDuplicates(["row"])
+    return single.union(repeated).select("doc.*")

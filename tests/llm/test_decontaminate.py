@@ -25,6 +25,6 @@ def test_leaks_equal_a_search_by_hand(spark):
 
 def test_documents_without_leaks_stay(spark, tmp_path):
     spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    rows = [(1, "so ONE two three four five six it is", 3), (2, "one two three four", 4), (None, None, None), (2, "one two three four", 4)]
+    rows = [(1, "so ONE two three four five six it is", 3), (2, "one two three four", 4), (None, None, None), (2, "one two three four", 4), (1, "another text", 5)]
     left = drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string, item_id int"), str(tmp_path))
-    assert left.columns == ["doc_id", "text", "item_id"] and left.count() == 3
+    assert left.columns == ["doc_id", "text", "item_id"] and left.count() == 4

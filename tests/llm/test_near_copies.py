@@ -57,11 +57,17 @@ def test_texts_that_only_share_word_pairs_both_stay(spark):
 def test_no_documents_and_repeated_rows(spark):
     docs = spark.createDataFrame([(3, "a b c", "x"), (3, "a b c", "x"), (None, "q r s", None)], "doc_id long, text string, key string")
     assert near_duplicates.near_duplicates(docs.limit(0), 2).count() == 0
-    assert near_duplicates.keep_one_per_group(spark, docs, "").count() == 3
+    assert near_duplicates.keep_one_per_group(spark, docs, "").count() == 2
     assert line_dedup.drop_repeated_lines(spark, docs.limit(0), "").count() == 0
     assert line_dedup.drop_repeated_lines(spark, docs, "").columns == ["doc_id", "text", "key"]
 
 
+def test_another_text_under_the_same_id_stays(spark):
+    copy, own = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, copy), (2, copy), (2, own), (2, own), (None, copy)], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.keep_one_per_group(spark, docs, "").collect())) == [(1, copy), (2, own)]
+
+
 def test_first_of_similar_lines_stays(spark):
     long = "This made-up line is long enough to be compared with the other lines of the corpus, and it says little."
     near = long.replace("says", "said")

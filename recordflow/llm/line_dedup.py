@@ -20,7 +20,7 @@ from recordflow.llm.common import packed, stage, table
 from recordflow.llm.linking import SIGNED, link
 from recordflow.llm.signatures import LOWER, Signer, mix, most_differing_bits
 
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 20, 4
 SIMILAR_PERCENT = 80
 #: Bytes of a shingle: as many as one machine word holds.
 SHINGLE = 8

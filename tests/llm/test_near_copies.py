@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from recordflow.llm import line_dedup, near_duplicates
 from recordflow.llm.components import components
+from recordflow.llm.signatures import Signer
 
 
 def groups_by_hand(sets, percent=80):
@@ -76,6 +78,14 @@ def test_first_of_similar_lines_stays(spark):
     assert {r.doc_id: (r.text, r.removed) for r in cut.collect()} == {1: (rows[0][1], 0), 2: ("", 3), 3: (None, 0), 4: ("", 1), 5: ("", 0)}
 
 
+def test_hardly_a_pair_of_similar_lines_shares_no_bucket():
+    rng = np.random.default_rng(5)
+    shared, own = (rng.integers(0, 1 << 63, (20_000, n), np.uint64) * np.uint64(2) for n in (8, 2))  # 8 of 10 are shared
+    signer, begins = Signer(line_dedup.BANDS, line_dedup.ROWS), np.arange(20_000) * 9
+    a, b = (signer.fold(signer.samples(np.hstack([shared, own[:, i : i + 1]]).ravel(), begins))[0] for i in (0, 1))
+    assert (a != b).all(axis=1).sum() < 10
+
+
 def test_short_lines_count_as_copies(spark):
     rows = [(1, "Read more\n}\nab\n \n"), (2, "}\nREAD MORE\n\n \nabc\nx"), (3, "x\nab\né")]
     cut = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -7,7 +7,7 @@ its smallest shingle hashes: one more than the number of shingles that a documen
 A document that contains enough of an item then has at least one of them, so no leak is
 missed. Candidates are confirmed on the full shingle sets.
 
-Items with fewer than five words have no shingle and are found nowhere.
+An item with fewer than five words is one shingle, looked up among document shingles of its length.
 """
 
 from __future__ import annotations
@@ -19,26 +19,39 @@ from recordflow.llm.common import let, packed, row_key, stage, table, words
 from recordflow.operators.records import evaluate_once
 
 CONTAINED_PERCENT = 80
+#: Words of a shingle.
+LENGTH = 5
 #: Size of the table that tells which shingles to look up, the same for any number of items.
 PLACES = 1 << 16
 
 
-def shingles(text: Column) -> Column:
-    """Distinct hashes of a text's five-word shingles, in lower case."""
+def shingles(text: Column, lengths: list[int]) -> Column:
+    """Distinct hashes of a text's shingles of each of these ``lengths`` in words, in lower case."""
 
     def hashed(w: Column) -> Column:
-        starts = F.slice(w, 1, F.greatest(F.size(w) - 4, F.lit(0)))
-        return F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, 5)]))
+        def of_length(n: int) -> Column:
+            starts = F.slice(w, 1, F.greatest(F.size(w) - n + 1, F.lit(0)))
+            return F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, n)]))
+
+        return F.concat(*map(of_length, lengths))
 
     return F.array_distinct(let(words(F.lower(text)), hashed))
 
 
+def item_shingles(text: Column) -> Column:
+    """Distinct hashes of an item's five-word shingles, or of all its words if they are fewer."""
+    n = F.size(words(F.lower(text)))
+    short = [F.when(n == k, shingles(text, [k])) for k in range(1, LENGTH)]
+    return F.coalesce(*short, shingles(text, [LENGTH]))
+
+
 def sketch_items(items: DataFrame) -> DataFrame:
-    """``item_id``, its shingles ``wanted``, and ``h``, a row for each hash that represents the item."""
-    sized = items.select("item_id", shingles(F.col("text")).alias("wanted")).filter("size(wanted) > 0")
+    """``item_id``, its number of words ``length`` up to five, its shingles ``wanted``, and ``h``, a row for each hash that represents the item."""
+    length = F.least(F.size(words(F.lower("text"))), F.lit(LENGTH)).alias("length")
+    sized = items.select("item_id", length, item_shingles(F.col("text")).alias("wanted")).filter("size(wanted) > 0")
     enough = F.floor(F.size("wanted") * (100 - CONTAINED_PERCENT) / 100).cast("int") + 1
     size_class = F.floor(F.log2(F.size("wanted"))).cast("int").alias("size_class")
-    return sized.select("item_id", "wanted", size_class, F.explode(F.slice(F.sort_array("wanted"), 1, enough)).alias("h"))
+    return sized.select("item_id", "length", "wanted", size_class, F.explode(F.slice(F.sort_array("wanted"), 1, enough)).alias("h"))
 
 
 def marked_places(sketches: DataFrame) -> DataFrame:
@@ -54,17 +67,18 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     Spark broadcasts the sketches where their stored size allows, and shuffles otherwise.
     """
     sketches = stage(sketch_items(items), "sketches")
+    lengths = sorted({LENGTH, *(r.length for r in sketches.select("length").distinct().collect())})
     # Only shingles whose hash falls on a marked place can be in a sketch; the others aren't looked up.
     marks = F.broadcast(stage(marked_places(sketches), "marks"))
     marked = docs.select("doc_id", "text").join(marks, F.lit(True), "left")
-    sought = F.filter(shingles(F.col("text")), lambda h: F.get("marks", F.pmod(h, F.lit(PLACES)).cast("int")))
+    sought = F.filter(shingles(F.col("text"), lengths), lambda h: F.get("marks", F.pmod(h, F.lit(PLACES)).cast("int")))
     once = evaluate_once(marked, {"n": F.size(words(F.col("text"))), "sought": sought}, keep=["doc_id"])
     looked_up = once.select("doc_id", "n", F.explode("sought").alias("h"))
     hits = looked_up.join(sketches.select("h", "item_id", "size_class"), "h").filter("n >= 0.8 * power(2, size_class)")
     hits = stage(hits.select("doc_id", "item_id").distinct(), "hits")
 
     texts = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
-    held = texts.select("doc_id", shingles(F.col("text")).alias("held"))
+    held = texts.select("doc_id", shingles(F.col("text"), lengths).alias("held"))
     wanted = sketches.select("item_id", "wanted").dropDuplicates(["item_id", "wanted"])
     both = F.size(F.array_intersect("wanted", "held"))
     found = hits.join(held, "doc_id").join(wanted, "item_id")

@@ -8,15 +8,20 @@ from recordflow.llm.decontaminate import drop_leaks, find_items
 def test_leaks_equal_a_search_by_hand(spark):
     rng = random.Random(2)
     word = lambda: f"w{rng.randrange(10**6)}"
-    items = [(i, " ".join(word() for _ in range(rng.choice([3, 5, 6, 12, 40])))) for i in range(40)] + [(40, None), (41, "")]
+    items = [(i, " ".join(word() for _ in range(rng.choice([1, 3, 5, 6, 12, 40])))) for i in range(40)] + [(40, None), (41, "")]
     texts = [None, ""]
     for i in range(60):  # made-up documents that hold an item, some with words changed
         inside = items[i % 40][1].split()
         for _ in range(i % 4):
             inside[rng.randrange(len(inside))] = word()
         texts.append(" ".join([word() for _ in range(rng.choice([0, 30, 3000]))] + inside + [word() for _ in range(20)]).upper())
-    cut = lambda t: {tuple(w[i : i + 5]) for w in [(t or "").lower().split()] for i in range(len(w) - 4)}
-    expected = {(d, i) for d, t in enumerate(texts) for i, x in items if cut(x) and len(cut(x) & cut(t)) >= 0.8 * len(cut(x))}
+    cut = lambda t, n: {tuple(w[i : i + n]) for w in [(t or "").lower().split()] for i in range(len(w) - n + 1)}
+    held = {n: [cut(t, n) for t in texts] for n in range(1, 6)}
+    expected = set()
+    for i, x in items:
+        n = min(5, len((x or "").split()))
+        expected |= {(d, i) for d in range(len(texts)) if n and len(cut(x, n) & held[n][d]) >= 0.8 * len(cut(x, n))}
+    assert any(len(items[i][1].split()) < 5 for _, i in expected)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     table = spark.createDataFrame(items, "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_items(docs, table).collect()} == expected and len(expected) > 10

@@ -2,8 +2,6 @@
 
 from recordflow.functions.json import (
     is_json_object,
-    json_array_size,
-    json_object_size,
     to_json_keep_nulls,
 )
 from recordflow.functions.random import (
@@ -24,8 +22,6 @@ __all__ = [
     "derive_username",
     "extract_leading_digits",
     "is_json_object",
-    "json_array_size",
-    "json_object_size",
     "random_birth_date",
     "random_choice",
     "random_digits",

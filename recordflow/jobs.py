@@ -164,7 +164,7 @@ def run_drop_empty_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_explode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record of the responses that carry data."""
-    return explode_records(drop_empty_responses(read_table(spark, tables_dir, "api_responses")))
+    return explode_records(read_table(spark, tables_dir, "api_responses"))
 
 
 def run_collect_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

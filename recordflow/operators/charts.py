@@ -30,7 +30,7 @@ def artist_chart_summary(messages: DataFrame) -> DataFrame:
         },
         keep=("partition", "offset", "value"),
     )
-    entries = parsed.select("partition", "offset", "artist", whole_record(F.col("parsed"), text).alias("entry"))
+    entries = parsed.select("partition", "offset", "artist", whole_record(F.col("parsed"), text, fields).alias("entry"))
     # Copies of a position are identical rows: a distinct dedupes them with a hash aggregate.
     once = entries.distinct()
     return once.groupBy("artist").agg(
@@ -52,7 +52,7 @@ def chart_country_reach(messages: DataFrame, top: int = 10) -> DataFrame:
     fields = T.StructType([CHART_SCHEMA[c] for c in CHART_COUNTRIES])
     text = F.col("value").cast("string")
     parsed = evaluate_once(messages, {"parsed": parse_record(text, fields)}, keep=("partition", "offset", "value"))
-    entries = parsed.select("partition", "offset", whole_record(F.col("parsed"), text).alias("entry")).distinct()
+    entries = parsed.select("partition", "offset", whole_record(F.col("parsed"), text, fields).alias("entry")).distinct()
     wide = entries.select(*[F.col(f"entry.{c}").alias(c) for c in CHART_COUNTRIES])
     long = wide.unpivot([], list(CHART_COUNTRIES), "country_code", "position").filter(F.col("position").isNotNull())
     return long.groupBy("country_code").agg(
@@ -70,7 +70,7 @@ entries AS (
          lower(regexp_replace(key, '^[\s\p{{Zs}}]+|[\s\p{{Zs}}]+$', '', 'g')) AS artist,
          {sql_field("o", ["Pos"], T.IntegerType())} AS pos,
          {sql_field("o", ["Pts"], T.IntegerType())} AS pts,
-         {sql_field("o", ["Artist and Title"], T.StringType())} AS title
+         {sql_field("o", ["Artist and Title"], T.StringType(), scalar_only=True)} AS title
   FROM objects
 )
 SELECT artist, count(*) AS entries, min(pos) AS best_position, CAST(sum(pts) AS BIGINT) AS total_points,

@@ -32,7 +32,7 @@ def duplicate_user_records(messages: DataFrame) -> DataFrame:
         keep=("partition", "offset", "value"),
     )
     positioned = parsed.select(
-        "partition", "offset", "digest", whole_record(F.col("parsed"), text)["uid"].alias("uid")
+        "partition", "offset", "digest", whole_record(F.col("parsed"), text, uid_schema)["uid"].alias("uid")
     ).filter(F.col("uid").isNotNull())
     # Copies of a position are identical rows, so a plain distinct dedupes positions with a
     # hash aggregate (dropDuplicates would keep first() of each column and sort).

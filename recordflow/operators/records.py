@@ -7,15 +7,17 @@ and text that is not one JSON object gives a record whose every field is NULL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.functions.json import is_json_object
+from recordflow.functions.json import FLAG, holds_one, is_json_object, quote_fractions, read_one, tag_values, the_one
 from recordflow.operators.messages import decode_key_value, decode_value, expand_struct
-from recordflow.schemas import CHART_COLUMN_NAMES, CHART_SCHEMA, USER_SCHEMA, USER_SCHEMA_FULL, wire_schema
+from recordflow.schemas import CHART_COLUMN_NAMES, CHART_SCHEMA, SCALAR_ONLY, USER_SCHEMA, USER_SCHEMA_FULL, wire_schema
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -29,63 +31,106 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-# Field of a flagged parse that holds the text of a record in which something failed:
-# a field that did not convert, or a text that is not one complete object.
-FLAG = "__flagged"
+def parse_record(text: Column | str, schema: T.StructType) -> Column:
+    """The JSON parse of ``text`` under ``schema``, for ``whole_record`` and ``misfits``; dates are still text."""
+    return read_one(text, wire_schema(schema))
 
-# Reader options of every record parse: flag failed records, and take only real JSON
-# numbers for doubles (the reader would otherwise turn "NaN" or "Infinity" into one).
-READER_OPTIONS = {"columnNameOfCorruptRecord": FLAG, "allowNonNumericNumbers": "false"}
 
+def is_scalar_only(field: T.StructField) -> bool:
+    """Whether a text field takes nothing but a string or a number."""
+    return bool(field.metadata.get(SCALAR_ONLY))
 
-def parse_record(text: Column | str, schema: T.StructType) -> Column:
-    """The JSON parse of ``text`` under ``schema`` (dates still text), with the ``FLAG`` field.
 
-    The reader keeps the fields it converted even when it stops early, so a cut-off
-    text can come back half filled; the flag marks such records for ``whole_record``.
-    """
-    c = F.col(text) if isinstance(text, str) else text
-    flagged = T.StructType(wire_schema(schema).fields + [T.StructField(FLAG, T.StringType())])
-    return F.from_json(c, flagged, READER_OPTIONS)
+# Stands between the text fields of a record where they are looked through in one go.
+_BETWEEN = "\x01"
+# What the reader makes of a number with a fraction or exponent in a text field.
+_REWRITTEN = rf"{_BETWEEN}-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?(?:{_BETWEEN}|$)"
+_NESTED = rf"{_BETWEEN}[\[{{]"
 
 
-# The white space JSON allows between tokens.
-JSON_SPACE = " \t\r\n"
+def _texts(record: Column, schema: T.StructType, skip: frozenset = frozenset(), tag: str = "") -> list[Column]:
+    """The text fields of a record at any depth, but for the top-level ones in ``skip``."""
+    found = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            found += _texts(record[tag + f.name], f.dataType, tag=tag)
+        elif isinstance(f.dataType, T.StringType) and f.name not in skip:
+            found.append(record[tag + f.name])
+    return found
 
 
-def opens_object(text: Column) -> Column:
-    """The text starts with an opening brace, white space aside (trimmed only when it does not start with one)."""
-    return F.when(text.startswith("{"), F.lit(True)).otherwise(F.ltrim(text, F.lit(JSON_SPACE)).startswith("{"))
+def _joined(texts: list[Column]) -> Column:
+    return F.concat_ws(_BETWEEN, F.lit(""), *texts)
 
 
-def closes_object(text: Column) -> Column:
-    """The text ends with a closing brace, white space aside, as one complete object does.
+def _finished(record: Column, schema: T.StructType, text: Column | str, doubles: Column | None = None) -> Column:
+    """A parsed record with its dates checked and its number-or-text fields held to that.
 
-    The reader stops after the first object and ignores what follows, so trailing text
-    (``{"a": 1} x``) is caught here.
+    With ``doubles``, a parse of the same text without quotes around its fractional numbers,
+    such numbers and the text of nested values come from there.
     """
-    return F.when(text.endswith("}"), F.lit(True)).otherwise(F.rtrim(text, F.lit(JSON_SPACE)).endswith("}"))
+    fields = []
+    for f in schema.fields:
+        value, source = record[f.name], None if doubles is None else doubles[f.name]
+        if isinstance(f.dataType, T.DateType):
+            value = strict_date(value)
+        elif isinstance(f.dataType, T.DoubleType) and source is not None:
+            value = source
+        elif isinstance(f.dataType, T.StringType) and source is not None and not is_scalar_only(f):
+            value = F.when(source.rlike(r"^[\[{]"), source).otherwise(value)
+        elif isinstance(f.dataType, T.StructType) and source is not None:
+            value = F.when(value.isNotNull(), _finished(value, f.dataType, text, source))
+        elif is_scalar_only(f):
+            kind = _with_kinds(text, T.StructType([f]), lambda r: r[f"s{f.name}"].rlike("^(?:s|n[-0-9])"))
+            value = F.when(~value.rlike(r"^(?:[\[{]|true$|false$)") | kind, value)
+        fields.append(value.alias(f.name))
+    return F.struct(*fields)
+
+
+def _tagged_schema(schema: T.StructType) -> T.StructType:
+    """The schema under which ``tag_values`` text is read: every value is a string, names start with ``s``."""
+    fields = [(f.name, _tagged_schema(f.dataType) if isinstance(f.dataType, T.StructType) else T.StringType()) for f in schema.fields]
+    return T.StructType([T.StructField(f"s{name}", dtype) for name, dtype in fields])
 
 
-def whole_record(parsed: Column, text: Column | str) -> Column:
-    """The flagged parse without its flag; NULL when the text is not one complete JSON object.
+def _with_kinds(text: Column | str, schema: T.StructType, body: Callable[[Column], Column]) -> Column:
+    """``body`` of the record of tagged values, which is read once."""
+    return F.transform(F.array(the_one(read_one(tag_values(text), _tagged_schema(schema)))), body)[0]
 
-    Only flagged records are scanned again to tell a mistyped object (kept, with its
-    failed fields NULL) from a cut-off or non-object text (dropped whole); a text with
-    anything after its closing brace is dropped too.
+
+def whole_record(parsed: Column, text: Column | str, schema: T.StructType) -> Column:
+    """The record of a parsed text, with checked dates; NULL when the text is not one complete JSON object.
+
+    The reader rewrites numbers with a fraction in text fields (1e2 becomes 100.0). The few
+    texts with a field that looks so are read again with such numbers in quotes.
     """
-    c = F.col(text) if isinstance(text, str) else text
-    broken = (parsed[FLAG].isNotNull() & ~is_json_object(c)) | ~closes_object(c)
-    return F.when(~broken, parsed.dropFields(FLAG))
+    first = the_one(parsed)
+    again = F.array(the_one(read_one(quote_fractions(text), wire_schema(schema))))
+    again = F.transform(again, lambda r: _finished(r, schema, text, first))[0]
+    rewritten = _joined(_texts(first, schema)).rlike(_REWRITTEN)
+    return F.when(holds_one(parsed, text) & first.isNotNull(), F.when(rewritten, again).otherwise(_finished(first, schema, text)))
 
 
-def finish_record(parsed: Column, schema: T.StructType) -> Column:
-    """Turn the date fields of a parsed record from text into checked dates."""
-    out = parsed
+def misfits(parsed: Column, text: Column | str, schema: T.StructType, skip: Iterable[str] = ()) -> Column:
+    """Whether a field of a parsed object is present and not null but doesn't fit its type.
+
+    Top-level fields in ``skip`` never count; ``parsed`` must have read them as text. Text
+    fields that may hold an object or array, which the reader turned into text, are read
+    again with their kinds.
+    """
+    skip, first = frozenset(skip), the_one(parsed)
+    found = [parsed[FLAG].isNotNull()]
     for f in schema.fields:
-        if isinstance(f.dataType, T.DateType):
-            out = out.withField(f.name, strict_date(parsed[f.name]))
-    return out
+        if isinstance(f.dataType, T.DateType) and f.name not in skip:
+            found.append(first[f.name].isNotNull() & strict_date(first[f.name]).isNull())
+    loose = [f for f in schema.fields if not is_scalar_only(f)]
+    nested = _with_kinds(text, schema, lambda r: _joined(_texts(r, T.StructType(loose), skip, "s")).rlike(_NESTED))
+    found.append(_joined(_texts(first, schema, skip)).rlike(_NESTED) & nested)
+    scalar = [f.name for f in schema.fields if is_scalar_only(f) and f.name not in skip]
+    if scalar:
+        unfit = _with_kinds(text, schema, lambda r: _joined([r[f"s{n}"] for n in scalar]).rlike(rf"{_BETWEEN}(?:[\[{{]|n[tf])"))
+        found.append(_joined([first[n] for n in scalar]).rlike(rf"{_BETWEEN}(?:[\[{{]|true|false)") & unfit)
+    return F.coalesce(reduce(or_, found), F.lit(False))
 
 
 def evaluate_once(df: DataFrame, columns: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
@@ -111,10 +156,7 @@ def parse_json_records(
     """
     raw, carried = "__parsed", "__text"
     parsed = df.select(*[F.col(k) for k in keep], F.col(text).alias(carried), parse_record(text, schema).alias(raw))
-    # Dates are checked on the flagged parse before broken records are dropped, so the
-    # object scan of whole_record stays in one conditional branch and runs for flagged rows only.
-    record = whole_record(finish_record(F.col(raw), schema), F.col(carried))
-    return parsed.select(*[F.col(k) for k in keep], record.alias(out))
+    return parsed.select(*[F.col(k) for k in keep], whole_record(F.col(raw), F.col(carried), schema).alias(out))
 
 
 def parse_user_json(
@@ -127,8 +169,9 @@ def parse_user_json(
     """User records from decoded message text, as flat top-level columns of ``schema``.
 
     ``id`` takes a JSON integer in 32-bit range; ``date_of_birth`` a real calendar date
-    written ``yyyy-MM-dd``; string fields a JSON string, or a number's text; struct
-    fields must be JSON objects. Anything else in a field gives NULL there only.
+    written ``yyyy-MM-dd``; string fields a JSON string, or a number's or boolean's text, and
+    keep an object or array as compact JSON text; struct fields must be JSON objects.
+    Anything else in a field gives NULL there only. Of a repeated field the last value that fits counts.
     With ``corrupt_col``, a last column of that name holds the text of every message
     that is not one JSON object (NULL, empty and cut-off values included), whose row is
     otherwise all NULL.
@@ -184,7 +227,7 @@ def json_path(names: Sequence[str]) -> str:
     return "'$" + "".join(f'."{n}"' for n in names) + "'"
 
 
-def sql_field(obj: str, names: Sequence[str], dtype: T.DataType) -> str:
+def sql_field(obj: str, names: Sequence[str], dtype: T.DataType, scalar_only: bool = False) -> str:
     """DuckDB expression for the field at ``names`` of JSON object ``obj``, by the parser's rules."""
     p = json_path(names)
     kind = f"json_type({obj}, {p})"
@@ -197,7 +240,8 @@ def sql_field(obj: str, names: Sequence[str], dtype: T.DataType) -> str:
             f"THEN CAST({text} AS {target}) END"
         )
     if isinstance(dtype, T.StringType):
-        return f"CASE WHEN {kind} IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN {text} END"
+        kept = f"{kind} IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')" if scalar_only else f"{kind} <> 'NULL'"
+        return f"CASE WHEN {kept} THEN {text} END"
     if isinstance(dtype, T.DoubleType):
         return f"CASE WHEN {kind} IN {_NUMBER} THEN CAST({text} AS DOUBLE) END"
     if isinstance(dtype, T.DateType):
@@ -225,9 +269,13 @@ def sql_objects(table: str, carried: Sequence[tuple[str, str]] = ()) -> str:
     )
 
 
+def sql_top_field(field: T.StructField) -> str:
+    return sql_field("o", [field.name], field.dataType, is_scalar_only(field))
+
+
 def sql_record_columns(schema: T.StructType, names: dict | None = None) -> str:
     names = names or {}
-    return ", ".join(f'{sql_field("o", [f.name], f.dataType)} AS "{names.get(f.name, f.name)}"' for f in schema.fields)
+    return ", ".join(f'{sql_top_field(f)} AS "{names.get(f.name, f.name)}"' for f in schema.fields)
 
 
 CHART_KEY = [("decode(key)", "key")]
@@ -270,7 +318,7 @@ def chart_table_sql(peak_as_text: bool = False) -> str:
             peak = _PEAK_TEXT if peak_as_text else f"CAST({sql_field('o', ['Peak'], f.dataType)} AS VARCHAR)"
             cols.append(f"regexp_extract({peak}, '^[0-9]+') AS \"Peak\"")
         else:
-            cols.append(f'{sql_field("o", [f.name], f.dataType)} AS "{names.get(f.name, f.name)}"')
+            cols.append(f'{sql_top_field(f)} AS "{names.get(f.name, f.name)}"')
     return f"WITH {sql_objects('chart_messages', CHART_KEY)} SELECT key, {', '.join(cols)} FROM objects"
 
 

@@ -4,59 +4,69 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from recordflow.functions.json import is_one_json_value, json_array_size, json_object_size
+from recordflow.functions.json import holds_one, read_one, tag_values, the_one
+from recordflow.operators.records import evaluate_once
 
+_TEXTS = T.ArrayType(T.StringType())
+JSON_SPACE = " \t\r\n"
 
-def carries_data(body: str = "body", status: str = "status", error: str = "error"):
-    """The fetch succeeded and the body is a non-empty JSON array or object."""
-    b = F.col(body)
-    ok = F.col(error).isNull() & F.col(status).between(200, 299)
-    return F.coalesce(ok & is_one_json_value(b) & ((json_array_size(b) > 0) | (json_object_size(b) > 0)), F.lit(False))
 
+def _is_object(body: Column) -> Column:
+    return F.ltrim(body, F.lit(JSON_SPACE)).startswith("{")
 
-def drop_empty_responses(responses: DataFrame) -> DataFrame:
-    """Keep the responses that carry data; failed fetches, error statuses, [], {}, null and cut-off bodies go."""
-    return responses.filter(carries_data())
+
+def _with_quotes(text: Column, tag: Column) -> Column:
+    """JSON text of an element from its plain text and its tagged one, which tells strings from the rest."""
+    quoted = F.to_json(F.array(text))
+    return F.when(tag.isNull(), F.lit("null")).when(tag.startswith("s"), F.substr(quoted, F.lit(2), F.length(quoted) - 2)).otherwise(text)
+
+
+def _elements(body: Column, read: Column) -> Column:
+    """The elements of a body as JSON texts, from ``read``, its parse as an array of texts.
+
+    That parse gives objects, arrays, numbers and booleans as JSON, but strings without
+    their quotes. Bodies that may hold a bare string or null are read again with kinds.
+    """
+    texts = the_one(read)
+    unclear = body.contains('"{') | F.exists(texts, lambda x: F.coalesce(~x.startswith("{"), F.lit(True)))
+    tags = the_one(read_one(tag_values(body), _TEXTS))
+    return F.when(holds_one(read, body), F.when(unclear, F.zip_with(texts, tags, _with_quotes)).otherwise(texts))
 
 
-def _element_text(text: Column, element: Column) -> Column:
-    """JSON text of one array element from its two parses: plain text and variant.
+def _succeeded() -> Column:
+    return F.col("error").isNull() & F.col("status").between(200, 299)
 
-    The reader's text is valid JSON for objects, arrays, numbers and booleans, and
-    writes numbers as they were typed (7.0 stays a float); strings, whose plain text
-    lost its quotes, are written from the variant, and a JSON null as ``null``.
+
+def drop_empty_responses(responses: DataFrame) -> DataFrame:
+    """Keep the responses that carry data: a fetch that succeeded and a non-empty JSON array or object.
+
+    Failed fetches, error statuses, ``[]``, ``{}``, ``null``, scalars and bodies that are not
+    exactly one JSON value go.
     """
-    nested = F.try_variant_get(element, "$", "struct<>").isNotNull() | F.try_variant_get(
-        element, "$", "array<variant>"
-    ).isNotNull()
-    is_string = F.schema_of_variant(element) == F.lit("STRING")
-    return (
-        F.when(text.isNull(), F.lit("null"))
-        .when(nested, text)
-        .when(is_string, F.to_json(element))
-        .otherwise(text)
-    )
-
-
-def explode_records(responses: DataFrame, body: str = "body", keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
-    """One row per record: each array element, or the object body itself, as JSON text.
-
-    The element schema is not needed: the body is read as an array of texts and as an
-    array of variants, and each element keeps whichever gives its exact JSON, so nested
-    and null fields survive and string or number elements stay valid JSON.
-    ``record_index`` is the 0-based position in the array, 0 for an object.
+    body = F.col("body")
+    read = read_one(body, T.StringType())
+    nested = F.ltrim(body, F.lit(JSON_SPACE)).rlike(r"^[\[{]")
+    filled = nested & ~the_one(read).isin("[]", "{}") & holds_one(read, body)
+    return responses.filter(F.coalesce(_succeeded() & filled, F.lit(False)))
+
+
+def explode_records(responses: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
+    """One row per record of the responses that carry data, as JSON text; the others give none.
+
+    A record is an element of an array, whatever it holds, or a non-empty object itself.
+    ``record_index`` is its 0-based position in the array, 0 for an object. The element
+    schema is not needed, and a body is parsed once unless it may hold bare strings.
     """
-    b = F.when(is_one_json_value(body), F.col(body))
-    is_object = json_object_size(b) > 0
-    as_array = F.when(is_object, F.concat(F.lit("["), b, F.lit("]"))).when(json_array_size(b).isNotNull(), b)
-    texts = F.from_json(as_array, "array<string>")
-    elements = F.from_json(as_array, "array<variant>")
-    # A variant refuses objects with a repeated key; such bodies keep the plain texts.
-    records = F.coalesce(F.zip_with(texts, elements, _element_text), texts)
-    return responses.select(*[F.col(k) for k in keep], F.posexplode(records).alias("record_index", "record")).withColumn(
-        "record_index", F.col("record_index").cast("int")
-    )
+    body, array = F.col("body"), F.col("__array")
+    wanted = F.when(_succeeded(), F.when(_is_object(body), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body))
+    wrapped = responses.select(*keep, wanted.alias("__array"), _is_object(body).alias("__single"))
+    read = evaluate_once(wrapped, {"__read": read_one(array, _TEXTS)}, keep=[*keep, "__array", "__single"])
+    records = _elements(array, F.col("__read"))
+    records = F.when(~(F.col("__single") & (F.get(records, 0) == "{}")), records)
+    out = read.select(*keep, F.posexplode(records).alias("record_index", "record"))
+    return out.withColumn("record_index", F.col("record_index").cast("int"))
 
 
 # Reference SQL (DuckDB): the responses that carry data. Invalid bodies become NULL JSON first.

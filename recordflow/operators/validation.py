@@ -7,92 +7,34 @@ A message is bad with reason
 * ``bad_field`` when a field of the schema, matched by exact name, is present and not
   null but does not fit the type the parser gives it.
 
-One typed parse does most of the work: the JSON reader flags every record in which a
-field failed to convert (and every text that is not an object), while keeping the
-fields that did convert, so good messages land from the same parse. Dates are checked
-on their text. String fields must hold a JSON string or number; since the reader turns
-objects, arrays and booleans into text, a string whose text looks like one of those is
-checked against a variant parse of the message. That parse, and the scan that tells a
-cut-off object from a mistyped one, run only for the few rows that need them.
+The parse that lands the good messages also tells the bad ones, so a message is read once
+unless a field of it is in doubt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.functions.json import is_json_object
+from recordflow.functions.json import holds_one, the_one
 from recordflow.operators.records import (
-    FLAG,
-    READER_OPTIONS,
-    closes_object,
     evaluate_once,
-    finish_record,
+    is_scalar_only,
     json_path,
-    opens_object,
+    misfits,
+    parse_record,
     sql_field,
     sql_objects,
-    strict_date,
+    whole_record,
 )
-from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA, wire_schema
+from recordflow.schemas import CHART_SCHEMA, USER_SCHEMA
 
 REASONS = ("empty", "not_object", "bad_field")
 
 
-
-def _path(names: Iterable[str]) -> str:
-    return "$" + "".join(f"['{n}']" for n in names)
-
-
-def _kind_in(variant: Column, names: tuple[str, ...], kinds: tuple[str, ...]) -> Column:
-    """The JSON kind of the field at ``names`` is one of ``kinds`` (OBJECT, ARRAY, BOOLEAN, ...)."""
-    kind = F.schema_of_variant(F.variant_get(variant, _path(names), "variant"))
-    return reduce(lambda a, b: a | b, [kind.startswith(k) for k in kinds])
-
-
-def _string_leaves(checked: Column, schema: T.StructType, prefix: tuple[str, ...], skip: frozenset):
-    """(path, parsed text) of every string field of ``schema`` under ``prefix``."""
-    for f in schema.fields:
-        names = prefix + (f.name,)
-        if names in skip:
-            continue
-        if isinstance(f.dataType, T.StructType):
-            yield from _string_leaves(checked[f.name], f.dataType, names, skip)
-        elif isinstance(f.dataType, T.StringType):
-            yield names, checked[f.name]
-
-
-def _misfit_strings(text: Column, checked: Column, schema: T.StructType, skip: frozenset) -> Column:
-    """Some string field holds an object, an array or a boolean, which the reader turned into text.
-
-    A field is doubtful when its text looks like one of those; only messages with a
-    doubtful field are parsed as a variant, once, to read the fields' JSON kinds.
-    """
-    leaves = list(_string_leaves(checked, schema, (), skip))
-    if not leaves:
-        return F.lit(False)
-    doubtful = [leaf.startswith("{") | leaf.startswith("[") | leaf.isin("true", "false") for _, leaf in leaves]
-
-    def misfit(variant: Column) -> Column:
-        kinds = [d & _kind_in(variant, names, ("OBJECT", "ARRAY", "BOOLEAN")) for (names, _), d in zip(leaves, doubtful)]
-        return F.coalesce(reduce(lambda a, b: a | b, kinds), F.lit(False))
-
-    per_message = F.element_at(F.transform(F.array(F.try_parse_json(text)), misfit), 1)
-    return F.when(reduce(lambda a, b: a | b, doubtful), per_message).otherwise(F.lit(False))
-
-
-def _check_schema(schema: T.StructType, skip: frozenset) -> T.StructType:
-    """The schema of the check parse: dates and skipped fields read as text, plus the flag column."""
-    fields = [
-        T.StructField(f.name, T.StringType()) if (f.name,) in skip else f for f in wire_schema(schema).fields
-    ]
-    return T.StructType(fields + [T.StructField(FLAG, T.StringType())])
-
-
 def classify_messages(
     df: DataFrame,
     schema: T.StructType = USER_SCHEMA,
@@ -103,40 +45,26 @@ def classify_messages(
     """Add ``data`` (the typed record) and ``reason`` (NULL for a good message) to decoded messages.
 
     ``skip`` names top-level fields whose mixed forms are expected and never make a
-    message bad; they are parsed apart for ``data``. Columns in ``keep`` are carried
-    through with ``text``.
+    message bad. Columns in ``keep`` are carried through with ``text``.
     """
-    keep = list(keep)
-    skip_paths = frozenset((s,) for s in skip)
-    t = F.col(text)
-    parses = {"__checked": F.from_json(t, _check_schema(schema, skip_paths), READER_OPTIONS)}
-    skipped = [f for f in schema.fields if (f.name,) in skip_paths and not isinstance(f.dataType, T.StringType)]
-    if skipped:
-        parses["__skipped"] = F.from_json(t, wire_schema(T.StructType(skipped)), READER_OPTIONS)
+    keep, skip, t = list(keep), list(skip), F.col(text)
+    mixed = T.StructType([f for f in schema.fields if f.name in skip])
+    # Mixed fields are read as text here, so that none of their forms counts as a failure, and apart for the data.
+    loose = T.StructType([T.StructField(f.name, T.StringType()) if f.name in skip else f for f in schema.fields])
+    parses = {"__parsed": parse_record(t, loose)} | ({"__mixed": parse_record(t, mixed)} if skip else {})
     staged = evaluate_once(df, parses, keep=[*keep, text])
-
-    checked = F.col("__checked")
-    record = checked.dropFields(FLAG)
-    for f in skipped:
-        record = record.withField(f.name, F.col("__skipped")[f.name])
-    typed = F.when(checked.isNotNull(), finish_record(record, schema))
-
-    flagged = checked[FLAG].isNotNull()
-    # Valid JSON that opens and closes with a brace is one object; a flagged text is scanned
-    # to tell a mistyped object from a cut-off one.
-    not_object = checked.isNull() | ~opens_object(t) | ~closes_object(t) | (flagged & ~is_json_object(t))
-    bad_dates = [
-        checked[f.name].isNotNull() & strict_date(checked[f.name]).isNull()
-        for f in schema.fields
-        if isinstance(f.dataType, T.DateType) and (f.name,) not in skip_paths
-    ]
-    bad_field = reduce(lambda a, b: a | b, [flagged, *bad_dates, _misfit_strings(t, checked, schema, skip_paths)])
+    parsed = F.col("__parsed")
+    record = whole_record(parsed, t, loose)
+    if skip:
+        apart = whole_record(F.col("__mixed"), t, mixed)
+        fields = [(apart if f.name in skip else record)[f.name].alias(f.name) for f in schema.fields]
+        record = F.when(holds_one(parsed, t), F.struct(*fields))
     reason = (
         F.when(t.isNull() | (F.length(t) == 0), F.lit("empty"))
-        .when(not_object, F.lit("not_object"))
-        .when(F.coalesce(bad_field, F.lit(False)), F.lit("bad_field"))
+        .when(~holds_one(parsed, t) | the_one(parsed).isNull(), F.lit("not_object"))
+        .when(misfits(parsed, t, loose, skip), F.lit("bad_field"))
     )
-    return staged.select(*[F.col(k) for k in keep], t, typed.alias("data"), reason.alias("reason"))
+    return staged.select(*[F.col(k) for k in keep], t, record.alias("data"), reason.alias("reason"))
 
 
 # Reference SQL (DuckDB) of the same rules -------------------------------------
@@ -154,7 +82,8 @@ def _sql_bad(obj: str, schema: T.StructType, prefix: tuple[str, ...], skip: froz
             inner = _sql_bad(obj, f.dataType, names, skip)
             checks.append(f"({present} AND ({kind} <> 'OBJECT' OR ({inner})))")
         elif isinstance(f.dataType, T.StringType):
-            checks.append(f"({present} AND {kind} IN ('OBJECT', 'ARRAY', 'BOOLEAN'))")
+            unfit = "'OBJECT', 'ARRAY', 'BOOLEAN'" if is_scalar_only(f) else "'OBJECT', 'ARRAY'"
+            checks.append(f"({present} AND {kind} IN ({unfit}))")
         else:
             checks.append(f"({present} AND ({sql_field(obj, list(names), f.dataType)}) IS NULL)")
     return " OR ".join(checks) if checks else "FALSE"

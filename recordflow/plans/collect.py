@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from recordflow.operators.messages import as_message
-from recordflow.operators.responses import drop_empty_responses, explode_records
+from recordflow.operators.responses import explode_records
 from recordflow.sources.http import http_json_fetch
 from recordflow.sources.topics import Topic, topic_publish
 
@@ -18,7 +18,7 @@ def collect_records(responses: DataFrame) -> DataFrame:
     Failed fetches, error statuses and empty or unparsable bodies give no records and
     are not errors. An array gives one record per element, a non-empty object itself.
     """
-    return explode_records(drop_empty_responses(responses)).withColumnRenamed("record", "value")
+    return explode_records(responses).withColumnRenamed("record", "value")
 
 
 def collect_and_publish(responses: DataFrame, topic: Topic) -> DataFrame:

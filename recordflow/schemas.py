@@ -58,12 +58,15 @@ USER_SCHEMA_FULL = T.StructType(
     ]
 )
 
+# Marks text fields that take a string or a number only; others keep an object, array or boolean as its text.
+SCALAR_ONLY = "scalar_only"
+
 # One chart entry, keyed by its JSON field names (which hold spaces and '+').
 CHART_SCHEMA = T.StructType(
     [
         T.StructField("Pos", T.IntegerType()),
-        T.StructField("Pos+", T.StringType()),
-        T.StructField("Artist and Title", T.StringType()),
+        T.StructField("Pos+", T.StringType(), metadata={SCALAR_ONLY: True}),
+        T.StructField("Artist and Title", T.StringType(), metadata={SCALAR_ONLY: True}),
         T.StructField("Days", T.IntegerType()),
         T.StructField("Peak", T.IntegerType()),
         T.StructField("Pts", T.IntegerType()),

@@ -19,12 +19,25 @@ INT64 = (-(2**63), 2**63 - 1)
 ABSENT = object()
 
 
+class Written(float):
+    """A number with a fraction or exponent that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def load_object(text):
     """The JSON object in ``text``, or None when it is not one complete object."""
     if text is None or text == "":
         return None
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_float=Written, parse_constant=_no_constant)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
@@ -78,14 +91,19 @@ def reader_text(x):
 
 
 def as_str(x):
-    """A string field: a JSON string as written, a number's text; objects, arrays and booleans as their text."""
+    """A string field: a JSON string or number as written; objects, arrays and booleans as their text."""
     if isinstance(x, str):
         return x
-    if isinstance(x, float):
-        return java_double(x)
+    if isinstance(x, Written):
+        return x.text
     return reader_text(x)
 
 
+def as_scalar(x):
+    """A text field that takes a string or a number only."""
+    return None if isinstance(x, (bool, dict, list)) else as_str(x)
+
+
 def as_double(x):
     if isinstance(x, (int, float)) and not isinstance(x, bool):
         return float(x)
@@ -106,6 +124,7 @@ def as_obj(x):
 
 
 STR = "s"
+SCALAR = "scalar"
 I32 = "i"
 I64 = "l"
 DBL = "d"
@@ -129,11 +148,11 @@ USER_FIELDS_FULL = USER_FIELDS[:13] + [
 ]
 
 CHART_FIELDS = [
-    ("Pos", I32), ("Pos+", STR), ("Artist and Title", STR), ("Days", I32), ("Peak", I32), ("Pts", I32),
+    ("Pos", I32), ("Pos+", SCALAR), ("Artist and Title", SCALAR), ("Days", I32), ("Peak", I32), ("Pts", I32),
     ("Pts+", I64), ("TPts", I64),
 ] + [(c, I32) for c in CHART_COUNTRIES]
 
-_CONVERT = {STR: as_str, I32: as_int, I64: lambda x: as_int(x, INT64), DBL: as_double, DATE: as_date}
+_CONVERT = {STR: as_str, SCALAR: as_scalar, I32: as_int, I64: lambda x: as_int(x, INT64), DBL: as_double, DATE: as_date}
 
 
 def convert(obj, fields):
@@ -168,9 +187,7 @@ def peak_text(x):
         return x
     if isinstance(x, bool):
         return "true" if x else "false"
-    if isinstance(x, (int, float)):
-        return str(x)
-    return json.dumps(x, separators=(",", ":"))
+    return as_str(x)
 
 
 def leading_digits(s):
@@ -194,7 +211,7 @@ def _kind_fits(x, kind):
     if isinstance(kind, list):
         return isinstance(x, dict)
     if kind == STR:
-        return isinstance(x, (str, int, float)) and not isinstance(x, bool)
+        return isinstance(x, (str, int, float))
     return _CONVERT[kind](x) is not None
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from recordflow import jobs
@@ -22,6 +24,11 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def first_reads(df) -> int:
+    """JSON parses of texts as they came; texts in doubt are rewritten first, and read again in a branch of their own."""
+    return len(re.findall(r'concat\(\{"only":\[, (?!regexp_replace)', optimized(df)))
+
+
 def test_country_count_reads_only_the_country(spark, odd):
     df = fct_country_count(spark.read.parquet(f"{odd}/landed_users.parquet"))
     plan = physical(df)
@@ -43,7 +50,7 @@ def test_dimension_has_no_shuffle(spark, odd):
 )
 def test_ingest_plans_parse_once_without_shuffle(spark, odd, build):
     df = build(spark, odd)
-    assert optimized(df).count("from_json") == 1
+    assert first_reads(df) == 1
     assert "Exchange" not in physical(df)
 
 
@@ -51,12 +58,11 @@ def test_filters_after_parse_do_not_repeat_it(spark, odd):
     msgs = spark.read.parquet(f"{odd}/user_messages.parquet")
     decoded = msgs.selectExpr("CAST(value AS STRING) AS json_value")
     good = classify_messages(decoded, USER_SCHEMA).filter("reason IS NULL").select("data")
-    plan = optimized(good)
-    assert plan.count("from_json") == 1
-    # Variant reads sit only in the branches for doubtful string fields, never in the row's parse.
-    generate = [line for line in plan.splitlines() if "Generate" in line][0]
-    assert "parseJson" not in generate
-    assert optimized(duplicate_user_records(msgs)).count("from_json") == 1
+    assert first_reads(good) == 1
+    # Second reads sit only in the branches for doubtful texts, never in the row's parse.
+    generate = [line for line in optimized(good).splitlines() if "Generate" in line][0]
+    assert "regexp_replace" not in generate
+    assert first_reads(duplicate_user_records(msgs)) == 1
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")

@@ -215,3 +215,25 @@ def test_last_names_lower_case_in_full_unicode(spark):
     df = spark.createDataFrame([("Ana", n) for n in names], "first_name string, last_name string")
     got = [r[0] for r in df.select(derive_username("first_name", "last_name")).collect()]
     assert got == ["Ana." + n.lower() for n in names]
+
+
+# Made-up messages for the test: each breaks the rule that a message is exactly one JSON object, or writes a value oddly.
+STRICT_VALUES = [
+    '{"uid":"a"} {"uid":"b"}', '{"uid":"a"}}', "{'uid':'a'}", '{"uid":"a"}]}', '{"uid":"a"}],"x":[1', '{"uid":"a"},"x":1',
+    '{"uid":"a","address":{\'city\':"c"}}', '{"id":NaN,"uid":"a"}', '{"uid":"]"}', '{"uid":"a]}","id":[1]}',
+    '{"uid":12345678.5}', '{"uid":1e2,"id":1e2}', '{"uid":-0.50}', '{"uid":true}', '{"uid":{"a":[1,"x"]}}', '{"uid":["a"]}',
+    '{"id":"x","id":5}', '{"uid":"a","uid":"b"}', '{"address":{"city":1.10,"coordinate":{"lat":"NaN","lng":2}}}',
+    '{"uid":"1.5 kg","first_name":"tf\\"-1","id":-3}',
+]
+
+
+def test_messages_are_read_strictly(spark):
+    got = parse_user_json(_frame(spark, STRICT_VALUES)).collect()
+    assert model.canon(got) == model.canon(model.parse_user(v) for v in STRICT_VALUES)
+
+
+def test_chart_text_takes_strings_and_numbers_only(spark):
+    # Made-up chart entries for the test.
+    values = [f'{{"Pos": 1, "Pos+": {v}, "Artist and Title": {v}}}' for v in ('"=+2"', "7", "2.50", "true", "[1]", '{"a": 1}', '"true"', '"[1]"', "null")]
+    df = spark.createDataFrame([("k", v) for v in values], "key string, json_value string")
+    assert [r.Pos_plus for r in parse_chart_json(df).collect()] == ["=+2", "7", "2.50", None, None, None, "true", "[1]", None]

@@ -68,6 +68,11 @@ def test_reasons_on_made_up_messages(spark):
         '{"uid": {"a": 1}}': "bad_field",
         '{"email": ["a"]}': "bad_field",
         '{"address": {"zip_code": {"z": 1}}}': "bad_field",
+        '{"uid": true}': None,
+        '{"id": 5} {"id": 6}': "not_object",
+        '{"id": 5}}': "not_object",
+        "{'id': 5}": "not_object",
+        '{"id": 5, "id": "x"}': "bad_field",
         "{}": None,
         '  \n{"id": 5}': None,
         '\t[{"id": 5}]': "not_object",

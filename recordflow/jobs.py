@@ -2,8 +2,9 @@
 
 The folder holds one Parquet file per table, named ``<table>.parquet``:
 ``user_messages`` and ``chart_messages`` (the two topics as a topic reader sees them),
-``landed_users`` (a raw user table as ingested) and ``api_responses`` (captured HTTP
-responses of the record service). Every job takes ``(spark, tables_dir)`` and returns a
+``landed_users`` (a raw user table as ingested), ``api_responses`` (captured HTTP
+responses of the record service), ``profile_messages`` (a topic that carries a user's record
+again whenever it changes) and ``collector_fetches`` (every fetch of the collector). Every job takes ``(spark, tables_dir)`` and returns a
 DataFrame. Jobs that write tables do so in a fresh ``Warehouse`` under
 ``spark.checkpoint.dir``, with database names of their own, so runs never meet.
 """
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import derive_email, derive_username, extract_leading_digits, title_case
 from recordflow.operators import marts as m
-from recordflow.operators.charts import artist_chart_summary, chart_country_reach
+from recordflow.operators.charts import artist_chart_summary, chart_country_leads, chart_country_reach, daily_charts
 from recordflow.operators.duplicates import duplicate_user_records
+from recordflow.operators.masking import masked_users
 from recordflow.operators.messages import decode_key_value, decode_value, encode_json, expand_struct, rename_columns
+from recordflow.operators.outages import collection_outages
+from recordflow.operators.profiles import daily_subscribers, user_history
 from recordflow.operators.quality import country_variants, field_null_counts, late_messages
 from recordflow.operators.records import parse_chart_json, parse_user_json, parse_user_json_full
 from recordflow.operators.responses import drop_empty_responses, explode_records
@@ -25,6 +29,7 @@ from recordflow.plans import flows
 from recordflow.plans.collect import collect_and_publish
 from recordflow.plans.marts import refresh_marts
 from recordflow.schemas import CHART_COLUMN_NAMES
+from recordflow.sources.synth import answer_requests, random_columns
 from recordflow.sources.tables import (
     create_namespace,
     materialize_table,
@@ -46,9 +51,15 @@ from recordflow.streaming.ingest import (
 )
 from recordflow.streaming.progress import ingest_progress, read_progress
 from recordflow.streaming.sinks import run_to_end, stream_append_table
+from recordflow.streaming.upsert import current_users
 from recordflow.warehouse import MARTS, RAW, STAGING, Warehouse
 
 
+# Seeds of the generated values; any other number gives other values of the same kind.
+USERS_SEED, DRAWS_SEED, MASK_SEED = 2026, 7, 41
+PROFILE_TOPIC = "user_profiles"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -72,6 +83,11 @@ def chart_topic(tables_dir: str) -> Topic:
     return Topic(CHART_TOPIC, path=stream_path(tables_dir, "chart_messages"))
 
 
+def profile_topic(tables_dir: str) -> Topic:
+    """The profile topic as the exported ``profile_messages`` table."""
+    return Topic(PROFILE_TOPIC, path=stream_path(tables_dir, "profile_messages"))
+
+
 def register_raw_users(spark: SparkSession, tables_dir: str, wh: Warehouse) -> str:
     """Make ``landed_users`` the warehouse's raw user table, as a view over its file; returns the name.
 
@@ -171,7 +187,7 @@ def run_collect_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A collection round over the captured responses, published to a fresh user topic."""
     wh = Warehouse.fresh(spark, "collect")
     topic = Topic(USER_TOPIC, path=wh.topic_path(USER_TOPIC))
-    records = collect_and_publish(read_table(spark, tables_dir, "api_responses"), topic)
+    records = collect_and_publish(read_table(spark, tables_dir, "api_responses"), topic, wh.scratch("records"))
     return records.select("response_id", "record_index", "value")
 
 
@@ -296,6 +312,16 @@ def run_ingest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_table_scan(spark, wh.raw_users)
 
 
+def run_live_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw user table after the live ingest took up the user topic, was stopped and was started again."""
+    wh = Warehouse.fresh(spark, "live-ingest")
+    for _ in range(2):
+        query = ingest_users(spark, user_topic(tables_dir), wh, trigger={"processingTime": "0 seconds"})
+        query.processAllAvailable()
+        query.stop()
+    return source_table_scan(spark, wh.raw_users)
+
+
 def run_ingest_users_full_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw user table, read as generated, after the user topic is drained into it."""
     wh = Warehouse.fresh(spark, "ingest-users-full")
@@ -391,3 +417,56 @@ def run_ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "ingest-progress")
     run_to_end(ingest_progress(spark, user_topic(tables_dir), wh))
     return read_progress(spark, wh)
+
+
+# Users over time, charts and outages --------------------------------------------
+
+
+def run_current_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current profile per user after the profile topic is drained."""
+    wh = Warehouse.fresh(spark, "current-users")
+    run_to_end(current_users(spark, profile_topic(tables_dir), wh, buckets=8))
+    return source_table_scan(spark, wh.current_users)
+
+
+def run_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every user's profile, with the time it was valid."""
+    return user_history(read_table(spark, tables_dir, "profile_messages"))
+
+
+def run_daily_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active, gained and lost subscribers per day and plan."""
+    return daily_subscribers(read_table(spark, tables_dir, "profile_messages"))
+
+
+def run_daily_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's chart with every title's previous position, peak and days on chart."""
+    return daily_charts(read_table(spark, tables_dir, "chart_messages"))
+
+
+def run_chart_country_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which countries' charts take up titles before which others."""
+    return chart_country_leads(read_table(spark, tables_dir, "chart_messages"))
+
+
+def run_collection_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series of collection rounds in which an endpoint delivered no records."""
+    return collection_outages(read_table(spark, tables_dir, "collector_fetches"))
+
+
+# Generated values ---------------------------------------------------------------
+
+
+def run_synth_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic users for every captured request, as many as it asked for."""
+    return answer_requests(read_table(spark, tables_dir, "api_responses"), USERS_SEED)
+
+
+def run_random_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A hundred sets of random values for every user."""
+    return random_columns(read_table(spark, tables_dir, "landed_users"), DRAWS_SEED)
+
+
+def run_masked_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw user table with stand-ins for personal data."""
+    return masked_users(read_table(spark, tables_dir, "landed_users"), MASK_SEED)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.functions.time import utc_date
+from recordflow.operators.profiles import ORDER, latest
 from recordflow.operators.quality import EDGE_SPACE
 from recordflow.operators.records import CHART_KEY, evaluate_once, parse_record, sql_field, sql_objects, whole_record
 from recordflow.schemas import CHART_COUNTRIES, CHART_SCHEMA
@@ -63,6 +65,69 @@ def chart_country_reach(messages: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def chart_entries(messages: DataFrame, *names: str) -> DataFrame:
+    """The fields ``names`` of the chart entries that have a title (``title``), with ``ORDER`` and their UTC ``day``."""
+    fields = T.StructType([CHART_SCHEMA[n] for n in ("Artist and Title", *names)])
+    text = F.col("value").cast("string")
+    parsed = evaluate_once(messages, {"parsed": parse_record(text, fields)}, keep=(*ORDER, "value"))
+    entries = evaluate_once(parsed, {"entry": whole_record(F.col("parsed"), text, fields)}, keep=ORDER)
+    title = F.col("entry.`Artist and Title`")
+    kept = entries.filter(title.isNotNull())
+    return kept.select(*ORDER, utc_date("timestamp").alias("day"), title.alias("title"), *[F.col(f"entry.`{n}`") for n in names])
+
+
+def daily_charts(messages: DataFrame) -> DataFrame:
+    """Each day's chart by position, with every title's history worked out from the charts themselves.
+
+    Of a day's messages for a position the latest counts. A title's place on a day is its
+    best position there. ``previous_pos`` is its place on the previous day with a chart,
+    ``peak`` its best place so far, and ``days_on_chart`` the number of days with it so far.
+
+    Places are first reduced to one row per title and day, so a title that fills a chart
+    is no hot spot.
+    """
+    entries = chart_entries(messages, "Pos", "Pts").filter(F.col("Pos").isNotNull())
+    chart = latest(entries, ["day", "Pos"]).select("day", F.col("Pos").alias("pos"), "title", F.col("Pts").alias("pts"))
+    # One row per day: a window over all of them is small.
+    numbered = chart.select("day").distinct().select("day", F.row_number().over(Window.orderBy("day")).alias("number"))
+    places = chart.groupBy("title", "day").agg(F.min("pos").alias("place")).join(numbered, "day")
+    so_far = Window.partitionBy("title").orderBy("number")
+    history = places.select(
+        "title",
+        "day",
+        F.min("place").over(so_far.rangeBetween(-1, -1)).alias("previous_pos"),
+        F.min("place").over(so_far).alias("peak"),
+        F.count("*").over(so_far).alias("days_on_chart"),
+    )
+    rows = chart.join(history, ["title", "day"])
+    return rows.select("day", "pos", F.col("title").alias("artist_and_title"), "pts", "previous_pos", "peak", "days_on_chart")
+
+
+def chart_country_leads(messages: DataFrame) -> DataFrame:
+    """For every ordered pair of countries: the titles charted in both, those that ``leader`` had first, and by how many days.
+
+    A title enters a country on the first UTC day with a position there.
+    """
+    entries = chart_entries(messages, *CHART_COUNTRIES).drop("partition", "offset", "timestamp")
+    days = entries.groupBy("title").agg(*[F.min(F.when(F.col(c).isNotNull(), F.col("day"))).alias(c) for c in CHART_COUNTRIES])
+    pairs = [
+        F.struct(F.lit(a).alias("leader"), F.lit(b).alias("follower"), F.datediff(b, a).alias("days"))
+        for a in CHART_COUNTRIES
+        for b in CHART_COUNTRIES
+        if a != b
+    ]
+    both, led = F.col("days").isNotNull(), F.col("days") > 0
+    return (
+        days.select(F.inline(F.array(*pairs)))
+        .groupBy("leader", "follower")
+        .agg(
+            F.count(F.when(both, 1)).alias("shared_titles"),
+            F.count(F.when(led, 1)).alias("led_titles"),
+            F.avg(F.when(led, F.col("days"))).alias("mean_days"),
+        )
+    )
+
+
 ARTIST_CHART_SUMMARY_SQL = rf"""
 WITH {sql_objects("chart_messages", CHART_KEY + [('"partition"', '"partition"'), ('"offset"', '"offset"')])},
 entries AS (

@@ -28,8 +28,8 @@ def late_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     the per-block maxima, a table of (offset span / block) rows per partition.
 
     Copies of a position are merged first, in each task before the shuffle, so even a
-    position copied very many times reaches the next stage as one row; one shuffle on
-    (partition, block) then serves the window and the block maxima.
+    position copied very many times reaches the next stage as one row. The block maxima
+    come straight from the messages, one row per task and block.
     """
     positions = (
         messages.groupBy("partition", "offset")
@@ -39,7 +39,8 @@ def late_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     )
     in_block = Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     within = positions.withColumn("max_before_in_block", F.max("timestamp").over(in_block))
-    block_max = positions.groupBy("partition", "block").agg(F.max("timestamp").alias("block_max"))
+    blocks = messages.groupBy("partition", F.floor(F.col("offset") / F.lit(block)).alias("block"))
+    block_max = blocks.agg(F.max("timestamp").alias("block_max"))
     earlier_blocks = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(
         "partition", "block", F.max("block_max").over(earlier_blocks).alias("max_before_block")

@@ -39,17 +39,21 @@ def _succeeded() -> Column:
     return F.col("error").isNull() & F.col("status").between(200, 299)
 
 
-def drop_empty_responses(responses: DataFrame) -> DataFrame:
-    """Keep the responses that carry data: a fetch that succeeded and a non-empty JSON array or object.
+def carries_data() -> Column:
+    """The fetch succeeded and its body is a non-empty JSON array or object, never NULL.
 
     Failed fetches, error statuses, ``[]``, ``{}``, ``null``, scalars and bodies that are not
-    exactly one JSON value go.
+    exactly one JSON value carry none.
     """
     body = F.col("body")
     read = read_one(body, T.StringType())
     nested = F.ltrim(body, F.lit(JSON_SPACE)).rlike(r"^[\[{]")
-    filled = nested & ~the_one(read).isin("[]", "{}") & holds_one(read, body)
-    return responses.filter(F.coalesce(_succeeded() & filled, F.lit(False)))
+    return F.coalesce(_succeeded() & nested & ~the_one(read).isin("[]", "{}") & holds_one(read, body), F.lit(False))
+
+
+def drop_empty_responses(responses: DataFrame) -> DataFrame:
+    """Keep the responses that carry data."""
+    return responses.filter(carries_data())
 
 
 def explode_records(responses: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:

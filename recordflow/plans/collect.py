@@ -21,9 +21,14 @@ def collect_records(responses: DataFrame) -> DataFrame:
     return explode_records(responses).withColumnRenamed("record", "value")
 
 
-def collect_and_publish(responses: DataFrame, topic: Topic) -> DataFrame:
-    """Publish every record of ``responses`` to ``topic`` as one keyless message; returns the records."""
-    records = collect_records(responses)
+def collect_and_publish(responses: DataFrame, topic: Topic, store: str) -> DataFrame:
+    """Publish every record of ``responses`` to ``topic`` as one keyless message; returns the records.
+
+    The records are kept in the new folder ``store`` (Parquet) and both published and
+    returned from there, so every body is parsed once.
+    """
+    collect_records(responses).write.mode("errorifexists").parquet(store)
+    records = responses.sparkSession.read.parquet(store)
     topic_publish(as_message(records, "value"), topic)
     return records
 
@@ -48,9 +53,10 @@ def collect_round(
     url: str = "request_url",
     headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One scheduled round: fetch every request, keep the responses in the new folder ``store``, publish their records.
+    """One scheduled round: fetch every request, keep responses and records in the new folder ``store``, publish the records.
 
     Returns the published records. Fetch failures and empty bodies publish nothing and
     do not fail the round.
     """
-    return collect_and_publish(fetch_responses(requests, store, url=url, headers=headers), topic)
+    responses = fetch_responses(requests, f"{store.rstrip('/')}/responses", url=url, headers=headers)
+    return collect_and_publish(responses, topic, f"{store.rstrip('/')}/records")

@@ -38,7 +38,7 @@ def messages_to_dim_users(spark: SparkSession, topic: Topic, wh: Warehouse) -> D
 def collect_to_country_counts(spark: SparkSession, responses: DataFrame, wh: Warehouse) -> DataFrame:
     """The whole user flow: publish the records of ``responses``, ingest them, refresh, count per country."""
     topic = Topic(USER_TOPIC, path=wh.topic_path(USER_TOPIC))
-    collect_and_publish(responses, topic)
+    collect_and_publish(responses, topic, wh.scratch("records"))
     return ingest_and_refresh(spark, topic, wh)
 
 

@@ -70,13 +70,15 @@ def http_json_fetch(
     def fetch_batches(batches):
         from concurrent.futures import ThreadPoolExecutor
 
-        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            for pdf in batches:
-                results = list(pool.map(fetch_one, pdf[url]))
-                out = pdf.copy()
-                for i, name in enumerate(("fetched_at", "status", "content_type", "body", "error")):
-                    out[name] = [r[i] for r in results]
-                out["status"] = out["status"].astype("Int32")
-                yield out
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for rows in batches:
+                # A few bodies are held at a time, however many requests a batch has.
+                for begin in range(0, len(rows), threads):
+                    out = rows.iloc[begin : begin + threads].copy()
+                    results = list(pool.map(fetch_one, out[url]))
+                    for i, name in enumerate(("fetched_at", "status", "content_type", "body", "error")):
+                        out[name] = [r[i] for r in results]
+                    out["status"] = out["status"].astype("Int32")
+                    yield out
 
     return requests.mapInPandas(fetch_batches, schema)

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.random import (
+    Row,
     random_birth_date,
     random_choice,
     random_digits,
     random_double,
     random_hex,
     random_int,
+    random_long,
     random_uuid4,
 )
 from recordflow.functions.text import derive_email, derive_username, title_case
@@ -48,24 +50,15 @@ TERMS = ["Monthly", "Annual"]
 PASSWORD_CHARS = "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789!@#$%^&*()_+'\"\\"
 
 
-def _password(seed: int, row: Column, length: int = 12) -> Column:
+def _password(seed: int, row: Row, length: int = 12) -> Column:
     chars = F.array(*[F.lit(ch) for ch in PASSWORD_CHARS])
-    picks = F.transform(
-        F.sequence(F.lit(1), F.lit(length)),
-        lambda i: F.element_at(
-            chars,
-            (
-                F.pmod(F.xxhash64(F.lit(seed).cast("long"), row.cast("long"), F.lit("password"), i), F.lit(len(PASSWORD_CHARS)))
-                + 1
-            ).cast("int"),
-        ),
-    )
+    draw, size = random_long(seed, row, "password"), F.lit(len(PASSWORD_CHARS))
+    picks = F.transform(F.sequence(F.lit(1), F.lit(length)), lambda i: F.get(chars, F.pmod(F.xxhash64(draw, i), size).cast("int")))
     return F.array_join(picks, "")
 
 
-def users_for_rows(rows: DataFrame, seed: int = 0, row: str = "id") -> DataFrame:
-    """One synthetic user per row of ``rows``, drawn from ``seed`` and the row's ``row`` id."""
-    r = F.col(row)
+def user_columns(seed: int, r: Row) -> list[Column]:
+    """The fields of a synthetic user, drawn from ``seed`` and what names the row."""
     first = random_choice(seed, r, "first_name", FIRST_NAMES)
     last = random_choice(seed, r, "last_name", LAST_NAMES)
     username = derive_username(first, last)
@@ -85,7 +78,7 @@ def users_for_rows(rows: DataFrame, seed: int = 0, row: str = "id") -> DataFrame
             random_double(seed, r, "lng", -130.0, -70.0).alias("lng"),
         ).alias("coordinates"),
     )
-    return rows.select(
+    return [
         random_int(seed, r, "id", 1000, 9999).alias("id"),
         random_uuid4(seed, r, "uid").alias("uid"),
         _password(seed, r).alias("password"),
@@ -114,24 +107,48 @@ def users_for_rows(rows: DataFrame, seed: int = 0, row: str = "id") -> DataFrame
             random_choice(seed, r, "payment_method", PAYMENT_METHODS).alias("payment_method"),
             random_choice(seed, r, "term", TERMS).alias("term"),
         ).alias("subscription"),
-    )
+    ]
 
 
 def synth_users(spark: SparkSession, n: int = 1000, seed: int = 0, partitions: int | None = None) -> DataFrame:
     """``n`` synthetic nested users from ``seed``; a single record is ``n = 1``. There is no upper cap."""
     rows = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
-    return users_for_rows(rows, seed)
+    return rows.select(*user_columns(seed, F.col("id")))
+
+
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt over as many tasks as a shuffle has; a stated number keeps few small rows that stand for many apart."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def answer_requests(requests: DataFrame, seed: int, block: int = 10_000) -> DataFrame:
+    """The users that each request gets: ``response_id``, ``record_index`` from 0, and the fields of a synthetic user.
+
+    A request asks for ``requested_count`` records, for one if that is NULL and for none if
+    it is below 1. Requests are cut into blocks of records that are dealt over the cluster,
+    so one request for billions is no hot task. ``response_id`` must name a request.
+    """
+    asked = F.coalesce("requested_count", F.lit(1))
+    starts = F.explode(F.sequence(F.lit(0), asked - 1, F.lit(block))).alias("start")
+    blocks = _dealt(requests.filter(asked > 0).select("response_id", asked.alias("asked"), starts), "response_id", "start")
+    inside = F.explode(F.sequence("start", F.least(F.col("start") + F.lit(block), F.col("asked")) - 1)).alias("record_index")
+    rows = blocks.select("response_id", inside)
+    return rows.select("response_id", "record_index", *user_columns(seed, (F.col("response_id"), F.col("record_index"))))
 
 
-def random_columns(rows: DataFrame, seed: int = 0, row: str = "row_id") -> DataFrame:
-    """Seeded stand-ins of the generator's column kinds for every row of ``rows``.
+def random_columns(users: DataFrame, seed: int, draws: int = 100) -> DataFrame:
+    """``draws`` sets of random values for every distinct ``uid`` that isn't NULL: ``uid``, ``draw`` from 0, and the values.
 
     Integer in [1000, 9999], uniform double in [20, 50], a choice of three genders, nine
-    uniform digits, UUID version 4 text and a birth date within 115 years before today.
+    uniform digits, UUID version 4 text and a birth date within 115 years before today. A
+    user's values depend on ``seed`` and ``uid`` alone.
     """
-    r = F.col(row)
+    distinct = _dealt(users.select("uid").filter(F.col("uid").isNotNull()).distinct(), "uid")
+    rows = distinct.select("uid", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw"))
+    r = (F.col("uid"), F.col("draw"))
     return rows.select(
-        r.cast("long").alias("row_id"),
+        "uid",
+        "draw",
         random_int(seed, r, "int_value", 1000, 9999).alias("int_value"),
         random_double(seed, r, "real_value", 20.0, 50.0).alias("real_value"),
         random_choice(seed, r, "choice_value", GENDERS).alias("choice_value"),
@@ -141,4 +158,4 @@ def random_columns(rows: DataFrame, seed: int = 0, row: str = "row_id") -> DataF
     )
 
 
-__all__ = ["random_columns", "synth_users", "users_for_rows"]
+__all__ = ["answer_requests", "random_columns", "synth_users", "user_columns"]

@@ -39,9 +39,10 @@ def materialize_table(df: DataFrame, name: str, fmt: str | None = None) -> DataF
     return df.sparkSession.table(name)
 
 
-def materialize_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """Create or replace view ``name`` as ``query``; it is resolved again on every read."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+def materialize_view(spark: SparkSession, name: str, query: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Create or replace view ``name`` as ``query``, with table ``properties``; it is resolved again on every read."""
+    noted = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)}{f' TBLPROPERTIES ({noted})' if noted else ''} AS {query}")
     return spark.table(name)
 
 

@@ -38,6 +38,7 @@ def ingest_users(
     table: str | None = None,
     trigger: dict | None = None,
     source_options: dict | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Land the user topic in ``raw.dev_api_data``: decode each value, parse it, append every row.
 
@@ -48,7 +49,7 @@ def ingest_users(
     target = table or wh.raw_users
     schema = USER_SCHEMA_FULL if full_schema else USER_SCHEMA
     rows = users_from_messages(topic_stream_scan(spark, topic, source_options), schema)
-    return stream_append_table(rows, target, wh.checkpoint(RAW, target.split(".")[-1]), trigger=trigger)
+    return stream_append_table(rows, target, wh.checkpoint(RAW, target.split(".")[-1]), fmt=fmt, trigger=trigger)
 
 
 def finish_chart_rows(parsed: DataFrame) -> DataFrame:
@@ -74,6 +75,7 @@ def ingest_chart(
     peak_as_text: bool = False,
     trigger: dict | None = None,
     source_options: dict | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Land the chart topic in ``raw.daily``.
 
@@ -83,7 +85,7 @@ def ingest_chart(
     """
     _raw_namespace(spark, wh)
     rows = chart_rows(topic_stream_scan(spark, topic, source_options), peak_as_text)
-    return stream_append_table(rows, wh.raw_chart, wh.checkpoint(RAW, "daily"), trigger=trigger)
+    return stream_append_table(rows, wh.raw_chart, wh.checkpoint(RAW, "daily"), fmt=fmt, trigger=trigger)
 
 
 def stream_dim_users(

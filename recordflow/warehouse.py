@@ -93,3 +93,7 @@ class Warehouse:
     @property
     def country_counts(self) -> str:
         return self.table(MARTS, "fct_country_count")
+
+    @property
+    def current_users(self) -> str:
+        return self.table(MARTS, "current_users")

@@ -36,7 +36,8 @@ def components(links: DataFrame) -> DataFrame:
     current = stage(links.filter("a != b").select("a", "b").distinct(), "links")
     seen = None
     while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**32)).first()
+        # Whole numbers add up to the same sum in any order.
+        state = current.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("a", "b"), 32))).first()
         if state == seen or not state[0]:
             break
         seen = state

@@ -125,17 +125,19 @@ def _line_sets(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``row`` and ``lines``: for each document with lines to remove, their numbers from 0."""
     signed = stage(sign_lines(docs), "lines")
-    first = signed.groupBy("key").agg(F.min(F.struct("doc_id", "row", "line")).alias("first"))
+    first = signed.groupBy("key").agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count("*").alias("copies"))
+    first = stage(first, "first")
 
     def sets_of(keys: DataFrame) -> DataFrame:
         wanted = first.join(keys, "key").groupBy("first.row").agg(F.collect_set("first.line").alias("wanted"))
         chosen = docs.select(_row().alias("row"), "text").join(stage(wanted, "wanted"), "row")
         return _line_sets(chosen).dropDuplicates(["key"])
 
-    units = signed.drop("row", "doc_id", "line").dropDuplicates(["key"])
-    groups = link(units, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100, 3.5))
-    labelled = first.join(groups, first.key == groups.node, "left").select("key", "first", F.coalesce("label", "key").alias("label"))
-    least = labelled.groupBy("label").agg(F.min("first").alias("stays"), F.count("*").alias("held"))
+    groups = link(signed, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100, 3.5))
+    # A line without copies or similar lines stays, and needs no further look.
+    labelled = first.join(groups, first.key == groups.node, "left").filter("copies > 1 OR label IS NOT NULL")
+    labelled = labelled.select("key", "first", F.coalesce("label", "key").alias("label"))
+    least = labelled.groupBy("label").agg(F.min("first").alias("stays"))
     stays = labelled.join(least, "label").select("key", "stays")
     extra = signed.select("key", "row", "line").join(stays, "key").filter("row != stays.row OR line != stays.line")
     return extra.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("lines"))

@@ -41,18 +41,21 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(_similar("x", "y", percent)).select("a", "b")
 
 
-def link(units: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
+def link(signed: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
     """Components (``node``, ``label``) of all sets linked with others.
 
-    ``units`` holds one signed set per content key. ``sets_of`` takes a table of keys and
-    returns their full sets; it is called once, with the keys that have a candidate.
+    ``signed`` holds a signed set in every row; equal ones may repeat. ``sets_of`` takes a
+    table of keys and returns their full sets; it is called once, with the keys that have a candidate.
     """
-    # Only bucket numbers and keys are shuffled; the few members that meet others get their sketches afterwards.
-    met = units.select("key", F.posexplode("bands").alias("band", "h"))
-    met = met.select(F.xxhash64("band", "h").alias("bucket"), "key").repartition("bucket")
-    shared = met.groupBy("bucket").agg(F.count("*").alias("held")).filter("held > 1").select("bucket")
-    members = stage(met.join(shared, "bucket"), "meeting").join(units.select("key", "n", *SKETCH), "key")
-    members = stage(members, "members")
+    # Only two numbers per set and band are shuffled; the few sets that meet others get their sketches afterwards.
+    # Should two keys share their number, both are looked at, so none is missed.
+    unit = F.xxhash64("key").alias("unit")
+    met = signed.select(unit, F.posexplode("bands").alias("band", "h")).select(F.xxhash64("band", "h").alias("bucket"), "unit").repartition("bucket")
+    shared = met.groupBy("bucket").agg(F.min("unit").alias("a"), F.max("unit").alias("b")).filter("a != b").select("bucket")
+    # The many sets are probed against the few shared buckets, without sorting them.
+    members = stage(met.join(shared.hint("shuffle_hash"), "bucket", "left_semi").distinct(), "meeting")
+    known = signed.select(unit, "key", "n", *SKETCH).join(members.select("unit").distinct(), "unit", "left_semi").dropDuplicates(["key"])
+    members = stage(members.join(known, "unit").drop("unit"), "members")
 
     pivots = members.groupBy("bucket").agg(F.min(F.struct("key", "n", *SKETCH)).alias("p"))
     met = members.join(pivots, "bucket").filter((F.col("key") != F.col("p.key")) & _close(F.col("p"), percent, most_bits))
@@ -61,13 +64,13 @@ def link(units: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
     links = stage(confirmed(pairs, sets, percent), "confirmed")
 
     groups = components(links)
-    bands = units.select("key", F.transform("bands", lambda h, i: F.xxhash64(i, h)).alias("buckets"))
+    held = members.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
     placed = members.join(groups, members.key == groups.node, "left").drop("node").withColumn("label", F.coalesce("label", "key"))
     sizes = placed.groupBy("bucket", "label").agg(F.count("*").alias("held"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("held", "label")).alias("top"), F.count("*").alias("labels"))
     # Only buckets with several components are left, and of two members in different ones, one is outside the largest.
     placed = placed.join(largest.filter("labels > 1").select("bucket", "top.label").withColumnRenamed("label", "main"), "bucket")
-    placed = stage(placed.join(bands, "key"), "placed")
+    placed = stage(placed.join(held, "key"), "placed")
     apart = (F.col("label") < F.col("p.label")) | ((F.col("label") == F.col("main")) & (F.col("label") != F.col("p.label")))
     # Two members may meet in several buckets; the first one they share counts.
     once = F.col("bucket") == F.array_min(F.array_intersect("buckets", "p.buckets"))

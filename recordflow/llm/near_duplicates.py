@@ -70,14 +70,14 @@ def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
     of their own. ``docs`` is read twice.
     """
     signed = stage(sign_documents(docs, length), "signed")
-    units = signed.filter("n > 0").dropDuplicates(["key"])
-    first = signed.filter("n > 0").groupBy("key").agg(F.min("row").alias("row"))
+    filled = signed.filter("n > 0")
+    first = stage(filled.groupBy("key").agg(F.min("row").alias("row")), "first")
 
     def sets_of(keys: DataFrame) -> DataFrame:
         rows = stage(first.join(keys, "key").select("row").distinct(), "rows")
         return shingle_sets(docs.select(row_key().alias("row"), "text").join(rows, "row"), length).join(keys, "key").dropDuplicates(["key"])
 
-    groups = link(units, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100))
+    groups = link(filled, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100))
     labelled = first.join(groups, first.key == groups.node, "left").select("key", "row", F.coalesce("label", "key").alias("label"))
     least = labelled.groupBy("label").agg(F.min("row").alias("stays"))
     placed = labelled.join(least, "label").select("key", "stays")

@@ -52,8 +52,9 @@ def link(signed: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
     unit = F.xxhash64("key").alias("unit")
     met = signed.select(unit, F.posexplode("bands").alias("band", "h")).select(F.xxhash64("band", "h").alias("bucket"), "unit").repartition("bucket")
     shared = met.groupBy("bucket").agg(F.min("unit").alias("a"), F.max("unit").alias("b")).filter("a != b").select("bucket")
-    # The many sets are probed against the few shared buckets, without sorting them.
-    members = stage(met.join(shared.hint("shuffle_hash"), "bucket", "left_semi").distinct(), "meeting")
+    # The many sets are probed against the few shared buckets, without sorting them. Unlike a
+    # semi-join, which Spark would move below the shuffle, this join lets both sides read the same one.
+    members = stage(met.join(shared.hint("shuffle_hash"), "bucket").distinct(), "meeting")
     known = signed.select(unit, "key", "n", *SKETCH).join(members.select("unit").distinct(), "unit", "left_semi").dropDuplicates(["key"])
     members = stage(members.join(known, "unit").drop("unit"), "members")
 

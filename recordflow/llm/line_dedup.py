@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import packed, stage, table
-from recordflow.llm.linking import SIGNED, link
+from recordflow.llm.linking import PACKED, SKETCH, SKETCH_TYPE, bucket_ranges, link, pack_pairs
 from recordflow.llm.signatures import LOWER, Signer, mix, most_differing_bits
 
 BANDS, ROWS = 20, 4
@@ -77,55 +77,75 @@ def _joined(texts: list[str], size: int = 1 << 17) -> Iterator[tuple[int, int]]:
             begin, held = i, 0
 
 
-def sign_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: its document's ``row`` and ``doc_id``, its ``line`` number, and its signature."""
+def _texts_joined(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Lines of several texts at once: the first text, where each one's lines begin, then as from ``line_shingles``."""
+    texts = [t or "" for t in texts.to_pylist()]
+    for a, b in _joined(texts):
+        number, begins, hashes = line_shingles("\n".join(texts[a:b]))
+        if len(number):
+            yield a, np.cumsum([0, *(t.count("\n") + 1 for t in texts[a:b])]), number, begins, hashes
+
+
+def list_lines(docs: DataFrame) -> DataFrame:
+    """One row per line with a word: its document's ``row`` and ``doc_id``, its ``line`` number, and its ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signer = Signer(BANDS, ROWS)
         for batch in batches:
-            row, doc_id, texts = (batch.column(c) for c in ("row", "doc_id", "text"))
-            texts = [t or "" for t in texts.to_pylist()]
-            for a, b in _joined(texts):
-                first = np.cumsum([0, *(t.count("\n") + 1 for t in texts[a:b])])
-                number, begins, hashes = line_shingles("\n".join(texts[a:b]))
-                if not len(number):
-                    continue
+            for a, first, number, begins, hashes in _texts_joined(batch.column("text")):
                 owner = np.searchsorted(first, number, "right") - 1
-                buckets, sketches = signer.fold(signer.samples(hashes, begins))
-                ends = np.arange(len(number) + 1, dtype=np.int32) * BANDS
-                columns = [row.take(pa.array(a + owner)), doc_id.take(pa.array(a + owner))]
+                columns = [batch.column(c).take(pa.array(a + owner)) for c in ("row", "doc_id")]
                 columns += [pa.array((number - first[owner]).astype(np.int32)), _keys_column(line_keys(begins, hashes))]
-                # Repeated shingles count once, so sizes are left to the exact check.
-                columns += [pa.array(np.ones(len(number), np.int64)), pa.ListArray.from_arrays(ends, buckets.ravel())]
-                columns += [pa.array(np.ascontiguousarray(s)) for s in sketches.T]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "line", "key", "n", "bands", "s0", "s1", "s2", "s3"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "line", "key"])
 
-    return docs.select(_row().alias("row"), "doc_id", "text").mapInArrow(run, f"row long, doc_id long, line int, {SIGNED}")
+    return docs.select(_row().alias("row"), "doc_id", "text").mapInArrow(run, "row long, doc_id long, line int, key binary")
+
+
+def sign_lines(docs: DataFrame, ranges: int) -> DataFrame:
+    """The buckets of all lines with a word, packed. Copies that a task met not long before are left out."""
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        signer, recent = Signer(BANDS, ROWS), np.zeros(1 << 20, np.uint64)
+        for batch in batches:
+            for _, _, _, begins, hashes in _texts_joined(batch.column("text")):
+                unit = line_keys(begins, hashes)[:, 0]
+                place = unit % np.uint64(len(recent))
+                new = recent[place] != unit
+                recent[place] = unit
+                if new.any():
+                    sizes = np.diff(np.append(begins, len(hashes)))
+                    ends = np.cumsum(sizes[new])
+                    yield unit[new], signer.fold(signer.samples(hashes[np.repeat(new, sizes)], ends - sizes[new]))[0]
+
+    return docs.select("text").mapInArrow(lambda batches: pack_pairs(signed(batches), ranges), PACKED)
 
 
 def _line_sets(docs: DataFrame) -> DataFrame:
-    """``key`` and ``items`` of the lines that ``wanted`` numbers in each document.
+    """``key``, size, sketch and ``items`` of the lines that ``wanted`` numbers in each document.
 
     Half of a shingle's hash tells the few hundred shingles of two lines apart, and halves what is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signer = Signer(BANDS, ROWS)
         for batch in batches:
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
                 number, begins, hashes = line_shingles(text or "")
-                ends = np.append(begins[1:], len(hashes))
-                chosen = np.flatnonzero(np.isin(number, wanted))
-                items = [np.unique((hashes[begins[i] : ends[i]] >> np.uint64(32)).astype(np.uint32)).view(np.int32) for i in chosen]
+                sizes = np.diff(np.append(begins, len(hashes)))
+                chosen = np.isin(number, wanted)
                 keys = _keys_column(line_keys(begins, hashes)[chosen])
-                yield pa.RecordBatch.from_arrays([keys, pa.array(items, pa.list_(pa.int32()))], ["key", "items"])
+                hashes, ends = hashes[np.repeat(chosen, sizes)], np.cumsum(sizes[chosen])
+                sketches = signer.fold(signer.samples(hashes, ends - sizes[chosen]))[1]
+                items = [np.unique((x >> np.uint64(32)).astype(np.uint32)).view(np.int32) for x in np.split(hashes, ends[:-1])]
+                columns = [keys, pa.array([len(x) for x in items], pa.int64()), *(pa.array(np.ascontiguousarray(s)) for s in sketches.T)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(items, pa.list_(pa.int32()))], ["key", "n", *SKETCH, "items"])
 
-    return docs.select("text", "wanted").mapInArrow(run, "key binary, items array<int>")
+    return docs.select("text", "wanted").mapInArrow(run, f"key binary, n long, {SKETCH_TYPE}, items array<int>")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``row`` and ``lines``: for each document with lines to remove, their numbers from 0."""
-    signed = stage(sign_lines(docs), "lines")
-    first = signed.groupBy("key").agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count("*").alias("copies"))
+    lines = stage(list_lines(docs), "lines")
+    first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count("*").alias("copies"))
     first = stage(first, "first")
 
     def sets_of(keys: DataFrame) -> DataFrame:
@@ -133,13 +153,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         chosen = docs.select(_row().alias("row"), "text").join(stage(wanted, "wanted"), "row")
         return _line_sets(chosen).dropDuplicates(["key"])
 
-    groups = link(signed, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100, 3.5))
+    packed_buckets = sign_lines(docs, bucket_ranges(first.count(), BANDS))
+    groups = link(packed_buckets, first, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100, 3.5))
     # A line without copies or similar lines stays, and needs no further look.
     labelled = first.join(groups, first.key == groups.node, "left").filter("copies > 1 OR label IS NOT NULL")
     labelled = labelled.select("key", "first", F.coalesce("label", "key").alias("label"))
     least = labelled.groupBy("label").agg(F.min("first").alias("stays"))
     stays = labelled.join(least, "label").select("key", "stays")
-    extra = signed.select("key", "row", "line").join(stays, "key").filter("row != stays.row OR line != stays.line")
+    extra = lines.select("key", "row", "line").join(stays, "key").filter("row != stays.row OR line != stays.line")
     return extra.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 

@@ -5,10 +5,17 @@ compared with one pivot only. Confirmed links join members into components. Then
 components that still meet in a bucket are compared with each other, in full, so a bucket
 of n copies costs about n comparisons and no link between two components goes unnoticed. Candidates whose odd sketches differ too
 much are dropped before the sets themselves are compared.
+
+What is shuffled for every set and band is a bucket and a set's number, 16 bytes. They travel
+in arrays, one for each range of buckets, and are sorted there as arrays too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +23,82 @@ from recordflow.llm.common import stage
 from recordflow.llm.components import components
 
 SKETCH = ["s0", "s1", "s2", "s3"]
-#: Schema of a signed set: its content key, size, bucket of each band, and odd sketch.
-SIGNED = "key binary, n long, bands array<long>, s0 long, s1 long, s2 long, s3 long"
+SKETCH_TYPE = "s0 long, s1 long, s2 long, s3 long"
+#: Schema of packed pairs: a range of buckets, and the pairs that fall into it.
+PACKED = "part int, pairs binary"
+#: Pairs that are sorted together, about.
+SORTED_PAIRS = 1 << 21
+
+
+def unit() -> Column:
+    """The number of a set: the first half of its content key."""
+    return F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long").alias("unit")
+
+
+def bucket_ranges(sets: int, bands: int) -> int:
+    """Into how many ranges to cut the buckets of so many sets."""
+    return sets * bands // SORTED_PAIRS + 1
+
+
+def pack_pairs(signed: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PACKED`` from arrays of set numbers, and for each set its bucket in every band."""
+
+    def packed() -> pa.RecordBatch:
+        bucket, unit = np.concatenate(buckets), np.concatenate(units)
+        order = np.argsort(bucket)
+        pairs = np.stack([bucket[order], unit[order]])
+        parts, begins = np.unique((pairs[0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
+        values = [p.tobytes() for p in np.split(pairs, begins[1:], axis=1)]
+        return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(values, pa.binary())], ["part", "pairs"])
+
+    units, buckets, held = [], [], 0
+    for unit, bands in signed:
+        units.append(np.repeat(unit.view(np.uint64), bands.shape[1]))
+        buckets.append(bands.view(np.uint64).ravel())
+        held += bands.size
+        if held >= SORTED_PAIRS:
+            yield packed()
+            units, buckets, held = [], [], 0
+    if held:
+        yield packed()
+
+
+def _shared(bucket: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose bucket holds different sets, and one pair of every bucket."""
+    order = np.argsort(bucket)
+    pairs = np.stack([bucket[order], unit[order]])
+    starts = np.flatnonzero(np.diff(pairs[0], prepend=~pairs[0][:1]))
+    several = np.minimum.reduceat(pairs[1], starts) != np.maximum.reduceat(pairs[1], starts)
+    return pairs[:, np.repeat(several, np.diff(starts, append=len(bucket)))], pairs[:, starts]
+
+
+def meeting(packed: DataFrame) -> DataFrame:
+    """``bucket`` and ``unit`` of all sets that share a bucket with a different one; rows may repeat.
+
+    A range with more pairs than expected, as copies bring them, is sorted in several goes,
+    with one pair of every bucket carried on from each to the next.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def met() -> pa.RecordBatch:
+            nonlocal known
+            found, known = _shared(*np.concatenate([known, *held], axis=1))
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["bucket", "unit"])
+
+        known, held, size, at = np.empty((2, 0), np.uint64), [], 0, None
+        for batch in batches:
+            for part, pairs in zip(batch.column("part").to_pylist(), batch.column("pairs")):
+                if held and (part != at or size >= 2 * SORTED_PAIRS):
+                    yield met()
+                    held, size = [], 0
+                if part != at:
+                    known, at = known[:, :0], part
+                held.append(np.frombuffer(pairs.as_buffer(), np.uint64).reshape(2, -1))
+                size += held[-1].shape[1]
+        if held:
+            yield met()
+
+    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(run, "bucket long, unit long")
 
 
 def _close(other: Column, percent: int, most_bits: int) -> Column:
@@ -41,27 +122,22 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(_similar("x", "y", percent)).select("a", "b")
 
 
-def link(signed: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
+def link(packed: DataFrame, keys: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
     """Components (``node``, ``label``) of all sets linked with others.
 
-    ``signed`` holds a signed set in every row; equal ones may repeat. ``sets_of`` takes a
-    table of keys and returns their full sets; it is called once, with the keys that have a candidate.
+    ``packed`` has the buckets of all sets, ``keys`` the ``key`` of each. ``sets_of`` takes a
+    table of keys and returns ``key``, ``n``, sketch and ``items`` of these sets; it is called
+    once, with the keys that have a candidate.
     """
-    # Only two numbers per set and band are shuffled; the few sets that meet others get their sketches afterwards.
+    met = stage(meeting(packed), "meeting")
     # Should two keys share their number, both are looked at, so none is missed.
-    unit = F.xxhash64("key").alias("unit")
-    met = signed.select(unit, F.posexplode("bands").alias("band", "h")).select(F.xxhash64("band", "h").alias("bucket"), "unit").repartition("bucket")
-    shared = met.groupBy("bucket").agg(F.min("unit").alias("a"), F.max("unit").alias("b")).filter("a != b").select("bucket")
-    # The many sets are probed against the few shared buckets, without sorting them. Unlike a
-    # semi-join, which Spark would move below the shuffle, this join lets both sides read the same one.
-    members = stage(met.join(shared.hint("shuffle_hash"), "bucket").distinct(), "meeting")
-    known = signed.select(unit, "key", "n", *SKETCH).join(members.select("unit").distinct(), "unit", "left_semi").dropDuplicates(["key"])
-    members = stage(members.join(known, "unit").drop("unit"), "members")
+    known = stage(keys.select("key", unit()).join(met.select("unit").distinct(), "unit", "left_semi"), "keys")
+    sets = stage(sets_of(known.select("key")), "sets")
+    members = stage(met.join(known, "unit").join(sets.select("key", "n", *SKETCH), "key").drop("unit"), "members")
 
     pivots = members.groupBy("bucket").agg(F.min(F.struct("key", "n", *SKETCH)).alias("p"))
     met = members.join(pivots, "bucket").filter((F.col("key") != F.col("p.key")) & _close(F.col("p"), percent, most_bits))
     pairs = stage(met.select(F.col("key").alias("a"), F.col("p.key").alias("b")).distinct(), "pairs")
-    sets = stage(sets_of(members.select("key").distinct()), "sets")
     links = stage(confirmed(pairs, sets, percent), "confirmed")
 
     groups = components(links)
@@ -81,7 +157,7 @@ def link(signed: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
     left = stage(placed.join(others, near, "left_semi"), "left")
     right = stage(others.join(placed, near, "left_semi"), "right")
     compared = left.select("key").union(right.select("p.key")).distinct()
-    full = stage(sets.join(compared, "key", "left_semi"), "compared")
+    full = stage(sets.select("key", "items").join(compared, "key", "left_semi"), "compared")
     theirs = full.select(F.col("key").alias("p_key"), F.col("items").alias("p_items"))
     # The sets are compared inside the join, so that it yields links and not every pair it looks at.
     linked = near & _similar("items", "p_items", percent)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import packed, row_key, stage, table
-from recordflow.llm.linking import SIGNED, link
+from recordflow.llm.linking import PACKED, SKETCH, SKETCH_TYPE, bucket_ranges, link, pack_pairs, unit
 from recordflow.llm.signatures import Signer, content_key, most_differing_bits, word_shingles
 
 BANDS, ROWS = 24, 5
@@ -27,38 +27,49 @@ ROW = "row struct<unnamed: boolean, doc_id: long, content: long>"
 
 
 def sign_documents(docs: DataFrame, length: int) -> DataFrame:
-    """``row``, its key, and the signed shingle set of each document; without words, size 0 and no bands."""
+    """``row``, its key, and of each document's shingle set the ``key``, size ``n`` and buckets ``bands``; without words, size 0 and none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(BANDS, ROWS)
         for batch in batches:
-            keys, sizes, bands, sketches = [], [], [], []
+            keys, sizes, bands = [], [], []
             for text in batch.column("text"):
                 items = word_shingles(text.as_py(), length)
                 keys.append(content_key(items))
                 sizes.append(len(items))
-                buckets, sketch = signer.sign(items) if len(items) else (np.empty(0, np.int64), np.zeros(4, np.int64))
-                bands.append(buckets)
-                sketches.append(sketch)
+                bands.append(signer.sign(items)[0] if len(items) else np.empty(0, np.int64))
             ends = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
             columns = [batch.column("row"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64())]
-            columns += [pa.ListArray.from_arrays(ends, np.concatenate(bands)), *map(pa.array, np.array(sketches).T)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "key", "n", "bands", "s0", "s1", "s2", "s3"])
+            columns.append(pa.ListArray.from_arrays(ends, np.concatenate(bands)))
+            yield pa.RecordBatch.from_arrays(columns, ["row", "key", "n", "bands"])
 
-    return docs.select(row_key().alias("row"), "text").mapInArrow(run, f"{ROW}, {SIGNED}")
+    return docs.select(row_key().alias("row"), "text").mapInArrow(run, f"{ROW}, key binary, n long, bands array<long>")
+
+
+def document_buckets(signed: DataFrame, ranges: int) -> DataFrame:
+    """The buckets of signed documents that have words, packed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = ((b.column("unit").to_numpy(), b.column("bands").flatten().to_numpy().reshape(-1, BANDS)) for b in batches)
+        return pack_pairs(arrays, ranges)
+
+    return signed.select(unit(), "bands").mapInArrow(run, PACKED)
 
 
 def shingle_sets(docs: DataFrame, length: int) -> DataFrame:
-    """``key`` and ``items``, the full shingle set of each document."""
+    """``key``, size, sketch and ``items``, the full shingle set of each document that has words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signer = Signer(BANDS, ROWS)
         for batch in batches:
             for text in batch.column("text"):
                 items = word_shingles(text.as_py(), length)
-                columns = [pa.array([content_key(items)], pa.binary()), pa.array([items.view(np.int64)], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "items"])
+                columns = [pa.array([content_key(items)], pa.binary()), pa.array([len(items)], pa.int64())]
+                columns += [pa.array([s]) for s in signer.sign(items)[1]]
+                columns.append(pa.array([items.view(np.int64)], pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_arrays(columns, ["key", "n", *SKETCH, "items"])
 
-    return docs.select("text").mapInArrow(run, "key binary, items array<long>")
+    return docs.select("text").mapInArrow(run, f"key binary, n long, {SKETCH_TYPE}, items array<long>")
 
 
 def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
@@ -77,7 +88,8 @@ def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
         rows = stage(first.join(keys, "key").select("row").distinct(), "rows")
         return shingle_sets(docs.select(row_key().alias("row"), "text").join(rows, "row"), length).join(keys, "key").dropDuplicates(["key"])
 
-    groups = link(filled, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100))
+    buckets = document_buckets(filled, bucket_ranges(first.count(), BANDS))
+    groups = link(buckets, first, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100))
     labelled = first.join(groups, first.key == groups.node, "left").select("key", "row", F.coalesce("label", "key").alias("label"))
     least = labelled.groupBy("label").agg(F.min("row").alias("stays"))
     placed = labelled.join(least, "label").select("key", "stays")

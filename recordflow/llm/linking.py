@@ -111,8 +111,8 @@ def _close(other: Column, percent: int, most_bits: int) -> Column:
 
 def _similar(x: str, y: str, percent: int) -> Column:
     """Whether the sets in columns ``x`` and ``y`` share enough of their union."""
-    both = F.size(F.array_intersect(x, y))
-    return 100 * both >= percent * (F.size(x) + F.size(y) - both)
+    # The same as comparing with the union, but the shared items are looked for once.
+    return (100 + percent) * F.size(F.array_intersect(x, y)) >= percent * (F.size(x) + F.size(y))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

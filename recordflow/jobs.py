@@ -18,6 +18,7 @@ from recordflow.functions.text import derive_email, derive_username, extract_lea
 from recordflow.operators import marts as m
 from recordflow.operators.charts import artist_chart_summary, chart_country_leads, chart_country_reach, daily_charts
 from recordflow.operators.duplicates import duplicate_user_records
+from recordflow.operators.fields import topic_fields
 from recordflow.operators.masking import masked_users
 from recordflow.operators.messages import decode_key_value, decode_value, encode_json, expand_struct, rename_columns
 from recordflow.operators.outages import collection_outages
@@ -27,7 +28,9 @@ from recordflow.operators.records import parse_chart_json, parse_user_json, pars
 from recordflow.operators.responses import drop_empty_responses, explode_records
 from recordflow.plans import flows
 from recordflow.plans.collect import collect_and_publish
+from recordflow.plans.erase import erase_users, erasure_requests, land_records
 from recordflow.plans.marts import refresh_marts
+from recordflow.plans.republish import republish_lost
 from recordflow.schemas import CHART_COLUMN_NAMES
 from recordflow.sources.synth import answer_requests, random_columns
 from recordflow.sources.tables import (
@@ -191,6 +194,13 @@ def run_collect_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("response_id", "record_index", "value")
 
 
+def run_republish_lost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected records that the user topic lacks, published again."""
+    wh = Warehouse.fresh(spark, "republish")
+    responses, messages = (read_table(spark, tables_dir, t) for t in ("api_responses", "user_messages"))
+    return republish_lost(responses, messages, Topic(USER_TOPIC, path=wh.topic_path(USER_TOPIC)), wh.scratch("lost"))
+
+
 def run_collect_to_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flow from captured responses to the country mart."""
     wh = Warehouse.fresh(spark, "collect-flow")
@@ -470,3 +480,16 @@ def run_random_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_masked_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw user table with stand-ins for personal data."""
     return masked_users(read_table(spark, tables_dir, "landed_users"), MASK_SEED)
+
+
+def run_erase_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table of the profile topic without the users who asked to be erased."""
+    wh, messages = Warehouse.fresh(spark, "erase"), read_table(spark, tables_dir, "profile_messages")
+    land_records(spark, messages, wh)
+    return erase_users(spark, erasure_requests(messages), wh)
+
+
+def run_topic_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and type that the topics carry, and whether the ingest keeps it."""
+    users, profiles, charts = (read_table(spark, tables_dir, t) for t in ("user_messages", "profile_messages", "chart_messages"))
+    return topic_fields(users.unionByName(profiles).unionByName(charts))

@@ -198,5 +198,6 @@ def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents as training examples: their columns, then the token ids of the text."""
-    return encode_documents(packed(docs), read_vocabulary()).select("doc.*", F.col("ids").alias("token_ids"))
+    """The documents as training examples: their columns, then ``token_ids`` of the text, which replace a column of that name."""
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "token_ids"]
+    return encode_documents(packed(docs), read_vocabulary()).select(*kept, F.col("ids").alias("token_ids"))

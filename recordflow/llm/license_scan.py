@@ -11,6 +11,7 @@ outside ASCII, joined by single blanks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +82,8 @@ SINGLE = [
 
 WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Marks around a match; neither is part of a word.
+OPEN, CLOSE = "\x01", "\x02"
 #: A text without any of these holds no rule's words.
 GATE = r"licen[sc]e|cc[^a-z0-9]|cc0|copyright|permission|redistribution|public[^a-z0-9]+domain|rights|gnu|spdx|creative"
 GATE += r"|gpl|gfdl|cddl|eupl|odbl|bsd|(?:apache|[me]pl|bsl|artistic|afl|osl|zpl|ofl)[\x00-\x2F\x3A-\x60\x7B-\x7F]*(?:v|version)?[\x00-\x2F\x3A-\x60\x7B-\x7F]*[0-9]"
@@ -109,17 +112,48 @@ def rules() -> list[tuple[int, str, str, str, float]]:
 
 
 def _places(words: Column, pattern: Column) -> Column:
-    """Start and end (characters of ``words``) of every match of ``pattern``."""
+    """``first`` word of every match of ``pattern``, and the one after its ``last``, from 0.
 
-    def located(matches: Column) -> Column:
-        def with_gaps(gaps: Column) -> Column:
-            # The text before match i is gap 0, match 0, gap 1, ... gap i.
-            before = lambda i: F.char_length(F.concat(F.array_join(F.slice(gaps, 1, i + 1), ""), F.array_join(F.slice(matches, 1, i), "")))
-            return F.transform(matches, lambda m, i: F.struct(before(i).alias("start"), (before(i) + F.char_length(m)).alias("end")))
+    Matches are marked in the text and then found among its words, in one pass over each.
+    """
+
+    def located(marked: Column) -> Column:
+        def numbers(found: Callable[[Column], Column]) -> Column:
+            return F.filter(F.transform(marked, lambda w, i: F.when(found(w), i.cast("long"))), lambda i: i.isNotNull())
+
+        starts, ends = numbers(lambda w: F.startswith(w, F.lit(OPEN))), numbers(lambda w: F.endswith(w, F.lit(CLOSE)))
+        return F.zip_with(starts, ends, lambda a, b: F.struct((a - 1).alias("first"), b.alias("last")))
+
+    none = F.array().cast("array<struct<first:bigint,last:bigint>>")
+    some = lambda text: F.when(F.contains(text, F.lit(OPEN)), let(F.split(text, " "), located)).otherwise(none)
+    return let(F.regexp_replace(words, pattern, F.lit(f"{OPEN}$0{CLOSE}")), some)
+
+
+def _unsuppressed(notices: Column) -> Column:
+    """The notices that lie in no other one of a more specific rule.
+
+    Only neighbours by first word can overlap: so many on each side as never start within
+    the length of the longest notice.
+    """
 
-        return let(F.split(words, pattern, F.lit(-1)), with_gaps)
+    def compared(all_: Column) -> Column:
+        longest = F.array_max(F.transform(all_, lambda d: d["last"] - d["first"]))
 
-    return let(F.regexp_extract_all(words, pattern, F.lit(0)), located)
+        def far_apart(n: int) -> Column:
+            at = F.when(F.size(all_) > n, F.sequence(F.lit(0), F.size(all_) - n - 1))
+            near = F.exists(at, lambda i: F.get(all_, i + n)["first"] - F.get(all_, i)["first"] <= longest)
+            return F.when(~F.coalesce(near, F.lit(False)), n)
+
+        def by_neighbours(reach: Column) -> Column:
+            def inside(d: Column, e: Column) -> Column:
+                return (e["priority"] < d["priority"]) & (e["first"] <= d["first"]) & (e["last"] >= d["last"])
+
+            around = lambda i: F.slice(all_, F.greatest(i - reach, F.lit(0)) + 1, 2 * reach + 1)
+            return F.filter(all_, lambda d, i: ~F.exists(around(i), lambda e: inside(d, e)))
+
+        return let(F.coalesce(*map(far_apart, (16, 64, 256, 1024)), F.size(all_)), by_neighbours)
+
+    return let(F.array_sort(notices), compared)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -138,28 +172,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     struct = "array<struct<priority int, keyword string, label string, pattern string, sure double>>"
     known = F.expr(f"cast(array{table_.join('()')} AS {struct.replace(' int', ':int').replace(' string', ':string').replace(' double', ':double')})")
 
-    def word_at(at: Column) -> Column:
-        head = F.substring("_plain", F.lit(1), at)
-        return (F.char_length(head) - F.char_length(F.replace(head, F.lit(" "), F.lit(""))) - 1).cast("long")
-
     def by_rule(r: Column) -> Column:
-        return F.transform(
-            _places(F.col("_plain"), r.pattern), lambda p: F.struct(r.priority, r.label, r.sure, p.start.alias("start"), p.end.alias("end"))
-        )
-
-    def unsuppressed(all_: Column) -> Column:
-        def inside(d: Column, e: Column) -> Column:
-            return (e.priority < d.priority) & (e.start <= d.start) & (e.end >= d.end)
-
-        return F.filter(all_, lambda d: ~F.exists(all_, lambda e: inside(d, e)))
+        return F.transform(_places(F.col("_plain"), r.pattern), lambda p: F.struct(p["first"], p["last"], r.priority, r.label, r.sure))
 
     applicable = F.filter(known, lambda r: F.contains(F.col("_plain"), r.keyword))
-    notices = let(F.flatten(F.transform(applicable, by_rule)), unsuppressed)
-    notices = F.transform(notices, lambda d: F.struct(d.label, d.sure, word_at(d.start).alias("first"), word_at(d.end + 1).alias("last")))
+    notices = _unsuppressed(F.flatten(F.transform(applicable, by_rule)))
+    notices = F.transform(notices, lambda d: F.struct(d["label"], d["sure"], d["first"], d["last"]))
 
     def phrase_places(phrase: str, label: str) -> Column:
         places = _places(F.col("_plain"), F.lit(f"(?<= ){phrase}(?= )"))
-        return F.transform(places, lambda p: F.struct(F.lit(label).alias("label"), word_at(p.start).alias("first")))
+        return F.transform(places, lambda p: F.struct(F.lit(label).alias("label"), p["first"]))
 
     parts = [phrase_places(phrase, label) for phrase, label in BASE.items()]
     none = F.array().cast("array<struct<label:string,sure:double,first:bigint,last:bigint>>")

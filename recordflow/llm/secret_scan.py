@@ -60,20 +60,23 @@ class _Rule:
         self.first = re.compile(b"[" + re.escape(first) + b"]")
 
     def matches(self, line: bytes) -> Iterator[tuple[int, int]]:
+        # What an earlier start read after its last match was in vain, so a later one that gets
+        # into the same state at the same byte needn't go on: long lines take linear time.
+        seen = [None] * len(line)
         begin = self.first.search(line)
         while begin:
             row, end = self.start, 0
             for i in range(begin.start(), len(line)):
                 row = row[line[i]]
-                if row is self.dead:
+                if row is self.dead or seen[i] is row:
                     break
+                seen[i] = row
                 if id(row) in self.accepts:
                     end = i + 1
             if end and self._long_enough(line, begin.start(), end):
                 yield begin.start(), end
             begin = self.first.search(line, end or begin.start() + 1)
 
-
     def _long_enough(self, line: bytes, begin: int, end: int) -> bool:
         if self.kind == "assign":
             return end - BEFORE_VALUE.match(line, begin).end() >= MIN_VALUE

@@ -53,6 +53,8 @@ def test_documents_with_odd_rows(spark, plain):
     assert out[0].asDict().keys() == {"doc_id", "text", "doc", "token_ids"}
     assert sorted(r.token_ids for r in out) == [[], [], *[plain.encode("Hello world").ids] * 2]
     assert bpe.tokenize(spark, docs.limit(0), "").count() == 0
+    again = bpe.tokenize(spark, spark.createDataFrame([(1, "a b", "x")], "doc_id long, text string, Token_Ids string"), "")
+    assert again.columns == ["doc_id", "text", "token_ids"] and again.first().token_ids == plain.encode("a b", add_special_tokens=False).ids
 
 
 def test_sample_documents_round_trip(spark, sf001, plain):

@@ -64,3 +64,14 @@ def test_short_names_and_identifiers(spark):
     docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
     found = {r.text: sorted(n.label for n in r.licenses.found) for r in scan.scan_licenses(docs).collect()}
     assert found == expected
+
+
+def test_long_text_full_of_notices(spark):
+    text = "Apache License 2.0 or GNU General Public License, version 2 or later; " * 3_000
+    row = scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().licenses
+    assert row.n_words == 13 * 3_000 and len(row.base) == 6_000
+    assert [(f.label, f.first, f.last) for f in row.found[-2:]] == [
+        ("apache-2.0", row.n_words - 13, row.n_words - 9),
+        ("gpl-2.0-or-later", row.n_words - 8, row.n_words),
+    ]
+    assert len(row.found) == 6_000

@@ -44,6 +44,12 @@ def test_further_kinds(spark):
     assert secret_scan.scan_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_long_lines_of_failed_starts(spark):
+    line = "secret=abcdefgh " + "eyJ" * 700_000 + " " + "eyJab.eyJ" * 100_000  # made up
+    (found,) = secret_scan.scan_secrets(spark.createDataFrame([(1, line)], "doc_id long, text string")).first().secrets
+    assert (found.kind, found.start, found.end) == ("assign", 0, 15)
+
+
 @pytest.mark.parametrize("pattern", ["a(b|cd)*e", "[^a-c]x{2,4}", "(ab?){3}c+", "(a|ab)(c|bcd)"])
 def test_automaton_accepts_what_the_expression_does(pattern):
     table, accepts = compile_rules([pattern.encode()])

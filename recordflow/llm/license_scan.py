@@ -148,8 +148,9 @@ def _unsuppressed(notices: Column) -> Column:
             def inside(d: Column, e: Column) -> Column:
                 return (e["priority"] < d["priority"]) & (e["first"] <= d["first"]) & (e["last"] >= d["last"])
 
-            around = lambda i: F.slice(all_, F.greatest(i - reach, F.lit(0)) + 1, 2 * reach + 1)
-            return F.filter(all_, lambda d, i: ~F.exists(around(i), lambda e: inside(d, e)))
+            # Looked up one by one, since a slice would copy the whole array first.
+            around = lambda i: F.sequence(F.greatest(i - reach, F.lit(0)), F.least(i + reach, F.size(all_) - 1))
+            return F.filter(all_, lambda d, i: ~F.exists(around(i), lambda j: inside(d, F.get(all_, j))))
 
         return let(F.coalesce(*map(far_apart, (16, 64, 256, 1024)), F.size(all_)), by_neighbours)
 

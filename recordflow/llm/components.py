@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import stage
+from recordflow.llm.common import scratch, stage
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -33,14 +33,15 @@ def components(links: DataFrame) -> DataFrame:
 
     Nodes may be of any ordered type; links to itself and repeated links don't matter.
     """
-    current = stage(links.filter("a != b").select("a", "b").distinct(), "links")
-    seen = None
-    while True:
-        # Whole numbers add up to the same sum in any order.
-        state = current.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("a", "b"), 32))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
-        current = stage(_small_star(_large_star(current).distinct()).distinct(), "links")
-    own = current.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
-    return current.select(F.col("a").alias("node"), F.col("b").alias("label")).union(own)
+    with scratch(links.sparkSession) as hold:
+        current = hold(links.filter("a != b").select("a", "b").distinct(), "links")
+        seen = None
+        while True:
+            # Whole numbers add up to the same sum in any order.
+            state = current.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("a", "b"), 32))).first()
+            if state == seen or not state[0]:
+                break
+            seen = state
+            current = hold(_small_star(_large_star(current).distinct()).distinct(), "links")
+        own = current.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+        return stage(current.select(F.col("a").alias("node"), F.col("b").alias("label")).union(own), "components")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import packed, stage, table
+from recordflow.llm.common import likely_in, packed, scratch, stage, table
 from recordflow.llm.linking import PACKED, SKETCH, SKETCH_TYPE, bucket_ranges, link, pack_pairs
 from recordflow.llm.signatures import LOWER, Signer, mix, most_differing_bits
 
@@ -39,7 +39,11 @@ def line_shingles(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Shingles start at every byte of a line; those at its end are filled up with line breaks.
     """
-    data = text.encode().translate(LOWER) + b"\n" * SHINGLE
+    return _shingles(text.encode().translate(LOWER))
+
+
+def _shingles(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data += b"\n" * SHINGLE
     raw = np.frombuffer(data, np.uint8)[: -SHINGLE + 1]
     breaks = np.flatnonzero(raw == 10)
     starts = np.concatenate([[0], breaks[:-1] + 1])
@@ -119,49 +123,57 @@ def sign_lines(docs: DataFrame, ranges: int) -> DataFrame:
     return docs.select("text").mapInArrow(lambda batches: pack_pairs(signed(batches), ranges), PACKED)
 
 
-def _line_sets(docs: DataFrame) -> DataFrame:
-    """``key``, size, sketch and ``items`` of the lines that ``wanted`` numbers in each document.
-
-    Half of a shingle's hash tells the few hundred shingles of two lines apart, and halves what is shuffled.
-    """
+def _line_texts(docs: DataFrame) -> DataFrame:
+    """``key``, size, sketch and ``text`` of the lines that ``wanted`` numbers in each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(BANDS, ROWS)
         for batch in batches:
+            lines = []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-                number, begins, hashes = line_shingles(text or "")
-                sizes = np.diff(np.append(begins, len(hashes)))
-                chosen = np.isin(number, wanted)
-                keys = _keys_column(line_keys(begins, hashes)[chosen])
-                hashes, ends = hashes[np.repeat(chosen, sizes)], np.cumsum(sizes[chosen])
-                sketches = signer.fold(signer.samples(hashes, ends - sizes[chosen]))[1]
-                items = [np.unique((x >> np.uint64(32)).astype(np.uint32)).view(np.int32) for x in np.split(hashes, ends[:-1])]
-                columns = [keys, pa.array([len(x) for x in items], pa.int64()), *(pa.array(np.ascontiguousarray(s)) for s in sketches.T)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(items, pa.list_(pa.int32()))], ["key", "n", *SKETCH, "items"])
+                of_text = text.split("\n")
+                lines += [of_text[i] for i in wanted]
+            for a, b in _joined(lines):
+                _, begins, hashes = line_shingles("\n".join(lines[a:b]))
+                sketches = signer.fold(signer.samples(hashes, begins))[1]
+                sizes = pa.array([len(x) for x in _sets(begins, hashes)], pa.int64())
+                columns = [_keys_column(line_keys(begins, hashes)), sizes, *(pa.array(np.ascontiguousarray(s)) for s in sketches.T)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(lines[a:b], pa.string())], ["key", "n", *SKETCH, "text"])
+
+    return docs.select("text", "wanted").mapInArrow(run, f"key binary, n long, {SKETCH_TYPE}, text string")
+
+
+def _sets(begins: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
+    return [np.unique(x) for x in np.split(hashes, begins[1:])]
+
 
-    return docs.select("text", "wanted").mapInArrow(run, f"key binary, n long, {SKETCH_TYPE}, items array<int>")
+def line_sets(lines: list[str]) -> list[np.ndarray]:
+    """The distinct shingle hashes of each line, sorted; every line has a word."""
+    return _sets(*line_shingles("\n".join(lines))[1:])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``row`` and ``lines``: for each document with lines to remove, their numbers from 0."""
-    lines = stage(list_lines(docs), "lines")
-    first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count("*").alias("copies"))
-    first = stage(first, "first")
-
-    def sets_of(keys: DataFrame) -> DataFrame:
-        wanted = first.join(keys, "key").groupBy("first.row").agg(F.collect_set("first.line").alias("wanted"))
-        chosen = docs.select(_row().alias("row"), "text").join(stage(wanted, "wanted"), "row")
-        return _line_sets(chosen).dropDuplicates(["key"])
-
-    packed_buckets = sign_lines(docs, bucket_ranges(first.count(), BANDS))
-    groups = link(packed_buckets, first, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100, 3.5))
-    # A line without copies or similar lines stays, and needs no further look.
-    labelled = first.join(groups, first.key == groups.node, "left").filter("copies > 1 OR label IS NOT NULL")
-    labelled = labelled.select("key", "first", F.coalesce("label", "key").alias("label"))
-    least = labelled.groupBy("label").agg(F.min("first").alias("stays"))
-    stays = labelled.join(least, "label").select("key", "stays")
-    extra = lines.select("key", "row", "line").join(stays, "key").filter("row != stays.row OR line != stays.line")
-    return extra.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    with scratch(docs.sparkSession) as hold:
+        lines = hold(list_lines(docs), "lines")
+        first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count("*").alias("copies"))
+        first = hold(first, "first")
+
+        def texts_of(keys: DataFrame) -> DataFrame:
+            wanted = hold(first.join(keys, "key").groupBy("first.row").agg(F.collect_set("first.line").alias("wanted")), "wanted")
+            chosen = likely_in(docs.select(_row().alias("row"), "text"), F.col("row"), wanted.select("row")).join(wanted, "row")
+            return _line_texts(chosen).dropDuplicates(["key"])
+
+        packed_buckets = sign_lines(docs, bucket_ranges(first.count(), BANDS))
+        most_bits = most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100, 3.5)
+        groups = link(packed_buckets, first, texts_of, line_sets, SIMILAR_PERCENT, most_bits)
+        # A line without copies or similar lines stays, and needs no further look.
+        labelled = first.join(groups, first.key == groups.node, "left").filter("copies > 1 OR label IS NOT NULL")
+        labelled = labelled.select("key", "first", F.coalesce("label", "key").alias("label"))
+        least = labelled.groupBy("label").agg(F.min("first").alias("stays"))
+        stays = labelled.join(least, "label").select("key", "stays")
+        extra = lines.select("key", "row", "line").join(stays, "key").filter("row != stays.row OR line != stays.line")
+        return stage(extra.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("lines")), "repeated")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -169,7 +181,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A null text stays null, and a text that loses all of its lines is left empty.
     """
-    extra = stage(repeated_lines(docs), "repeated")
+    extra = repeated_lines(docs)
     lines = F.split("text", "\n", -1)
     numbered = F.transform(lines, lambda x, i: F.when(~F.array_contains("lines", i), x))
     left = F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(numbered, "\n"))

@@ -12,14 +12,14 @@ in arrays, one for each range of buckets, and are sorted there as arrays too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import stage
+from recordflow.llm.common import scratch
 from recordflow.llm.components import components
 
 SKETCH = ["s0", "s1", "s2", "s3"]
@@ -28,6 +28,8 @@ SKETCH_TYPE = "s0 long, s1 long, s2 long, s3 long"
 PACKED = "part int, pairs binary"
 #: Pairs that are sorted together, about.
 SORTED_PAIRS = 1 << 21
+#: Pairs whose full sets are in memory together.
+PAIRS_AT_ONCE = 256
 
 
 def unit() -> Column:
@@ -109,57 +111,90 @@ def _close(other: Column, percent: int, most_bits: int) -> Column:
     return (100 * F.least(n, other["n"]) >= percent * F.greatest(n, other["n"])) & (bits <= most_bits)
 
 
-def _similar(x: str, y: str, percent: int) -> Column:
-    """Whether the sets in columns ``x`` and ``y`` share enough of their union."""
-    # The same as comparing with the union, but the shared items are looked for once.
-    return (100 + percent) * F.size(F.array_intersect(x, y)) >= percent * (F.size(x) + F.size(y))
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share enough of their union."""
+    both = np.sort(np.concatenate([x, y]))
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= percent * (len(both) - shared)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets reach the similarity; ``sets`` has ``key`` and ``items``."""
-    left = sets.select(F.col("key").alias("a"), F.col("items").alias("x"))
-    right = sets.select(F.col("key").alias("b"), F.col("items").alias("y"))
-    return pairs.join(left, "a").join(right, "b").filter(_similar("x", "y", percent)).select("a", "b")
+def short_sets(texts: DataFrame, sets_in: Callable[[list[str]], list[np.ndarray]]) -> DataFrame:
+    """``key`` and ``items``, half of each hash of the text's set, which take half the room."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), PAIRS_AT_ONCE):
+                some = batch.slice(begin, PAIRS_AT_ONCE)
+                items = [np.unique((x >> np.uint64(32)).astype(np.uint32)).view(np.int32) for x in sets_in(some.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([some.column("key"), pa.array(items, pa.list_(pa.int32()))], ["key", "items"])
+
+    return texts.select("key", "text").mapInArrow(run, "key binary, items array<int>")
+
+
+def _maybe_similar(x: str, y: str, percent: int) -> Column:
+    """Whether the sets behind the short ones in columns ``x`` and ``y`` may share enough of their union."""
+    # The same as comparing with the union, but the shared items are looked for once. One more may be shared, as two halves can be equal by chance.
+    return (100 + percent) * (F.size(F.array_intersect(x, y)) + 1) >= percent * (F.size(x) + F.size(y))
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, sets_in: Callable[[list[str]], list[np.ndarray]], percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets reach the similarity.
+
+    ``texts`` has the ``text`` behind each ``key``, a fraction of the size of its set, and ``sets_in`` makes sorted sets from texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), PAIRS_AT_ONCE):
+                some = batch.slice(begin, PAIRS_AT_ONCE)
+                x, y = (sets_in(some.column(c).to_pylist()) for c in ("x", "y"))
+                yield some.select(["a", "b"]).filter(pa.array([_similar(*both, percent) for both in zip(x, y)], pa.bool_()))
+
+    left = texts.select(F.col("key").alias("a"), F.col("text").alias("x"))
+    right = texts.select(F.col("key").alias("b"), F.col("text").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
 
 
-def link(packed: DataFrame, keys: DataFrame, sets_of, percent: int, most_bits: int) -> DataFrame:
+def link(packed: DataFrame, keys: DataFrame, texts_of, sets_in, percent: int, most_bits: int) -> DataFrame:
     """Components (``node``, ``label``) of all sets linked with others.
 
-    ``packed`` has the buckets of all sets, ``keys`` the ``key`` of each. ``sets_of`` takes a
-    table of keys and returns ``key``, ``n``, sketch and ``items`` of these sets; it is called
-    once, with the keys that have a candidate.
+    ``packed`` has the buckets of all sets, ``keys`` the ``key`` of each. ``texts_of`` takes a
+    table of keys and returns ``key``, ``n``, sketch and ``text`` of these sets; it is called
+    once, with the keys that have a candidate. ``sets_in`` is as in ``confirmed``.
     """
-    met = stage(meeting(packed), "meeting")
-    # Should two keys share their number, both are looked at, so none is missed.
-    known = stage(keys.select("key", unit()).join(met.select("unit").distinct(), "unit", "left_semi"), "keys")
-    sets = stage(sets_of(known.select("key")), "sets")
-    members = stage(met.join(known, "unit").join(sets.select("key", "n", *SKETCH), "key").drop("unit"), "members")
-
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("key", "n", *SKETCH)).alias("p"))
-    met = members.join(pivots, "bucket").filter((F.col("key") != F.col("p.key")) & _close(F.col("p"), percent, most_bits))
-    pairs = stage(met.select(F.col("key").alias("a"), F.col("p.key").alias("b")).distinct(), "pairs")
-    links = stage(confirmed(pairs, sets, percent), "confirmed")
-
-    groups = components(links)
-    held = members.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
-    placed = members.join(groups, members.key == groups.node, "left").drop("node").withColumn("label", F.coalesce("label", "key"))
-    sizes = placed.groupBy("bucket", "label").agg(F.count("*").alias("held"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("held", "label")).alias("top"), F.count("*").alias("labels"))
-    # Only buckets with several components are left, and of two members in different ones, one is outside the largest.
-    placed = placed.join(largest.filter("labels > 1").select("bucket", "top.label").withColumnRenamed("label", "main"), "bucket")
-    placed = stage(placed.join(held, "key"), "placed")
-    apart = (F.col("label") < F.col("p.label")) | ((F.col("label") == F.col("main")) & (F.col("label") != F.col("p.label")))
-    # Two members may meet in several buckets; the first one they share counts.
-    once = F.col("bucket") == F.array_min(F.array_intersect("buckets", "p.buckets"))
-    near = (F.col("bucket") == F.col("at")) & apart & _close(F.col("p"), percent, most_bits) & once
-    others = placed.filter("label != main").select(F.col("bucket").alias("at"), F.struct("label", "key", "n", *SKETCH, "buckets").alias("p"))
-    # Full sets are only fetched for members that come close to one in another component.
-    left = stage(placed.join(others, near, "left_semi"), "left")
-    right = stage(others.join(placed, near, "left_semi"), "right")
-    compared = left.select("key").union(right.select("p.key")).distinct()
-    full = stage(sets.select("key", "items").join(compared, "key", "left_semi"), "compared")
-    theirs = full.select(F.col("key").alias("p_key"), F.col("items").alias("p_items"))
-    # The sets are compared inside the join, so that it yields links and not every pair it looks at.
-    linked = near & _similar("items", "p_items", percent)
-    met = left.join(full, "key").join(right.join(theirs, F.col("p.key") == F.col("p_key")), linked)
-    return components(links.union(stage(met.select(F.col("key").alias("a"), F.col("p_key").alias("b")), "across")))
+    with scratch(packed.sparkSession) as hold:
+        met = hold(meeting(packed), "meeting")
+        # Should two keys share their number, both are looked at, so none is missed.
+        known = hold(keys.select("key", unit()).join(met.select("unit").distinct(), "unit", "left_semi"), "keys")
+        texts = hold(texts_of(known.select("key")), "texts")
+        members = hold(met.join(known.join(texts.select("key", "n", *SKETCH), "key"), "unit").drop("unit"), "members")
+
+        pivots = members.groupBy("bucket").agg(F.min(F.struct("key", "n", *SKETCH)).alias("p"))
+        met = members.join(pivots, "bucket").filter((F.col("key") != F.col("p.key")) & _close(F.col("p"), percent, most_bits))
+        pairs = hold(met.select(F.col("key").alias("a"), F.col("p.key").alias("b")).distinct(), "pairs")
+        links = hold(confirmed(pairs, texts, sets_in, percent), "confirmed")
+
+        groups = components(links)
+        placed = members.join(groups, members.key == groups.node, "left").drop("node").withColumn("label", F.coalesce("label", "key"))
+        sizes = placed.groupBy("bucket", "label").agg(F.count("*").alias("held"))
+        largest = sizes.groupBy("bucket").agg(F.max(F.struct("held", "label")).alias("top"), F.count("*").alias("labels"))
+        # Only buckets with several components are left, and of two members in different ones, one is outside the largest.
+        mixed = hold(largest.filter("labels > 1").select("bucket", "top.label").withColumnRenamed("label", "main"), "mixed")
+        placed = hold(placed.join(mixed, "bucket"), "placed")
+        held = placed.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
+        placed = hold(placed.join(held, "key"), "held")
+        apart = (F.col("label") < F.col("p.label")) | ((F.col("label") == F.col("main")) & (F.col("label") != F.col("p.label")))
+        # Two members may meet in several buckets; the first one they share counts.
+        once = F.col("bucket") == F.array_min(F.array_intersect("buckets", "p.buckets"))
+        near = (F.col("bucket") == F.col("at")) & apart & _close(F.col("p"), percent, most_bits) & once
+        others = placed.filter("label != main").select(F.col("bucket").alias("at"), F.struct("label", "key", "n", *SKETCH, "buckets").alias("p"))
+        # Sets are only compared for members that come close to one in another component.
+        left = hold(placed.join(others, near, "left_semi"), "left")
+        right = hold(others.join(placed, near, "left_semi"), "right")
+        compared = left.select("key").union(right.select("p.key")).distinct()
+        full = hold(short_sets(texts.join(compared, "key", "left_semi"), sets_in), "compared")
+        theirs = full.select(F.col("key").alias("p_key"), F.col("items").alias("p_items"))
+        # They are compared inside the join, so that it yields hardly more than links, not every pair it looks at.
+        met = left.join(full, "key").join(right.join(theirs, F.col("p.key") == F.col("p_key")), near & _maybe_similar("items", "p_items", percent))
+        pairs = hold(met.select(F.col("key").alias("a"), F.col("p_key").alias("b")), "across")
+        return components(links.union(confirmed(pairs, texts, sets_in, percent)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import packed, row_key, stage, table
+from recordflow.llm.common import likely_in, packed, row_key, scratch, stage, table
 from recordflow.llm.linking import PACKED, SKETCH, SKETCH_TYPE, bucket_ranges, link, pack_pairs, unit
 from recordflow.llm.signatures import Signer, content_key, most_differing_bits, word_shingles
 
@@ -56,20 +56,22 @@ def document_buckets(signed: DataFrame, ranges: int) -> DataFrame:
     return signed.select(unit(), "bands").mapInArrow(run, PACKED)
 
 
-def shingle_sets(docs: DataFrame, length: int) -> DataFrame:
-    """``key``, size, sketch and ``items``, the full shingle set of each document that has words."""
+def sketched_texts(docs: DataFrame, length: int) -> DataFrame:
+    """``key``, size and sketch of the shingle set of each document that has words, and its ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(BANDS, ROWS)
         for batch in batches:
+            keys, sizes, sketches = [], [], []
             for text in batch.column("text"):
                 items = word_shingles(text.as_py(), length)
-                columns = [pa.array([content_key(items)], pa.binary()), pa.array([len(items)], pa.int64())]
-                columns += [pa.array([s]) for s in signer.sign(items)[1]]
-                columns.append(pa.array([items.view(np.int64)], pa.list_(pa.int64())))
-                yield pa.RecordBatch.from_arrays(columns, ["key", "n", *SKETCH, "items"])
+                keys.append(content_key(items))
+                sizes.append(len(items))
+                sketches.append(signer.sign(items)[1])
+            columns = [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), *map(pa.array, np.array(sketches).reshape(-1, len(SKETCH)).T.copy())]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column("text")], ["key", "n", *SKETCH, "text"])
 
-    return docs.select("text").mapInArrow(run, f"key binary, n long, {SKETCH_TYPE}, items array<long>")
+    return docs.select("text").mapInArrow(run, f"key binary, n long, {SKETCH_TYPE}, text string")
 
 
 def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
@@ -80,21 +82,26 @@ def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
     keeps. Null and blank texts are in no group; different texts under one id are documents
     of their own. ``docs`` is read twice.
     """
-    signed = stage(sign_documents(docs, length), "signed")
-    filled = signed.filter("n > 0")
-    first = stage(filled.groupBy("key").agg(F.min("row").alias("row")), "first")
-
-    def sets_of(keys: DataFrame) -> DataFrame:
-        rows = stage(first.join(keys, "key").select("row").distinct(), "rows")
-        return shingle_sets(docs.select(row_key().alias("row"), "text").join(rows, "row"), length).join(keys, "key").dropDuplicates(["key"])
-
-    buckets = document_buckets(filled, bucket_ranges(first.count(), BANDS))
-    groups = link(buckets, first, sets_of, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100))
-    labelled = first.join(groups, first.key == groups.node, "left").select("key", "row", F.coalesce("label", "key").alias("label"))
-    least = labelled.groupBy("label").agg(F.min("row").alias("stays"))
-    placed = labelled.join(least, "label").select("key", "stays")
-    found = signed.join(placed, "key", "left").select("row", "n", F.coalesce("stays", "row").alias("stays"))
-    return found.select("row.doc_id", F.col("n").alias("n_shingles"), F.col("stays.doc_id").alias("component_id"), "row", "stays")
+    with scratch(docs.sparkSession) as hold:
+        signed = hold(sign_documents(docs, length), "signed")
+        filled = signed.filter("n > 0")
+        first = hold(filled.groupBy("key").agg(F.min("row").alias("row")), "first")
+
+        def texts_of(keys: DataFrame) -> DataFrame:
+            rows = hold(first.join(keys, "key").select("row").distinct(), "rows")
+            texts = likely_in(docs.select(row_key().alias("row"), "text"), F.col("row"), rows).join(rows, "row")
+            return sketched_texts(texts, length).dropDuplicates(["key"])
+
+        def sets_in(texts: list[str]) -> list[np.ndarray]:
+            return [word_shingles(t, length) for t in texts]
+
+        buckets = document_buckets(filled, bucket_ranges(first.count(), BANDS))
+        groups = link(buckets, first, texts_of, sets_in, SIMILAR_PERCENT, most_differing_bits(BANDS * ROWS, SIMILAR_PERCENT / 100))
+        labelled = first.join(groups, first.key == groups.node, "left").select("key", "row", F.coalesce("label", "key").alias("label"))
+        least = labelled.groupBy("label").agg(F.min("row").alias("stays"))
+        placed = labelled.join(least, "label").select("key", "stays")
+        found = signed.join(placed, "key", "left").select("row", "n", F.coalesce("stays", "row").alias("stays"))
+        return stage(found.select("row.doc_id", F.col("n").alias("n_shingles"), F.col("stays.doc_id").alias("component_id"), "row", "stays"), "groups")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

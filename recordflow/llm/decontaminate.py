@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import let, packed, row_key, stage, table, words
+from recordflow.llm.common import let, likely_in, packed, row_key, scratch, stage, table, words
 from recordflow.operators.records import evaluate_once
 
 CONTAINED_PERCENT = 80
@@ -66,25 +66,27 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Spark broadcasts the sketches where their stored size allows, and shuffles otherwise.
     """
-    sketches = stage(sketch_items(items), "sketches")
-    lengths = sorted({LENGTH, *(r.length for r in sketches.select("length").distinct().collect())})
-    # Only shingles whose hash falls on a marked place can be in a sketch; the others aren't looked up.
-    marks = F.broadcast(stage(marked_places(sketches), "marks"))
-    marked = docs.select("doc_id", "text").join(marks, F.lit(True), "left")
-    sought = F.filter(shingles(F.col("text"), lengths), lambda h: F.get("marks", F.pmod(h, F.lit(PLACES)).cast("int")))
-    once = evaluate_once(marked, {"n": F.size(words(F.col("text"))), "sought": sought}, keep=["doc_id"])
-    looked_up = once.select("doc_id", "n", F.explode("sought").alias("h"))
-    hits = looked_up.join(sketches.select("h", "item_id", "size_class"), "h").filter("n >= 0.8 * power(2, size_class)")
-    hits = stage(hits.select("doc_id", "item_id").distinct(), "hits")
-
-    texts = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
-    held = texts.select("doc_id", shingles(F.col("text"), lengths).alias("held"))
-    wanted = sketches.select("item_id", "wanted").dropDuplicates(["item_id", "wanted"])
-    both = F.size(F.array_intersect("wanted", "held"))
-    found = hits.join(held, "doc_id").join(wanted, "item_id")
-    found = found.select("doc_id", "item_id", both.alias("both"), F.size("wanted").alias("n"))
-    leaks = found.filter(100 * F.col("both") >= CONTAINED_PERCENT * F.col("n"))
-    return leaks.groupBy("doc_id", "item_id").agg(F.max(F.col("both") / F.col("n")).alias("contained"))
+    with scratch(docs.sparkSession) as hold:
+        sketches = hold(sketch_items(items), "sketches")
+        lengths = sorted({LENGTH, *(r.length for r in sketches.select("length").distinct().collect())})
+        # Only shingles whose hash falls on a marked place can be in a sketch; the others aren't looked up.
+        marks = F.broadcast(hold(marked_places(sketches), "marks"))
+        marked = docs.select("doc_id", "text").join(marks, F.lit(True), "left")
+        sought = F.filter(shingles(F.col("text"), lengths), lambda h: F.get("marks", F.pmod(h, F.lit(PLACES)).cast("int")))
+        once = evaluate_once(marked, {"n": F.size(words(F.col("text"))), "sought": sought}, keep=["doc_id"])
+        looked_up = once.select("doc_id", "n", F.explode("sought").alias("h"))
+        hits = looked_up.join(sketches.select("h", "item_id", "size_class"), "h").filter("n >= 0.8 * power(2, size_class)")
+        hits = hold(hits.select("doc_id", "item_id").distinct(), "hits")
+
+        named = hold(hits.select("doc_id").distinct(), "named")
+        texts = likely_in(docs.select("doc_id", "text"), F.col("doc_id"), named).join(named, "doc_id")
+        held = texts.select("doc_id", shingles(F.col("text"), lengths).alias("held"))
+        wanted = sketches.select("item_id", "wanted").dropDuplicates(["item_id", "wanted"])
+        both = F.size(F.array_intersect("wanted", "held"))
+        found = hits.join(held, "doc_id").join(wanted, "item_id")
+        found = found.select("doc_id", "item_id", both.alias("both"), F.size("wanted").alias("n"))
+        leaks = found.filter(100 * F.col("both") >= CONTAINED_PERCENT * F.col("n"))
+        return stage(leaks.groupBy("doc_id", "item_id").agg(F.max(F.col("both") / F.col("n")).alias("contained")), "leaks")
 
 
 def leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,5 +99,5 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     rows = packed(docs).withColumn("row", row_key())
     # Named by row, so that another text under the same id stays.
     found = find_items(rows.select(F.col("row").alias("doc_id"), "text"), table(spark, tables_dir, "benchmark"))
-    leaks = stage(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    leaks = stage(found.select(F.col("doc_id").alias("row")).distinct(), "rows")
     return rows.join(leaks, "row", "left_anti").select("doc.*")

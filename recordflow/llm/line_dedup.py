@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import likely_in, packed, scratch, stage, table
-from recordflow.llm.linking import PACKED, SKETCH, SKETCH_TYPE, bucket_ranges, link, pack_pairs
+from recordflow.llm.linking import CANDIDATES, PACKED, bucket_ranges, candidates, link, pack_pairs
 from recordflow.llm.signatures import LOWER, Signer, mix, most_differing_bits
 
 BANDS, ROWS = 20, 4
@@ -124,7 +124,7 @@ def sign_lines(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def _line_texts(docs: DataFrame) -> DataFrame:
-    """``key``, size, sketch and ``text`` of the lines that ``wanted`` numbers in each document."""
+    """The lines that ``wanted`` numbers in each document, as ``CANDIDATES``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(BANDS, ROWS)
@@ -135,12 +135,11 @@ def _line_texts(docs: DataFrame) -> DataFrame:
                 lines += [of_text[i] for i in wanted]
             for a, b in _joined(lines):
                 _, begins, hashes = line_shingles("\n".join(lines[a:b]))
-                sketches = signer.fold(signer.samples(hashes, begins))[1]
-                sizes = pa.array([len(x) for x in _sets(begins, hashes)], pa.int64())
-                columns = [_keys_column(line_keys(begins, hashes)), sizes, *(pa.array(np.ascontiguousarray(s)) for s in sketches.T)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(lines[a:b], pa.string())], ["key", "n", *SKETCH, "text"])
+                signed = signer.fold(signer.samples(hashes, begins))
+                sizes = np.array([len(x) for x in _sets(begins, hashes)])
+                yield candidates(_keys_column(line_keys(begins, hashes)), sizes, signed, pa.array(lines[a:b], pa.string()))
 
-    return docs.select("text", "wanted").mapInArrow(run, f"key binary, n long, {SKETCH_TYPE}, text string")
+    return docs.select("text", "wanted").mapInArrow(run, CANDIDATES)
 
 
 def _sets(begins: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:

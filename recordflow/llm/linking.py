@@ -1,17 +1,18 @@
 """Finds groups of similar sets among any number, without listing all pairs of a group.
 
-Sets that share a MinHash bucket are candidates. Within a bucket, members are first
-compared with one pivot only. Confirmed links join members into components. Then only
-components that still meet in a bucket are compared with each other, in full, so a bucket
-of n copies costs about n comparisons and no link between two components goes unnoticed. Candidates whose odd sketches differ too
-much are dropped before the sets themselves are compared.
-
-What is shuffled for every set and band is a bucket and a set's number, 16 bytes. They travel
-in arrays, one for each range of buckets, and are sorted there as arrays too.
+Sets that share a MinHash bucket are candidates. The members of a bucket are compared by size and
+odd sketch first, and only those that come close to another one there are compared in full. Of
+two members that are already linked, directly or through others, the comparison is left out, so
+a bucket of n near copies yields fewer than n links. Two sets that share several
+buckets are compared in the first of them.
+
+What is shuffled to find the candidates is a bucket and a set's number for every set and band,
+16 bytes. They travel in arrays, one for each range of buckets, and are sorted there as arrays too.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,13 +24,18 @@ from recordflow.llm.common import scratch
 from recordflow.llm.components import components
 
 SKETCH = ["s0", "s1", "s2", "s3"]
-SKETCH_TYPE = "s0 long, s1 long, s2 long, s3 long"
+#: Schema of the sets with candidates: key, size, sketch, half of each band's bucket, and the text behind the set.
+CANDIDATES = "key binary, n long, s0 long, s1 long, s2 long, s3 long, bands array<int>, text string"
 #: Schema of packed pairs: a range of buckets, and the pairs that fall into it.
 PACKED = "part int, pairs binary"
 #: Pairs that are sorted together, about.
 SORTED_PAIRS = 1 << 21
-#: Pairs whose full sets are in memory together.
+#: Members of a bucket that are compared in one place; more are cut into blocks, and every two blocks meet.
+BLOCK = 4096
+#: Pairs that are looked at together.
 PAIRS_AT_ONCE = 256
+#: Items of sets that a task keeps for the next comparison, about.
+KEPT_ITEMS = 1 << 22
 
 
 def unit() -> Column:
@@ -65,6 +71,15 @@ def pack_pairs(signed: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) ->
         yield packed()
 
 
+def candidates(keys: pa.Array, sizes: np.ndarray, signed: tuple[np.ndarray, np.ndarray], texts: pa.Array) -> pa.RecordBatch:
+    """Rows of ``CANDIDATES`` from the sizes, and the buckets and sketches as a ``Signer`` gives them."""
+    buckets, sketches = signed
+    halves = pa.array((buckets >> 32).astype(np.int32).ravel())
+    bands = pa.ListArray.from_arrays(np.arange(len(buckets) + 1, dtype=np.int32) * buckets.shape[1], halves)
+    columns = [keys, pa.array(sizes, pa.int64()), *(pa.array(np.ascontiguousarray(s)) for s in sketches.T), bands, texts]
+    return pa.RecordBatch.from_arrays(columns, ["key", "n", *SKETCH, "bands", "text"])
+
+
 def _shared(bucket: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose bucket holds different sets, and one pair of every bucket."""
     order = np.argsort(bucket)
@@ -75,7 +90,7 @@ def _shared(bucket: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def meeting(packed: DataFrame) -> DataFrame:
-    """``bucket`` and ``unit`` of all sets that share a bucket with a different one; rows may repeat.
+    """``unit`` of all sets that share a bucket with a different one; rows may repeat.
 
     A range with more pairs than expected, as copies bring them, is sorted in several goes,
     with one pair of every bucket carried on from each to the next.
@@ -85,7 +100,7 @@ def meeting(packed: DataFrame) -> DataFrame:
         def met() -> pa.RecordBatch:
             nonlocal known
             found, known = _shared(*np.concatenate([known, *held], axis=1))
-            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["bucket", "unit"])
+            return pa.RecordBatch.from_arrays([pa.array(np.unique(found[1]).view(np.int64))], ["unit"])
 
         known, held, size, at = np.empty((2, 0), np.uint64), [], 0, None
         for batch in batches:
@@ -100,15 +115,7 @@ def meeting(packed: DataFrame) -> DataFrame:
         if held:
             yield met()
 
-    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(run, "bucket long, unit long")
-
-
-def _close(other: Column, percent: int, most_bits: int) -> Column:
-    """Whether the candidate in this row and ``other`` may reach the similarity, by their sizes and sketches."""
-    n, bits = F.col("n"), F.lit(0)
-    for s in SKETCH:
-        bits = bits + F.bit_count(F.col(s).bitwiseXOR(other[s]))
-    return (100 * F.least(n, other["n"]) >= percent * F.greatest(n, other["n"])) & (bits <= most_bits)
+    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(run, "unit long")
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -118,83 +125,117 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def short_sets(texts: DataFrame, sets_in: Callable[[list[str]], list[np.ndarray]]) -> DataFrame:
-    """``key`` and ``items``, half of each hash of the text's set, which take half the room."""
+def _whole_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``band``, ``half`` and ``room`` in tables that cut no room in two, and where each row's room ends."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        rows = pa.Table.from_batches([batch]) if batch is not None else None
+        rows = pa.concat_tables([x for x in (rest, rows) if x is not None]) if rest or rows else None
+        if not rows:
+            continue
+        place = np.stack([rows.column(c).to_numpy() for c in ("band", "half", "room")])
+        edges = np.append(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1, len(rows))
+        if batch is not None:  # the last room may go on
+            rest, edges = rows.slice(edges[-2] if len(edges) > 1 else 0), edges[:-1]
+        if len(edges):
+            yield rows.slice(0, edges[-1]), np.repeat(edges, np.diff(edges, prepend=0))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, len(batch), PAIRS_AT_ONCE):
-                some = batch.slice(begin, PAIRS_AT_ONCE)
-                items = [np.unique((x >> np.uint64(32)).astype(np.uint32)).view(np.int32) for x in sets_in(some.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([some.column("key"), pa.array(items, pa.list_(pa.int32()))], ["key", "items"])
 
-    return texts.select("key", "text").mapInArrow(run, "key binary, items array<int>")
+def _close_pairs(rows: pa.Table, ends: np.ndarray, percent: int, most_bits: int, settled: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows in one room that may reach the similarity, by their sizes and sketches.
+
+    Pairs that share an earlier band are left to it, and those for which ``settled`` holds are left out.
+    """
+    band, n = rows.column("band").to_numpy(), rows.column("n").to_numpy()
+    sketch = np.stack([rows.column(s).to_numpy() for s in SKETCH], axis=1).view(np.uint64)
+    bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    at, apart = np.arange(len(rows)), 0
+    while len(at):
+        apart += 1
+        at = at[at + apart < ends[at]]
+        i = at[~settled(at, at + apart)]
+        i = i[100 * np.minimum(n[i], n[i + apart]) >= percent * np.maximum(n[i], n[i + apart])]
+        i = i[np.bitwise_count(sketch[i] ^ sketch[i + apart]).sum(axis=1) <= most_bits]
+        i = i[(bands[i] == bands[i + apart]).argmax(axis=1) == band[i]]
+        if len(i):
+            yield i, i + apart
+
+
+def in_rooms(sets: DataFrame, hold: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``sets`` (of ``CANDIDATES``, without texts) once for each bucket, named by ``band`` and ``half``, and ``room`` in it.
+
+    Any two members of a bucket meet in a room. Most buckets have one; a crowded one has a room for every two of its blocks.
+    """
+    counts = sets.select(F.posexplode("bands").alias("band", "half")).groupBy("band", "half").count()
+    crowded = hold(counts.filter(F.col("count") > BLOCK).select("band", "half", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "crowded")
+    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != own)
+    rooms = F.transform(others, lambda x: F.xxhash64(F.least(x, own), F.greatest(x, own)))
+    dealt = sets.select("*", F.posexplode("bands").alias("band", "half")).join(crowded, ["band", "half"], "left")
+    return dealt.withColumn("room", F.explode(F.coalesce(rooms, F.array(F.lit(0).cast("long"))))).drop("blocks")
+
+
+def _by_room(rows: DataFrame) -> DataFrame:
+    return rows.repartition("band", "half", "room").sortWithinPartitions("band", "half", "room")
+
 
+def close_members(dealt: DataFrame, percent: int, most_bits: int) -> DataFrame:
+    """``key`` and place of all members that come close to another one in their room."""
 
-def _maybe_similar(x: str, y: str, percent: int) -> Column:
-    """Whether the sets behind the short ones in columns ``x`` and ``y`` may share enough of their union."""
-    # The same as comparing with the union, but the shared items are looked for once. One more may be shared, as two halves can be equal by chance.
-    return (100 + percent) * (F.size(F.array_intersect(x, y)) + 1) >= percent * (F.size(x) + F.size(y))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ends in _whole_rooms(batches):
+            close = np.zeros(len(rows), bool)
+            for pair in _close_pairs(rows, ends, percent, most_bits, lambda i, j: close[i] & close[j]):
+                close[np.concatenate(pair)] = True
+            yield from rows.select(["key", "band", "half", "room"]).filter(pa.array(close)).to_batches()
+
+    return _by_room(dealt).mapInArrow(run, "key binary, band int, half int, room long")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, sets_in: Callable[[list[str]], list[np.ndarray]], percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets reach the similarity.
+def confirmed_links(members: DataFrame, sets_in: Callable[[list[str]], list[np.ndarray]], percent: int, most_bits: int) -> DataFrame:
+    """Links (``a``, ``b``) between sets that reach the similarity, enough of them to connect all that do in a room.
 
-    ``texts`` has the ``text`` behind each ``key``, a fraction of the size of its set, and ``sets_in`` makes sorted sets from texts.
+    ``sets_in`` makes sorted sets from texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, len(batch), PAIRS_AT_ONCE):
-                some = batch.slice(begin, PAIRS_AT_ONCE)
-                x, y = (sets_in(some.column(c).to_pylist()) for c in ("x", "y"))
-                yield some.select(["a", "b"]).filter(pa.array([_similar(*both, percent) for both in zip(x, y)], pa.bool_()))
-
-    left = texts.select(F.col("key").alias("a"), F.col("text").alias("x"))
-    right = texts.select(F.col("key").alias("b"), F.col("text").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
+        for rows, ends in _whole_rooms(batches):
+            begins = np.searchsorted(ends, ends)
+            texts, group, links, sets, kept = rows.column("text"), np.arange(len(rows)), [], {}, 0
+            for left, right in _close_pairs(rows, ends, percent, most_bits, lambda i, j: group[i] == group[j]):
+                for begin in range(0, len(left), PAIRS_AT_ONCE):
+                    i, j = left[begin : begin + PAIRS_AT_ONCE], right[begin : begin + PAIRS_AT_ONCE]
+                    i, j = i[group[i] != group[j]], j[group[i] != group[j]]
+                    if kept > KEPT_ITEMS:
+                        sets, kept = {}, 0
+                    new = [x for x in np.union1d(i, j).tolist() if x not in sets]
+                    if new:
+                        made = sets_in(texts.take(new).to_pylist())
+                        sets.update(zip(new, made))
+                        kept += sum(map(len, made))
+                    for x, y in zip(i.tolist(), j.tolist()):
+                        if group[x] != group[y] and _similar(sets[x], sets[y], percent):
+                            links.append((x, y))
+                            room = group[begins[x] : ends[x]]
+                            room[room == group[y]] = group[x]
+            ab = np.array(links, np.int64).reshape(-1, 2)
+            yield from pa.table({c: rows.column("key").take(pa.array(x)) for c, x in zip("ab", ab.T)}).to_batches()
+
+    return _by_room(members).mapInArrow(run, "a binary, b binary")
 
 
 def link(packed: DataFrame, keys: DataFrame, texts_of, sets_in, percent: int, most_bits: int) -> DataFrame:
     """Components (``node``, ``label``) of all sets linked with others.
 
     ``packed`` has the buckets of all sets, ``keys`` the ``key`` of each. ``texts_of`` takes a
-    table of keys and returns ``key``, ``n``, sketch and ``text`` of these sets; it is called
-    once, with the keys that have a candidate. ``sets_in`` is as in ``confirmed``.
+    table of keys and returns these sets as ``CANDIDATES``; it is called once, with the keys
+    that have a candidate. ``sets_in`` is as in ``confirmed_links``.
     """
     with scratch(packed.sparkSession) as hold:
         met = hold(meeting(packed), "meeting")
         # Should two keys share their number, both are looked at, so none is missed.
-        known = hold(keys.select("key", unit()).join(met.select("unit").distinct(), "unit", "left_semi"), "keys")
+        known = hold(keys.select("key", unit()).join(met.distinct(), "unit", "left_semi"), "keys")
         texts = hold(texts_of(known.select("key")), "texts")
-        members = hold(met.join(known.join(texts.select("key", "n", *SKETCH), "key"), "unit").drop("unit"), "members")
-
-        pivots = members.groupBy("bucket").agg(F.min(F.struct("key", "n", *SKETCH)).alias("p"))
-        met = members.join(pivots, "bucket").filter((F.col("key") != F.col("p.key")) & _close(F.col("p"), percent, most_bits))
-        pairs = hold(met.select(F.col("key").alias("a"), F.col("p.key").alias("b")).distinct(), "pairs")
-        links = hold(confirmed(pairs, texts, sets_in, percent), "confirmed")
-
-        groups = components(links)
-        placed = members.join(groups, members.key == groups.node, "left").drop("node").withColumn("label", F.coalesce("label", "key"))
-        sizes = placed.groupBy("bucket", "label").agg(F.count("*").alias("held"))
-        largest = sizes.groupBy("bucket").agg(F.max(F.struct("held", "label")).alias("top"), F.count("*").alias("labels"))
-        # Only buckets with several components are left, and of two members in different ones, one is outside the largest.
-        mixed = hold(largest.filter("labels > 1").select("bucket", "top.label").withColumnRenamed("label", "main"), "mixed")
-        placed = hold(placed.join(mixed, "bucket"), "placed")
-        held = placed.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
-        placed = hold(placed.join(held, "key"), "held")
-        apart = (F.col("label") < F.col("p.label")) | ((F.col("label") == F.col("main")) & (F.col("label") != F.col("p.label")))
-        # Two members may meet in several buckets; the first one they share counts.
-        once = F.col("bucket") == F.array_min(F.array_intersect("buckets", "p.buckets"))
-        near = (F.col("bucket") == F.col("at")) & apart & _close(F.col("p"), percent, most_bits) & once
-        others = placed.filter("label != main").select(F.col("bucket").alias("at"), F.struct("label", "key", "n", *SKETCH, "buckets").alias("p"))
-        # Sets are only compared for members that come close to one in another component.
-        left = hold(placed.join(others, near, "left_semi"), "left")
-        right = hold(others.join(placed, near, "left_semi"), "right")
-        compared = left.select("key").union(right.select("p.key")).distinct()
-        full = hold(short_sets(texts.join(compared, "key", "left_semi"), sets_in), "compared")
-        theirs = full.select(F.col("key").alias("p_key"), F.col("items").alias("p_items"))
-        # They are compared inside the join, so that it yields hardly more than links, not every pair it looks at.
-        met = left.join(full, "key").join(right.join(theirs, F.col("p.key") == F.col("p_key")), near & _maybe_similar("items", "p_items", percent))
-        pairs = hold(met.select(F.col("key").alias("a"), F.col("p_key").alias("b")), "across")
-        return components(links.union(confirmed(pairs, texts, sets_in, percent)))
+        close = hold(close_members(in_rooms(texts.drop("text"), hold), percent, most_bits), "close")
+        links = hold(confirmed_links(close.join(texts, "key"), sets_in, percent, most_bits), "confirmed")
+        return components(links)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import likely_in, packed, row_key, scratch, stage, table
-from recordflow.llm.linking import PACKED, SKETCH, SKETCH_TYPE, bucket_ranges, link, pack_pairs, unit
+from recordflow.llm.linking import CANDIDATES, PACKED, bucket_ranges, candidates, link, pack_pairs, unit
 from recordflow.llm.signatures import Signer, content_key, most_differing_bits, word_shingles
 
 BANDS, ROWS = 24, 5
@@ -57,21 +57,22 @@ def document_buckets(signed: DataFrame, ranges: int) -> DataFrame:
 
 
 def sketched_texts(docs: DataFrame, length: int) -> DataFrame:
-    """``key``, size and sketch of the shingle set of each document that has words, and its ``text``."""
+    """The shingle sets of documents that have words, as ``CANDIDATES``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(BANDS, ROWS)
         for batch in batches:
-            keys, sizes, sketches = [], [], []
+            keys, sizes, signed = [], [], []
             for text in batch.column("text"):
                 items = word_shingles(text.as_py(), length)
                 keys.append(content_key(items))
                 sizes.append(len(items))
-                sketches.append(signer.sign(items)[1])
-            columns = [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), *map(pa.array, np.array(sketches).reshape(-1, len(SKETCH)).T.copy())]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column("text")], ["key", "n", *SKETCH, "text"])
+                signed.append(signer.sign(items))
+            if signed:
+                buckets, sketches = map(np.array, zip(*signed))
+                yield candidates(pa.array(keys, pa.binary()), np.array(sizes), (buckets, sketches), batch.column("text"))
 
-    return docs.select("text").mapInArrow(run, f"key binary, n long, {SKETCH_TYPE}, text string")
+    return docs.select("text").mapInArrow(run, CANDIDATES)
 
 
 def near_duplicates(docs: DataFrame, length: int) -> DataFrame:

@@ -6,9 +6,10 @@ import re
 import numpy as np
 import pytest
 
-from recordflow.llm import line_dedup, near_duplicates
+from recordflow.llm import line_dedup, linking, near_duplicates
+from recordflow.llm.common import scratch
 from recordflow.llm.components import components
-from recordflow.llm.signatures import Signer
+from recordflow.llm.signatures import Signer, most_differing_bits
 
 
 def groups_by_hand(sets, percent=80):
@@ -86,6 +87,44 @@ def test_hardly_a_pair_of_similar_lines_shares_no_bucket():
     assert (a != b).all(axis=1).sum() < 10
 
 
+def made_up_candidates(spark, lines):
+    """These lines as sets that are to be compared."""
+    docs = spark.createDataFrame([("\n".join(lines), list(range(len(lines))))], "text string, wanted array<int>")
+    return line_dedup._line_texts(docs).dropDuplicates(["key"])
+
+
+@pytest.mark.parametrize("block", [linking.BLOCK, 40])
+def test_near_copies_yield_few_links_and_miss_no_group(spark, monkeypatch, block):
+    monkeypatch.setattr(linking, "BLOCK", block)
+    rng, lines = random.Random(6), []
+    for _ in range(2):  # made-up lines: two families, each with many variants of one line
+        base = rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)
+        for _ in range(150):
+            varied = list(base)
+            for _ in range(rng.randrange(5)):
+                varied[rng.randrange(1, 300)] = rng.choice("0123456789")
+            lines.append("".join(varied))
+    lines = sorted(set(lines))
+    sets = [set(x.tolist()) for x in line_dedup.line_sets(lines)]
+    similar = sum(100 * len(x & y) >= 80 * len(x | y) for i, x in enumerate(sets) for y in sets[:i])
+    most_bits = most_differing_bits(line_dedup.BANDS * line_dedup.ROWS, 0.8, 3.5)
+    with scratch(spark) as hold:
+        texts = hold(made_up_candidates(spark, lines), "texts")
+        close = linking.close_members(linking.in_rooms(texts.drop("text"), hold), 80, most_bits)
+        links = hold(linking.confirmed_links(close.join(texts, "key"), line_dedup.line_sets, 80, most_bits), "links")
+        text_of = {bytes(r.key): r.text for r in texts.collect()}
+        label = dict(components(links).collect())
+        if block > len(lines):
+            assert links.count() < similar / 4
+    groups = groups_by_hand(sets)
+    found = {text_of[bytes(k)]: bytes(v) for k, v in label.items()}
+    by_group = {}
+    for line, group in zip(lines, groups):
+        by_group.setdefault(group, set()).add(found.get(line, line))
+    assert all(len(labels) == 1 for labels in by_group.values())
+    assert len(set.union(*by_group.values())) == len(by_group)
+
+
 def test_short_lines_count_as_copies(spark):
     rows = [(1, "Read more\n}\nab\n \n"), (2, "}\nREAD MORE\n\n \nabc\nx"), (3, "x\nab\né")]
     cut = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))

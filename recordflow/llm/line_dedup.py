@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import likely_in, packed, scratch, stage, table
+from recordflow.llm.common import likely_in, packed, scratch, split_by, stage, table
 from recordflow.llm.linking import CANDIDATES, PACKED, bucket_ranges, candidates, link, pack_pairs
 from recordflow.llm.signatures import LOWER, Signer, mix, most_differing_bits
 
@@ -111,7 +111,7 @@ def sign_lines(docs: DataFrame, ranges: int) -> DataFrame:
         signer, recent = Signer(BANDS, ROWS), np.zeros(1 << 20, np.uint64)
         for batch in batches:
             for _, _, _, begins, hashes in _texts_joined(batch.column("text")):
-                unit = line_keys(begins, hashes)[:, 0]
+                unit = line_keys(begins, hashes)[:, 0] >> np.uint64(16)
                 place = unit % np.uint64(len(recent))
                 new = recent[place] != unit
                 recent[place] = unit
@@ -159,7 +159,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         first = hold(first, "first")
 
         def texts_of(keys: DataFrame) -> DataFrame:
-            wanted = hold(first.join(keys, "key").groupBy("first.row").agg(F.collect_set("first.line").alias("wanted")), "wanted")
+            wanted = hold(likely_in(first, F.col("key"), keys).join(keys, "key").groupBy("first.row").agg(F.collect_set("first.line").alias("wanted")), "wanted")
             chosen = likely_in(docs.select(_row().alias("row"), "text"), F.col("row"), wanted.select("row")).join(wanted, "row")
             return _line_texts(chosen).dropDuplicates(["key"])
 
@@ -168,10 +168,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         groups = link(packed_buckets, first, texts_of, line_sets, SIMILAR_PERCENT, most_bits)
         # A line without copies or similar lines stays, and needs no further look.
         labelled = first.join(groups, first.key == groups.node, "left").filter("copies > 1 OR label IS NOT NULL")
-        labelled = labelled.select("key", "first", F.coalesce("label", "key").alias("label"))
+        labelled = hold(labelled.select("key", "first", F.coalesce("label", "key").alias("label")), "labelled")
         least = labelled.groupBy("label").agg(F.min("first").alias("stays"))
-        stays = labelled.join(least, "label").select("key", "stays")
-        extra = lines.select("key", "row", "line").join(stays, "key").filter("row != stays.row OR line != stays.line")
+        stays = hold(labelled.join(least, "label").select("key", "stays"), "stays")
+        extra = likely_in(lines.select("key", "row", "line"), F.col("key"), stays).join(stays, "key").filter("row != stays.row OR line != stays.line")
         return stage(extra.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("lines")), "repeated")
 
 
@@ -184,8 +184,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = F.split("text", "\n", -1)
     numbered = F.transform(lines, lambda x, i: F.when(~F.array_contains("lines", i), x))
     left = F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(numbered, "\n"))
-    marked = docs.withColumn("row", _row()).join(extra, "row", "left").drop("row")
-    return marked.withColumn("text", left).withColumn("removed", F.coalesce(F.size("lines"), F.lit(0))).drop("lines")
+    # Only documents that may lose lines are shuffled with their texts.
+    some, others = split_by(docs.withColumn("row", _row()), F.col("row"), extra.select("row"))
+    cut = some.join(extra, "row", "left").withColumn("text", left).withColumn("removed", F.coalesce(F.size("lines"), F.lit(0)))
+    return cut.drop("row", "lines").union(others.drop("row").withColumn("removed", F.lit(0)))
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:

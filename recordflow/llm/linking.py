@@ -7,7 +7,8 @@ a bucket of n near copies yields fewer than n links. Two sets that share several
 buckets are compared in the first of them.
 
 What is shuffled to find the candidates is a bucket and a set's number for every set and band,
-16 bytes. They travel in arrays, one for each range of buckets, and are sorted there as arrays too.
+12 bytes. They travel in arrays, one for each range of buckets, and are sorted there as arrays too.
+Sizes and sketches are sent only to buckets that hold several candidates.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import scratch
+from recordflow.llm.common import likely_in, scratch
 from recordflow.llm.components import components
 
 SKETCH = ["s0", "s1", "s2", "s3"]
@@ -39,8 +40,8 @@ KEPT_ITEMS = 1 << 22
 
 
 def unit() -> Column:
-    """The number of a set: the first half of its content key."""
-    return F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long").alias("unit")
+    """The number of a set: the first 48 bits of its content key."""
+    return F.conv(F.hex(F.substring("key", 1, 6)), 16, 10).cast("long").alias("unit")
 
 
 def bucket_ranges(sets: int, bands: int) -> int:
@@ -48,15 +49,25 @@ def bucket_ranges(sets: int, bands: int) -> int:
     return sets * bands // SORTED_PAIRS + 1
 
 
+def _pack(pairs: np.ndarray) -> bytes:
+    """Two rows of 48-bit numbers, 16 bits at a time. The first 16 of sorted numbers hardly change, and compress well."""
+    return pairs.astype("<u8", copy=False).view("<u2").reshape(2, -1, 4)[:, :, 2::-1].transpose(0, 2, 1).tobytes()
+
+
+def _unpack(data: pa.Buffer) -> np.ndarray:
+    high, middle, low = np.frombuffer(data, "<u2").reshape(2, 3, -1).astype(np.uint64).transpose(1, 0, 2)
+    return high << np.uint64(32) | middle << np.uint64(16) | low
+
+
 def pack_pairs(signed: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``PACKED`` from arrays of set numbers, and for each set its bucket in every band."""
 
     def packed() -> pa.RecordBatch:
         bucket, unit = np.concatenate(buckets), np.concatenate(units)
         order = np.argsort(bucket)
-        pairs = np.stack([bucket[order], unit[order]])
-        parts, begins = np.unique((pairs[0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
-        values = [p.tobytes() for p in np.split(pairs, begins[1:], axis=1)]
+        pairs = np.stack([bucket[order] >> np.uint64(16), unit[order]])
+        parts, begins = np.unique((pairs[0] >> np.uint64(16)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
+        values = [_pack(p) for p in np.split(pairs, begins[1:], axis=1)]
         return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(values, pa.binary())], ["part", "pairs"])
 
     units, buckets, held = [], [], 0
@@ -110,7 +121,7 @@ def meeting(packed: DataFrame) -> DataFrame:
                     held, size = [], 0
                 if part != at:
                     known, at = known[:, :0], part
-                held.append(np.frombuffer(pairs.as_buffer(), np.uint64).reshape(2, -1))
+                held.append(_unpack(pairs.as_buffer()))
                 size += held[-1].shape[1]
         if held:
             yield met()
@@ -165,13 +176,17 @@ def in_rooms(sets: DataFrame, hold: Callable[[DataFrame, str], DataFrame]) -> Da
     """``sets`` (of ``CANDIDATES``, without texts) once for each bucket, named by ``band`` and ``half``, and ``room`` in it.
 
     Any two members of a bucket meet in a room. Most buckets have one; a crowded one has a room for every two of its blocks.
+    Most sets that are alone in a bucket are left out there.
     """
     counts = sets.select(F.posexplode("bands").alias("band", "half")).groupBy("band", "half").count()
-    crowded = hold(counts.filter(F.col("count") > BLOCK).select("band", "half", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "crowded")
+    shared = hold(counts.filter("count > 1").select("band", "half", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "shared")
+    crowded = hold(shared.filter("blocks > 1"), "crowded")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != own)
     rooms = F.transform(others, lambda x: F.xxhash64(F.least(x, own), F.greatest(x, own)))
-    dealt = sets.select("*", F.posexplode("bands").alias("band", "half")).join(crowded, ["band", "half"], "left")
+    bucket = F.xxhash64("band", "half")
+    dealt = likely_in(sets.select("*", F.posexplode("bands").alias("band", "half")), bucket, shared.select(bucket.alias("bucket")))
+    dealt = dealt.join(crowded, ["band", "half"], "left")
     return dealt.withColumn("room", F.explode(F.coalesce(rooms, F.array(F.lit(0).cast("long"))))).drop("blocks")
 
 
@@ -232,9 +247,9 @@ def link(packed: DataFrame, keys: DataFrame, texts_of, sets_in, percent: int, mo
     that have a candidate. ``sets_in`` is as in ``confirmed_links``.
     """
     with scratch(packed.sparkSession) as hold:
-        met = hold(meeting(packed), "meeting")
+        met = hold(meeting(packed).distinct(), "meeting")
         # Should two keys share their number, both are looked at, so none is missed.
-        known = hold(keys.select("key", unit()).join(met.distinct(), "unit", "left_semi"), "keys")
+        known = hold(likely_in(keys.select("key", unit()), F.col("unit"), met).join(met, "unit"), "keys")
         texts = hold(texts_of(known.select("key")), "texts")
         close = hold(close_members(in_rooms(texts.drop("text"), hold), percent, most_bits), "close")
         links = hold(confirmed_links(close.join(texts, "key"), sets_in, percent, most_bits), "confirmed")

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from recordflow.llm import decontaminate, line_dedup, near_duplicates
-from recordflow.llm.common import likely_in
+from recordflow.llm.common import likely_in, split_by
 from recordflow.warehouse import shared_root
 
 
@@ -28,3 +28,11 @@ def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
     left = {r.id for r in likely_in(rows.select("id"), F.col("id"), wanted).collect()}
     assert left >= set(range(0, 100_000, 50)) and len(left) < 12_000
     assert likely_in(rows.select("id"), F.col("id"), wanted.limit(0)).count() == 0
+
+
+def test_rows_are_split_without_losing_any(spark):
+    numbers, wanted = spark.range(1000), spark.range(0, 1000, 50)
+    likely, others = ({r.id for r in part.collect()} for part in split_by(numbers, F.col("id"), wanted))
+    assert likely | others == set(range(1000)) and not likely & others
+    assert likely >= set(range(0, 1000, 50)) and len(others) > 700
+    assert [part.count() for part in split_by(numbers, F.col("id"), wanted.limit(0))] == [0, 1000]

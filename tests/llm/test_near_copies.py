@@ -125,6 +125,22 @@ def test_near_copies_yield_few_links_and_miss_no_group(spark, monkeypatch, block
     assert len(set.union(*by_group.values())) == len(by_group)
 
 
+def test_pairs_take_twelve_bytes():
+    pairs = np.random.default_rng(8).integers(0, 1 << 48, (2, 1000), np.uint64)
+    sent = linking._pack(pairs[:, 100:])
+    assert len(sent) == 12 * 900 and (linking._unpack(sent) == pairs[:, 100:]).all()
+
+
+def test_sets_go_only_to_buckets_they_share(spark):
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=200)) for _ in range(100)]  # made-up lines, unlike each other
+    near = [lines[0] + "!", lines[0] + "?"]
+    with scratch(spark) as hold:
+        dealt = linking.in_rooms(hold(made_up_candidates(spark, lines + near), "texts").drop("text"), hold)
+        met = dealt.groupBy("band", "half").count().filter("count > 1").count()
+        assert met >= line_dedup.BANDS / 2 and dealt.count() < 600  # of 2040
+
+
 def test_short_lines_count_as_copies(spark):
     rows = [(1, "Read more\n}\nab\n \n"), (2, "}\nREAD MORE\n\n \nabc\nx"), (3, "x\nab\né")]
     cut = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))

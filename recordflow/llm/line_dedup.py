@@ -9,6 +9,7 @@ Lines without a word stay.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,24 +48,28 @@ def _shingles(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)[: -SHINGLE + 1]
     breaks = np.flatnonzero(raw == 10)
     starts = np.concatenate([[0], breaks[:-1] + 1])
-    inside = (raw != 32) & ((raw < 9) | (raw > 13))
-    number = np.flatnonzero(np.logical_or.reduceat(inside, starts))
-    starts, sizes = starts[number], (breaks - starts)[number]
-    begins = np.cumsum(sizes) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(starts - begins, sizes)
-    shingles = np.ndarray(len(raw), "<u8", data, strides=(1,))[at]
+    filled = np.logical_or.reduceat((raw != 32) & (raw - np.uint8(9) > 4), starts)
+    taken = np.repeat(filled, breaks - starts + 1)
+    taken[breaks] = False
+    sizes = (breaks - starts)[filled]
+    ends = np.cumsum(sizes)
+    shingles = np.ndarray(len(raw), "<u8", data, strides=(1,))[taken]
     for n in range(1, SHINGLE):  # the last shingles of every line
-        last = (begins + sizes - n)[sizes >= n]
+        last = (ends - n)[sizes >= n]
         shingles[last] = (shingles[last] & _INSIDE[n]) | _FILL[n]
-    return number, begins, mix(shingles)
+    return np.flatnonzero(filled), ends - sizes, mix(shingles)
 
 
 def line_keys(begins: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Two 64-bit numbers for each line that tell its shingles and their order."""
-    sizes = np.diff(np.append(begins, len(hashes)))
-    place = (np.arange(len(hashes)) - np.repeat(begins, sizes)).astype(np.uint64)
-    one = mix(hashes + place * np.uint64(0xD6E8FEB86659FD93))
-    return np.stack([np.add.reduceat(one, begins), np.add.reduceat(mix(one), begins)], axis=1)
+    """Two 64-bit numbers for each line that tell its bytes and their order.
+
+    Every ``SHINGLE``-th shingle is enough: together they hold all bytes of the line.
+    """
+    blocks = -(-np.diff(np.append(begins, len(hashes))) // SHINGLE)
+    firsts = np.cumsum(blocks) - blocks
+    place = np.arange(blocks.sum()) - np.repeat(firsts, blocks)
+    one = mix(hashes[np.repeat(begins, blocks) + SHINGLE * place] + place.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    return np.stack([np.add.reduceat(one, firsts), np.add.reduceat(mix(one), firsts)], axis=1)
 
 
 def _keys_column(keys: np.ndarray) -> pa.Array:
@@ -143,7 +148,16 @@ def _line_texts(docs: DataFrame) -> DataFrame:
 
 
 def _sets(begins: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
-    return [np.unique(x) for x in np.split(hashes, begins[1:])]
+    edges = [*begins.tolist(), len(hashes)]
+    return [_distinct(hashes[a:b]) for a, b in itertools.pairwise(edges)]
+
+
+def _distinct(items: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, which takes many times as long for the few items of a line."""
+    items = np.sort(items)
+    new = np.ones(len(items), bool)
+    np.not_equal(items[1:], items[:-1], out=new[1:])
+    return items[new]
 
 
 def line_sets(lines: list[str]) -> list[np.ndarray]:

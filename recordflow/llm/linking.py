@@ -1,7 +1,8 @@
 """Finds groups of similar sets among any number, without listing all pairs of a group.
 
 Sets that share a MinHash bucket are candidates. The members of a bucket are compared by size and
-odd sketch first, and only those that come close to another one there are compared in full. Of
+odd sketch first, and only those that come close to another one there are looked at in full. Of these,
+bitmaps of the items rule out most pairs that are not similar before any sets are compared. Of
 two members that are already linked, directly or through others, the comparison is left out, so
 a bucket of n near copies yields fewer than n links. Two sets that share several
 buckets are compared in the first of them.
@@ -35,6 +36,8 @@ SORTED_PAIRS = 1 << 21
 BLOCK = 4096
 #: Pairs that are looked at together.
 PAIRS_AT_ONCE = 256
+#: Bits of the bitmap by which two sets are weighed before they are compared item by item.
+MARKS = 2048
 #: Items of sets that a task keeps for the next comparison, about.
 KEPT_ITEMS = 1 << 22
 
@@ -129,6 +132,22 @@ def meeting(packed: DataFrame) -> DataFrame:
     return packed.repartition("part").sortWithinPartitions("part").mapInArrow(run, "unit long")
 
 
+def _marks(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of 64-bit words for each set, with a bit for each of its items; items may share one."""
+    marked = np.zeros((len(sets), MARKS), bool)
+    marked[np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets) % np.uint64(MARKS)] = True
+    return np.packbits(marked, axis=1).view(np.uint64)
+
+
+def _may_be_similar(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets may share enough of their union, by their marks and the sum of their sizes.
+
+    Every bit that differs stands for an item that only one of them has, so no similar pair is missed.
+    """
+    apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+    return 100 * (sizes - apart) >= percent * (sizes + apart)
+
+
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets share enough of their union."""
     both = np.sort(np.concatenate([x, y]))
@@ -217,6 +236,7 @@ def confirmed_links(members: DataFrame, sets_in: Callable[[list[str]], list[np.n
         for rows, ends in _whole_rooms(batches):
             begins = np.searchsorted(ends, ends)
             texts, group, links, sets, kept = rows.column("text"), np.arange(len(rows)), [], {}, 0
+            n, marks = rows.column("n").to_numpy(), np.zeros((len(rows), MARKS // 64), np.uint64)
             for left, right in _close_pairs(rows, ends, percent, most_bits, lambda i, j: group[i] == group[j]):
                 for begin in range(0, len(left), PAIRS_AT_ONCE):
                     i, j = left[begin : begin + PAIRS_AT_ONCE], right[begin : begin + PAIRS_AT_ONCE]
@@ -227,7 +247,10 @@ def confirmed_links(members: DataFrame, sets_in: Callable[[list[str]], list[np.n
                     if new:
                         made = sets_in(texts.take(new).to_pylist())
                         sets.update(zip(new, made))
+                        marks[new] = _marks(made)
                         kept += sum(map(len, made))
+                    near = _may_be_similar(marks[i], marks[j], n[i] + n[j], percent)
+                    i, j = i[near], j[near]
                     for x, y in zip(i.tolist(), j.tolist()):
                         if group[x] != group[y] and _similar(sets[x], sets[y], percent):
                             links.append((x, y))

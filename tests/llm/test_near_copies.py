@@ -125,6 +125,38 @@ def test_near_copies_yield_few_links_and_miss_no_group(spark, monkeypatch, block
     assert len(set.union(*by_group.values())) == len(by_group)
 
 
+def test_marks_rule_out_unlike_sets_and_no_similar_ones():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 40, 200, 3000):
+        pool = rng.integers(0, 1 << 63, (300, 2 * size), np.uint64)
+        shift = rng.integers(0, size // 2 + 1, 300)
+        x, y = [np.sort(p[:size]) for p in pool], [np.sort(p[s : s + size]) for p, s in zip(pool, shift)]
+        near = linking._may_be_similar(linking._marks(x), linking._marks(y), np.full(300, 2 * size), 80)
+        similar = np.array([linking._similar(a, b, 80) for a, b in zip(x, y)])
+        assert near[similar].all()
+        if size <= 200:  # unlike items rarely share a bit
+            assert near[(size - shift) / (size + shift) < 0.7].sum() < 5
+
+
+def test_lines_are_told_apart_by_every_byte():
+    base = "abcdefghijklmnopqrstuvwx"
+    lines = [base[:n] for n in range(1, 25)] + [base[:i] + "#" + base[i + 1 :] for i in range(24)] + [base[8:16] + base[:8], " " + base]
+    _, begins, hashes = line_dedup.line_shingles("\n \n\n".join(lines + [base.upper()]))
+    keys = [tuple(k) for k in line_dedup.line_keys(begins, hashes).tolist()]
+    assert len(set(keys)) == len(lines) and keys[-1] == keys[23]
+
+
+def test_line_sets_equal_shingles_taken_one_by_one():
+    lines = ["ab", "aaaaaaaaaaaaaaaaaaaa", "The end, the END, the end.", "é" * 9]
+    number, begins, hashes = line_dedup.line_shingles("\n".join(["", *lines, " \t"]))
+    sets = line_dedup.line_sets(lines)
+    assert number.tolist() == [1, 2, 3, 4] and np.diff([*begins, len(hashes)]).tolist() == [len(x.encode()) for x in lines]
+    for line, found in zip(lines, sets):
+        data = line.lower().encode()
+        padded = data + b"\n" * 8
+        assert len(found) == len({padded[i : i + 8] for i in range(len(data))}) and (found[1:] > found[:-1]).all()
+
+
 def test_pairs_take_twelve_bytes():
     pairs = np.random.default_rng(8).integers(0, 1 << 48, (2, 1000), np.uint64)
     sent = linking._pack(pairs[:, 100:])
